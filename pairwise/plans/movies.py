@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairwise.functions.measures import pearson_correlation, rank_key
+from pairwise.functions.time import utc_day, utc_instant, utc_quarter
 from pairwise.operators import pairs as P
 from pairwise.operators.current import CurrentRatingsStore
 from pairwise.operators.ranking import (
@@ -207,7 +208,7 @@ def latest_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ratings = load_movie_ratings(spark, tables_dir, keep=("rated_at",))
     store = CurrentRatingsStore(fresh_path(spark, "latest_movie_ratings"))
-    year = F.year("rated_at")
+    year = F.year(utc_day("rated_at"))
     bounds = ratings.agg(F.min(year).alias("lo"), F.max(year).alias("hi")).first()
     if bounds["lo"] is None:
         store.merge(spark, ratings)
@@ -226,19 +227,20 @@ def movie_similarities_latest_ratings(spark: SparkSession, tables_dir: str) -> D
 def quarterly_movie_similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Similarities within each calendar quarter of rating time (2 / 1000 / 3)."""
     ratings = load_movie_ratings(spark, tables_dir, keep=("rated_at",)).select(
-        F.trunc(F.to_date("rated_at"), "quarter").alias("quarter"), "user_id", "item", "rating"
+        utc_quarter("rated_at").alias("quarter"), "user_id", "item", "rating"
     )
     return item_similarities(ratings, 2, 1000, 3, by=("quarter",))
 
 
-DRIFT_CUTOFF = "2025-07-01"
+# Ratings before this UTC day form the "before" side of the drift report.
+DRIFT_CUTOFF = (2025, 7, 1)
 
 
 def similarity_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 pairs whose correlation changed most between ratings before the
     cutoff and all ratings (2 / 1000 / 3 on both sides)."""
     ratings = load_movie_ratings(spark, tables_dir, keep=("rated_at",))
-    before = ratings.where(F.col("rated_at") < F.to_timestamp(F.lit(DRIFT_CUTOFF)))
+    before = ratings.where(F.col("rated_at") < utc_instant(*DRIFT_CUTOFF))
     a = item_similarities(before.drop("rated_at"), 2, 1000, 3).select(
         "item", "item2", F.col("correlation").alias("correlation_before")
     )

@@ -97,6 +97,7 @@ def self_pairs(
     left_cols: dict[str, str],
     block_rows: int = DEFAULT_BLOCK_ROWS,
     by: tuple[str, ...] = (),
+    keep_user: bool = False,
 ) -> DataFrame:
     """Join every two rows of one user with ``item < item2``.
 
@@ -128,8 +129,9 @@ def self_pairs(
         & (a["item"] < b["item2"])
         & ((a["_blk"] != b["_blk2"]) | (a["_lo"] == a["_hi"]))
     )
+    user_out = [a["user_id"]] if keep_user else []
     return a.join(b, cond, "inner").select(
-        *[a[c] for c in by], "item", "item2", *cols, *left_cols.values()
+        *[a[c] for c in by], *user_out, "item", "item2", *cols, *left_cols.values()
     )
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,12 +64,26 @@ class VersionedStore:
             return None
         return spark.read.parquet(f"{self._version_path(version)}/{part}")
 
-    def commit(self, spark: SparkSession, parts: dict[str, DataFrame], meta: dict) -> int:
-        """Write all parts as the next version, then its marker."""
+    def commit(
+        self,
+        spark: SparkSession,
+        parts: dict[str, DataFrame],
+        meta: dict,
+        derived: Callable[[Callable[[str], DataFrame]], dict[str, DataFrame]] | None = None,
+    ) -> int:
+        """Write all parts as the next version, then its marker.
+
+        ``derived``, if given, receives a reader of the parts just written
+        and returns more parts computed from them, written before the marker.
+        """
         version = (self.latest_version(spark) or 0) + 1
         base = self._version_path(version)
         for name, df in parts.items():
             df.write.mode("errorifexists").parquet(f"{base}/{name}")
+        if derived is not None:
+            written = derived(lambda name: spark.read.parquet(f"{base}/{name}"))
+            for name, df in written.items():
+                df.write.mode("errorifexists").parquet(f"{base}/{name}")
         fs, p, _ = _fs(spark, f"{base}/{_MARKER}")
         out = fs.create(p, False)
         try:

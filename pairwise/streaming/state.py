@@ -1,0 +1,47 @@
+"""The per-key state function of the closing-bucket counts.
+
+It runs in Python workers. The module is registered to be pickled by
+value, so workers need nothing but pandas to run it, whatever the
+driver's working directory or installed packages are.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+
+COUNT_STATE = "n long"
+
+CLOSED_SCHEMA = T.StructType(
+    [
+        T.StructField("bucket", T.LongType()),
+        T.StructField("item", T.StringType()),
+        T.StructField("close_ms", T.LongType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+
+
+def count_until_close(key, frames, state):
+    """Add up a bucket's rows; emit the total once the bucket has closed.
+
+    The key is ``(bucket, item, close_ms)``; the timeout fires when the
+    watermark passes ``close_ms`` (epoch milliseconds, UTC).
+    """
+    names = ["bucket", "item", "close_ms", "n"]
+    if state.hasTimedOut:
+        (total,) = state.get
+        state.remove()
+        yield pd.DataFrame([(*key, total)], columns=names)
+        return
+    rows = sum(len(f) for f in frames)
+    total = (state.get[0] if state.exists else 0) + rows
+    state.update((total,))
+    state.setTimeoutTimestamp(int(key[2]))
+    yield pd.DataFrame([], columns=names)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -21,7 +21,14 @@ How the work is laid out on the cluster:
    produced exactly once, but no task handles more than two blocks of one
    user. Light users keep a single key and are not copied.
 
-3. **Aggregate per pair** with partial aggregation before the shuffle.
+3. **Partition the pairing by its join key, not by input size.** The
+   blocked rows are hash-partitioned once on ``(user, lo, hi)`` with the
+   session's shuffle partition count, and both sides of the sort-merge
+   self-join read that one exchange. The join's output is quadratic in its
+   input, so adaptive coalescing by input bytes would put it on too few
+   tasks, and broadcasting one side would recompute the whole input chain.
+
+4. **Aggregate per pair** with partial aggregation before the shuffle.
 """
 
 from __future__ import annotations
@@ -108,7 +115,10 @@ def self_pairs(
     Rows pair only within equal values of the ``by`` columns, which are kept.
     """
     user = [*by, "user_id"]
-    blocked = _with_blocks(rows, block_rows, F.col("item"), user)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocked = _with_blocks(rows, block_rows, F.col("item"), user).repartition(
+        partitions, *user, "_lo", "_hi"
+    )
     cols = list(left_cols)
     a = blocked.select(*user, "_lo", "_hi", "_blk", "item", *cols)
     b = blocked.select(
@@ -130,7 +140,7 @@ def self_pairs(
         & ((a["_blk"] != b["_blk2"]) | (a["_lo"] == a["_hi"]))
     )
     user_out = [a["user_id"]] if keep_user else []
-    return a.join(b, cond, "inner").select(
+    return a.join(b.hint("merge"), cond, "inner").select(
         *[a[c] for c in by], *user_out, "item", "item2", *cols, *left_cols.values()
     )
 

@@ -155,3 +155,54 @@ VENUE_PAIR_JACCARD = f"""
     SELECT common.item, common.item2, c / (s1.n + s2.n - c) AS jaccard
     FROM common JOIN sizes s1 ON common.item = s1.item JOIN sizes s2 ON common.item2 = s2.item
 """
+
+# ---------------------------------------------------------------- stream results
+
+POST_DEDUP_STREAM = DEDUPLICATED_POSTS
+
+SONG_RATINGS_STREAM = f"""
+    SELECT DISTINCT post_id, user_id,
+           regexp_extract(text, {_SONG}, 1) || ' by ' || regexp_extract(text, {_SONG}, 2) AS item,
+           CAST(regexp_extract(text, {_SONG}, 3) AS DOUBLE) AS rating,
+           posted_at
+    FROM posts
+    WHERE text IS NOT NULL AND contains(text, '#iTunes') AND regexp_matches(text, {_SONG})
+"""
+
+SONG_RATER_COUNTS_STREAM = f"""
+    SELECT item, count(*) AS num_raters FROM ({SONG_RATINGS}) GROUP BY item
+"""
+
+HOURLY_SONG_CHARTS = f"""
+    WITH s AS (
+        SELECT CAST(floor(epoch_us(posted_at) / 3600000000) AS BIGINT) * 3600000000 AS hour_us,
+               item, received_at
+        FROM (
+            SELECT *, regexp_extract(text, {_SONG}, 1) || ' by ' || regexp_extract(text, {_SONG}, 2) AS item
+            FROM (SELECT DISTINCT * FROM posts)
+            WHERE text IS NOT NULL AND contains(text, '#iTunes') AND regexp_matches(text, {_SONG})
+        )
+    ),
+    c AS (
+        SELECT hour_us, item, count(*) AS ratings FROM s
+        WHERE epoch_us(received_at) <= hour_us + 7200000000
+        GROUP BY hour_us, item
+    )
+    SELECT make_timestamptz(hour_us) AS hour_start, rank, item, ratings FROM (
+        SELECT *, row_number() OVER (PARTITION BY hour_us ORDER BY ratings DESC, item) AS rank FROM c
+    ) WHERE rank <= 10
+"""
+
+DAILY_VENUE_VISITORS = f"""
+    WITH v AS (
+        SELECT CAST(floor(epoch_us(posted_at) / 86400000000) AS BIGINT) AS day_index,
+               regexp_extract(text, {_NY}, 1) AS item, user_id, received_at
+        FROM posts
+        WHERE text IS NOT NULL AND regexp_matches(text, {_NY})
+    )
+    SELECT DATE '1970-01-01' + CAST(day_index AS INTEGER) AS day, item, count(DISTINCT user_id) AS visitors
+    FROM v WHERE epoch_us(received_at) < (day_index + 3) * 86400000000
+    GROUP BY day_index, item
+"""
+
+REVIEW_SIMILARITIES_STREAM = REVIEW_SIMILARITIES

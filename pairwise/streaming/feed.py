@@ -220,15 +220,17 @@ def start_daily_venue_visitors(
     the second day after it. Visits are deduplicated on (day, venue, user)
     while the day is open, then counted.
     """
-    visits = X.extract_checkins(feed, city, keep=("posted_at", "received_at"))
+    # Repeated deliveries cannot change a distinct-visitor count, so they are
+    # dropped first. That stateful step also keeps the extraction's filters
+    # above the watermark, so rows that are not visits still move time forward.
+    timed = without_redeliveries(feed, DAY_LATENESS)
+    visits = X.extract_checkins(timed, city, keep=("posted_at", "received_at"))
     day = F.floor(F.unix_micros("posted_at") / F.lit(_DAY_US)).cast("long")
     close_us = (day + F.lit(3)) * F.lit(_DAY_US)
     dated = visits.select(
         day.alias("bucket"), "item", "user_id", (close_us / 1000).cast("long").alias("close_ms"), "received_at"
     ).where(F.unix_micros("received_at") < close_us)
-    distinct = dated.withWatermark("received_at", DAY_LATENESS).dropDuplicatesWithinWatermark(
-        ["bucket", "item", "user_id"]
-    )
+    distinct = dated.dropDuplicatesWithinWatermark(["bucket", "item", "user_id"])
     closed = counts_when_closed(distinct.drop("user_id"))
     write = _append_batches(sink_dir)
 

@@ -9,6 +9,7 @@ at least 2, and writes the result as tab-separated text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairwise.operators.ranking import item_neighbors
 from pairwise.operators.similarity import item_similarities
@@ -60,3 +61,19 @@ def export_similarities_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def book_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every book, the ten books with the highest cosine similarity."""
     return item_neighbors(book_similarity_scores(spark, tables_dir), "cosine_similarity", 10)
+
+
+def book_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per book: usable lines, distinct raters, explicit (non-zero) ratings and their mean.
+
+    A rating of 0 records an implicit interaction, so the mean covers only
+    explicit ratings; it is NULL for a book with none.
+    """
+    ratings = parse_book_rating_lines(spark, tables_dir)
+    explicit = F.col("rating") != 0
+    return ratings.groupBy("item").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.countDistinct("user_id").alias("raters"),
+        F.count(F.when(explicit, 1)).alias("explicit_ratings"),
+        F.avg(F.when(explicit, F.col("rating"))).alias("mean_explicit_rating"),
+    )

@@ -36,3 +36,10 @@ BOOK_SIMILARITIES = similarities_sql(
 EXPORT_SIMILARITIES_TSV = BOOK_SIMILARITIES
 
 BOOK_NEIGHBORS = neighbors_sql(BOOK_SIMILARITIES, "cosine_similarity", 10)
+
+BOOK_RATING_SUMMARY = f"""
+    SELECT item, count(*) AS ratings, count(DISTINCT user_id) AS raters,
+           count(*) FILTER (WHERE rating <> 0) AS explicit_ratings,
+           avg(rating) FILTER (WHERE rating <> 0) AS mean_explicit_rating
+    FROM ({PARSE_BOOK_RATING_LINES}) GROUP BY item
+"""

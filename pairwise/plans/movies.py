@@ -28,6 +28,7 @@ from pairwise.operators.ratings import (
     latest_ratings,
     rater_counts,
     support_band,
+    valid_rating,
     with_rater_counts,
 )
 from pairwise.operators.similarity import (
@@ -56,6 +57,15 @@ def clean_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_movie_ratings(spark, tables_dir, keep=("rated_at",))
 
 
+def rejected_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine: the rating rows dropped as invalid, with all their columns."""
+    raw = load_table(spark, tables_dir, "movie_ratings")
+    usable = (
+        F.col("user_id").isNotNull() & F.col("movie").isNotNull() & valid_rating(F.col("rating"))
+    )
+    return raw.where(~usable)
+
+
 def movie_rater_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating rows per movie: the support the thresholds act on."""
     return rater_counts(load_movie_ratings(spark, tables_dir))

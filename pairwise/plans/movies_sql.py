@@ -103,6 +103,11 @@ _ALL_SIMS = similarities_sql(VALID_MOVIE_RATINGS)
 
 CLEAN_MOVIE_RATINGS = VALID_MOVIE_RATINGS
 
+REJECTED_MOVIE_RATINGS = """
+    SELECT * FROM movie_ratings
+    WHERE user_id IS NULL OR movie IS NULL OR rating IS NULL OR isnan(rating) OR isinf(rating)
+"""
+
 MOVIE_RATER_COUNTS = f"""
     SELECT item, count(*) AS num_raters FROM ({VALID_MOVIE_RATINGS}) GROUP BY item
 """

@@ -19,6 +19,7 @@ from pairwise.functions.text import (
     SONG_PATTERN,
     SONG_TAG,
     checkin_pattern,
+    utf16_length,
 )
 
 _REVIEW_PREFIX = "My review for '"
@@ -101,6 +102,15 @@ def extract_checkins(
     )
 
 
+def length_histogram(df: DataFrame, text: str = "text") -> DataFrame:
+    """``(length, size)``: how many non-null texts have each length in UTF-16 units."""
+    return (
+        df.where(F.col(text).isNotNull())
+        .groupBy(utf16_length(text).alias("length"))
+        .agg(F.count(F.lit(1)).alias("size"))
+    )
+
+
 def distinct_posts(posts: DataFrame) -> DataFrame:
     """One row per ``post_id``; repeated deliveries of a post are identical.
 

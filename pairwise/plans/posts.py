@@ -177,8 +177,7 @@ def late_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def post_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many posts have each text length (UTF-16 code units)."""
-    texts = load_posts(spark, tables_dir).where(F.col("text").isNotNull())
-    return texts.groupBy(utf16_length("text").alias("length")).agg(F.count(F.lit(1)).alias("size"))
+    return X.length_histogram(load_posts(spark, tables_dir))
 
 
 QUANTILES = (0.5, 0.9, 0.99)

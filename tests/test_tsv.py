@@ -71,3 +71,14 @@ def test_ratings_round_trip(spark, tmp_path):
     write_ratings_tsv(df, out)
     assert sorted(r.value for r in spark.read.text(out).collect()) == ["10\tPier Cafe\t1", "9\t#2\t2.5"]
     assert sorted(tuple(r) for r in read_ratings_back(spark, out, "long").collect()) == [(9, "#2", 2.5), (10, "Pier Cafe", 1.0)]
+
+
+def test_command_line_job_on_tsv(spark, tmp_path):
+    from pairwise.__main__ import main
+
+    src = tmp_path / "ratings.tsv"
+    src.write_text("".join(f"u{u}\t{i}\t{(u * i) % 5 + 1}\n" for u in range(6) for i in "ABC"), encoding="utf-8")
+    out = str(tmp_path / "out")
+    main(["--input", str(src), "--output", out, "--preset", "movies"])
+    lines = sorted(r.value.split("\t")[:2] for r in spark.read.text(out).collect())
+    assert lines == [["A", "B"], ["A", "C"], ["B", "C"]]

@@ -77,7 +77,7 @@ def test_command_line_job_on_tsv(spark, tmp_path):
     from pairwise.__main__ import main
 
     src = tmp_path / "ratings.tsv"
-    src.write_text("".join(f"u{u}\t{i}\t{(u * i) % 5 + 1}\n" for u in range(6) for i in "ABC"), encoding="utf-8")
+    src.write_text("".join(f"u{u}\t{i}\t{(u * k) % 5 + 1}\n" for u in range(6) for k, i in enumerate("ABC")), encoding="utf-8")
     out = str(tmp_path / "out")
     main(["--input", str(src), "--output", out, "--preset", "movies"])
     lines = sorted(r.value.split("\t")[:2] for r in spark.read.text(out).collect())

@@ -22,8 +22,8 @@ How the work is laid out on the cluster:
    user. Light users keep a single key and are not copied.
 
 3. **Partition the pairing by its join key, not by input size.** The
-   blocked rows are hash-partitioned once on ``(user, lo, hi)`` with the
-   session's shuffle partition count, and both sides of the sort-merge
+   blocked rows are hash-partitioned once on ``(user, lo, hi)`` into at
+   least two tasks per core (or the shuffle partition count if larger), and both sides of the sort-merge
    self-join read that one exchange. The join's output is quadratic in its
    input, so adaptive coalescing by input bytes would put it on too few
    tasks, and broadcasting one side would recompute the whole input chain.
@@ -99,6 +99,12 @@ def _with_blocks(
     )
 
 
+def pairing_partitions(spark) -> int:
+    """Tasks for the self-join: the shuffle partition count, and at least two per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, 2 * spark.sparkContext.defaultParallelism)
+
+
 def self_pairs(
     rows: DataFrame,
     left_cols: dict[str, str],
@@ -115,7 +121,7 @@ def self_pairs(
     Rows pair only within equal values of the ``by`` columns, which are kept.
     """
     user = [*by, "user_id"]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = pairing_partitions(rows.sparkSession)
     blocked = _with_blocks(rows, block_rows, F.col("item"), user).repartition(
         partitions, *user, "_lo", "_hi"
     )

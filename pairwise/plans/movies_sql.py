@@ -306,3 +306,51 @@ USER_MOVIE_RECOMMENDATIONS = f"""
         FROM unrated
     ) WHERE rank <= 10
 """
+
+_CURRENT = f"SELECT user_id, item, rating, rated_at FROM ({LATEST_MOVIE_RATINGS})"
+
+ITEM_KNN_RATING_PREDICTIONS = f"""
+    WITH cur AS ({_CURRENT}),
+    per_user AS (
+        SELECT user_id, count(*) AS n, max(struct_pack(t := rated_at, i := item, r := rating)) AS last
+        FROM cur GROUP BY user_id
+    ),
+    test AS (SELECT user_id, last.i AS item, last.r AS rating FROM per_user WHERE n >= 5),
+    train AS (
+        SELECT c.user_id, c.item, c.rating FROM cur c
+        WHERE NOT EXISTS (SELECT 1 FROM test t WHERE t.user_id = c.user_id AND t.item = c.item)
+    ),
+    sims AS ({similarities_sql("SELECT user_id, item, rating FROM train", 2, 1000, 3)}),
+    edges AS (
+        SELECT item AS target, item2 AS j, regularized_correlation AS s FROM sims
+        WHERE regularized_correlation IS NOT NULL
+        UNION ALL
+        SELECT item2 AS target, item AS j, regularized_correlation AS s FROM sims
+        WHERE regularized_correlation IS NOT NULL
+    ),
+    contrib AS (
+        SELECT t.user_id, t.item, sum(e.s * tr.rating) AS num, sum(abs(e.s)) AS den
+        FROM test t JOIN edges e ON e.target = t.item
+        JOIN train tr ON tr.user_id = t.user_id AND tr.item = e.j
+        GROUP BY t.user_id, t.item
+    )
+    SELECT t.user_id, t.item, t.rating, CASE WHEN c.den <> 0 THEN c.num / c.den END AS prediction
+    FROM test t LEFT JOIN contrib c ON c.user_id = t.user_id AND c.item = t.item
+"""
+
+MOVIE_SIMILARITY_COMPONENTS = f"""
+    WITH RECURSIVE
+    sims AS ({similarities_sql(VALID_MOVIE_RATINGS, 2, 1000, 3)}),
+    edges AS (
+        SELECT item AS src, item2 AS dst FROM sims WHERE regularized_correlation >= 0.2
+        UNION ALL
+        SELECT item2 AS src, item AS dst FROM sims WHERE regularized_correlation >= 0.2
+    ),
+    reach(item, other) AS (
+        SELECT DISTINCT src, src FROM edges
+        UNION
+        SELECT r.item, e.dst FROM reach r JOIN edges e ON r.other = e.src
+    ),
+    labels AS (SELECT item, min(other) AS component FROM reach GROUP BY item)
+    SELECT item, component, count(*) OVER (PARTITION BY component) AS component_size FROM labels
+"""

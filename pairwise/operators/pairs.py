@@ -214,27 +214,39 @@ def overlap_floor(stats: DataFrame, min_intersection: int | None) -> DataFrame:
     return stats.where(F.col("size") >= F.lit(min_intersection))
 
 
+# Copies of one co-rating expanded by one task before the expansion is split.
+EXPANSION_CHUNK = 100_000
+
+
 def co_ratings(counted: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Every co-rating as its own row: ``item, rating, num_raters, item2, rating2, num_raters2``.
 
     The rows form a multiset. Identical (user, item, rating) rows are first
-    counted, paired once, and then expanded back to p*q rows, so repeats do
-    not multiply the join work.
+    counted and paired once; a pair of groups with p and q copies then
+    stands for p*q identical co-ratings. Those are expanded back to rows in
+    chunks of at most ``EXPANSION_CHUNK``, and the chunks are spread over
+    the cluster first, so a user who repeats ratings thousands of times
+    does not leave one task emitting millions of rows.
     """
     grouped = counted.groupBy("user_id", "item", "rating", "num_raters").agg(
         F.count(F.lit(1)).alias("c")
     )
     payload = {"rating": "rating2", "num_raters": "num_raters2", "c": "c2"}
-    pairs = self_pairs(grouped, payload, block_rows)
-    return pairs.select(
-        "item",
-        "rating",
-        "num_raters",
-        "item2",
-        "rating2",
-        "num_raters2",
-        F.explode(F.sequence(F.lit(1).cast("long"), F.col("c") * F.col("c2"))).alias("_k"),
-    ).drop("_k")
+    pairs = self_pairs(grouped, payload, block_rows, keep_user=True)
+    copies = (F.col("c") * F.col("c2")).cast("long")
+    chunk = F.lit(EXPANSION_CHUNK).cast("long")
+    chunks = pairs.select(
+        "user_id", "item", "rating", "num_raters", "item2", "rating2", "num_raters2",
+        copies.alias("_copies"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((copies - 1) / chunk).cast("long"))).alias("_k"),
+    ).withColumn("_n", F.least(chunk, F.col("_copies") - F.col("_k") * chunk))
+    spread = chunks.repartition(
+        pairing_partitions(counted.sparkSession), "user_id", "item", "item2", "rating", "rating2", "_k"
+    )
+    return spread.select(
+        "item", "rating", "num_raters", "item2", "rating2", "num_raters2",
+        F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("_i"),
+    ).drop("_i")
 
 
 def user_pair_load(ratings: DataFrame) -> DataFrame:

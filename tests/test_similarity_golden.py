@@ -183,3 +183,13 @@ def test_co_ratings_expand_repeats(spark):
     counted = with_rater_counts(ratings(spark, rows))
     got = sorted(tuple(r) for r in co_ratings(counted, block_rows=1).collect())
     assert got == sorted([("A", 5.0, 2, "B", 4.0, 3)] * 4 + [("A", 5.0, 2, "B", 2.0, 3)] * 2)
+
+
+def test_large_expansions_are_split_into_chunks(spark, monkeypatch):
+    import pairwise.operators.pairs as pairs_module
+
+    monkeypatch.setattr(pairs_module, "EXPANSION_CHUNK", 4)
+    rows = [("u1", "A", 5.0)] * 3 + [("u1", "B", 4.0)] * 5 + [("u2", "A", 1.0), ("u2", "B", 2.0)]
+    counted = with_rater_counts(ratings(spark, rows))
+    got = sorted(tuple(r) for r in pairs_module.co_ratings(counted).collect())
+    assert got == sorted([("A", 5.0, 4, "B", 4.0, 6)] * 15 + [("A", 1.0, 4, "B", 2.0, 6)])

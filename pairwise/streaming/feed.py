@@ -113,9 +113,13 @@ def start_review_similarities(
     Each micro-batch's new distinct (user, film, stars) triples are merged
     into stored pair statistics; the similarity table is then rewritten
     from them under the thresholds, so pairs whose films leave the support
-    band as counts grow drop out.
+    band as counts grow drop out. Every merge writes a full new version of
+    the stored statistics, so the trigger interval trades freshness for
+    rewrite cost.
     """
-    reviews = X.extract_review_ratings(feed)
+    # Distinct triples are remembered in the stream's own state store, so
+    # each micro-batch hands on only triples never seen before.
+    reviews = X.extract_review_ratings(feed).dropDuplicates(["user_id", "item", "rating"])
     store = PairStatsStore(store_dir)
     lo, hi, k = thresholds
 
@@ -123,23 +127,18 @@ def start_review_similarities(
         spark = batch.sparkSession
         if not _once_per_batch(store.store, spark, batch_id):
             return
-        triples = batch.select("user_id", "item", "rating").distinct()
-        seen = store.part(spark, "triples")
-        if seen is not None:
-            triples = triples.join(seen, ["user_id", "item", "rating"], "left_anti")
-        triples = triples.persist()
-        try:
-            all_triples = triples if seen is None else seen.unionByName(triples)
 
-            def similarities(stats: DataFrame) -> dict[str, DataFrame]:
-                current = stats.where(
-                    F.col("num_raters").between(lo, hi)
-                    & F.col("num_raters2").between(lo, hi)
-                    & (F.col("size") >= k)
-                )
-                return {"similarities": score_pairs(current)}
+        def similarities(stats: DataFrame) -> dict[str, DataFrame]:
+            current = stats.where(
+                F.col("num_raters").between(lo, hi)
+                & F.col("num_raters2").between(lo, hi)
+                & (F.col("size") >= k)
+            )
+            return {"similarities": score_pairs(current)}
 
-            store.merge(spark, triples, {"batch_id": batch_id}, {"triples": all_triples}, similarities)
+        triples = batch.select("user_id", "item", "rating").persist()
+        try:
+            store.merge(spark, triples, {"batch_id": batch_id}, derived=similarities)
         finally:
             triples.unpersist()
 

@@ -29,9 +29,10 @@ def count_until_close(key, frames, state):
     """Add up a bucket's rows; emit the total once the bucket has closed.
 
     The key is ``(bucket, item, close_ms)``; the timeout fires when the
-    watermark passes ``close_ms`` (epoch milliseconds, UTC).
+    watermark passes ``close_ms`` (epoch milliseconds, UTC). Open buckets
+    yield nothing.
     """
-    names = ["bucket", "item", "close_ms", "n"]
+    names = CLOSED_SCHEMA.fieldNames()
     if state.hasTimedOut:
         (total,) = state.get
         state.remove()
@@ -41,7 +42,6 @@ def count_until_close(key, frames, state):
     total = (state.get[0] if state.exists else 0) + rows
     state.update((total,))
     state.setTimeoutTimestamp(int(key[2]))
-    yield pd.DataFrame([], columns=names)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

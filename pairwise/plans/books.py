@@ -20,7 +20,7 @@ from pairwise.sources.tsv import (
     rejected_rating_lines,
     write_similarities_tsv,
 )
-from pairwise.sources.workspace import job_output_path
+from pairwise.sources.workspace import fresh_path
 
 BOOK_THRESHOLDS = (2, 1000, 2)
 
@@ -46,14 +46,14 @@ def book_similarity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def book_similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Book job: parse the lines, score book pairs, write tab-separated text."""
-    path = job_output_path(spark, "book_similarities")
+    path = fresh_path(spark, "book_similarities")
     write_similarities_tsv(book_similarity_scores(spark, tables_dir), path)
     return read_similarities_tsv(spark, path)
 
 
 def export_similarities_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The book job's result written as text and read back by position."""
-    path = job_output_path(spark, "export_similarities_tsv")
+    path = fresh_path(spark, "export_similarities_tsv")
     write_similarities_tsv(book_similarity_scores(spark, tables_dir), path)
     return read_similarities_tsv(spark, path)
 

@@ -39,7 +39,7 @@ from pairwise.operators.similarity import (
 )
 from pairwise.sources.tables import load_table
 from pairwise.sources.tsv import read_similarities_tsv, write_similarities_tsv
-from pairwise.sources.workspace import fresh_path, job_output_path
+from pairwise.sources.workspace import fresh_path
 
 
 def load_movie_ratings(
@@ -176,7 +176,7 @@ def _written_similarities(
     spark: SparkSession, sims: DataFrame, job: str, names: tuple[str, ...] = SIMILARITY_COLUMNS
 ) -> DataFrame:
     """Write the job's result as tab-separated text and return it as read back."""
-    path = job_output_path(spark, job)
+    path = fresh_path(spark, job)
     write_similarities_tsv(sims, path)
     return read_similarities_tsv(spark, path, names)
 

@@ -19,7 +19,7 @@ from pairwise.operators.approx import heavy_hitters, similar_sets
 from pairwise.operators.pairs import user_pair_load
 from pairwise.operators.ranking import item_neighbors
 from pairwise.operators.ratings import distinct_ratings, rater_counts, support_band, with_rater_counts
-from pairwise.operators.similarity import SIMILARITY_COLUMNS, item_similarities
+from pairwise.operators.similarity import item_similarities
 from pairwise.sources.tables import load_table
 from pairwise.sources.tsv import (
     read_ratings_back,
@@ -27,7 +27,7 @@ from pairwise.sources.tsv import (
     write_ratings_tsv,
     write_similarities_tsv,
 )
-from pairwise.sources.workspace import job_output_path
+from pairwise.sources.workspace import fresh_path
 
 # Thresholds (min_raters, max_raters, min_intersection) of the post jobs.
 SONG_THRESHOLDS = (2, 1000, 5)
@@ -226,7 +226,7 @@ def song_user_pair_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _written(spark: SparkSession, sims: DataFrame, job: str) -> DataFrame:
-    path = job_output_path(spark, job)
+    path = fresh_path(spark, job)
     write_similarities_tsv(sims, path)
     return read_similarities_tsv(spark, path)
 
@@ -256,18 +256,19 @@ def review_similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def checkin_similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check-in job: saves the distinct visits as a side output, then scores
     venue pairs (2 / 1000 / 2) and writes them as text."""
-    visits_path = job_output_path(spark, "checkin_similarities", "visits")
+    run = fresh_path(spark, "checkin_similarities")
+    visits_path = f"{run}/visits"
     write_ratings_tsv(checkin_visits(spark, tables_dir), visits_path)
     visits = read_ratings_back(spark, visits_path, "long")
     sims = item_similarities(visits, *CHECKIN_THRESHOLDS)
-    path = job_output_path(spark, "checkin_similarities", "similarities")
+    path = f"{run}/similarities"
     write_similarities_tsv(sims, path)
     return read_similarities_tsv(spark, path)
 
 
 def export_checkins_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct New York visits written as tab-separated text and read back."""
-    path = job_output_path(spark, "export_checkins_tsv")
+    path = fresh_path(spark, "export_checkins_tsv")
     write_ratings_tsv(checkin_visits(spark, tables_dir), path)
     return read_ratings_back(spark, path, "long")
 

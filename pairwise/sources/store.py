@@ -4,7 +4,7 @@ Each merge writes a complete new version ``v000001``, ``v000002`` ... of
 the table's parts (Parquet folders) and then a small ``_meta.json`` marker.
 Readers take the highest version that has its marker, so a merge that
 fails halfway leaves the previous version in place, and a version is never
-read while it is being written. Paths go through the Hadoop file system
+read while it is being written. Nothing is ever deleted or overwritten. Paths go through the Hadoop file system
 API, so the store can live on any shared file system the cluster uses.
 """
 
@@ -35,16 +35,22 @@ class VersionedStore:
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
 
-    def latest_version(self, spark: SparkSession) -> int | None:
+    def _versions(self, spark: SparkSession) -> list[tuple[int, bool]]:
+        """Every version folder with whether its marker exists."""
         fs, root, jvm = _fs(spark, self.path)
         if not fs.exists(root):
-            return None
-        versions = []
+            return []
+        found = []
         for status in fs.listStatus(root):
             m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
-                versions.append(int(m.group(1)))
-        return max(versions) if versions else None
+            if m:
+                committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER))
+                found.append((int(m.group(1)), committed))
+        return found
+
+    def latest_version(self, spark: SparkSession) -> int | None:
+        committed = [v for v, ok in self._versions(spark) if ok]
+        return max(committed) if committed else None
 
     def meta(self, spark: SparkSession) -> dict:
         version = self.latest_version(spark)
@@ -76,7 +82,9 @@ class VersionedStore:
         ``derived``, if given, receives a reader of the parts just written
         and returns more parts computed from them, written before the marker.
         """
-        version = (self.latest_version(spark) or 0) + 1
+        # A folder left by a commit that died keeps its number; nothing is
+        # deleted, the next commit takes a number no folder has used.
+        version = max((v for v, _ in self._versions(spark)), default=0) + 1
         base = self._version_path(version)
         for name, df in parts.items():
             df.write.mode("errorifexists").parquet(f"{base}/{name}")

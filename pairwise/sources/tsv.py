@@ -10,7 +10,8 @@ rating) is rejected, and the rejected lines can be kept for inspection.
 
 Results are written with ``concat_ws`` and the text writer, not the CSV
 writer, so that nothing is quoted or escaped; NULL scores are written as
-``NaN`` and read back as NULL.
+``NaN`` and read back as NULL. Writers never replace an existing folder
+unless the caller passes another save mode.
 """
 
 from __future__ import annotations
@@ -102,10 +103,11 @@ def _number_text(c: Column) -> Column:
     )
 
 
-def write_similarities_tsv(sims: DataFrame, path: str) -> None:
+def write_similarities_tsv(sims: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the nine similarity columns as tab-separated text, no header.
 
-    A rerun replaces the folder whole.
+    The folder must not exist yet unless the caller asks for another save
+    mode; jobs write each run to a new folder.
     """
     key1, key2 = sims.columns[0], sims.columns[1]
     fields = [
@@ -114,9 +116,7 @@ def write_similarities_tsv(sims: DataFrame, path: str) -> None:
         *[F.coalesce(F.col(c).cast("string"), F.lit("NaN")) for c in sims.columns[2:6]],
         *[F.col(c).cast("string") for c in sims.columns[6:9]],
     ]
-    sims.select(F.concat_ws("\t", *fields).alias("value")).write.mode(
-        "overwrite"
-    ).text(path)
+    sims.select(F.concat_ws("\t", *fields).alias("value")).write.mode(mode).text(path)
 
 
 def read_similarities_tsv(
@@ -137,11 +137,10 @@ def read_similarities_tsv(
     )
 
 
-def write_ratings_tsv(ratings: DataFrame, path: str) -> None:
+def write_ratings_tsv(ratings: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``user_id, item, rating`` as tab-separated text, no header.
 
     User ids are written in decimal and whole ratings without a fraction.
-    A rerun replaces the folder whole.
     """
     ratings.select(
         F.concat_ws(
@@ -150,7 +149,7 @@ def write_ratings_tsv(ratings: DataFrame, path: str) -> None:
             _guard_key(F.col("item"), "item"),
             _number_text(F.col("rating")),
         ).alias("value")
-    ).write.mode("overwrite").text(path)
+    ).write.mode(mode).text(path)
 
 
 def read_ratings_back(

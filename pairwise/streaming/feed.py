@@ -4,8 +4,8 @@ The feed is a folder of Parquet files that arrive in ``received_at`` order.
 Every job keeps its progress in a checkpoint folder, so it can be stopped
 and restarted at any point: sources resume from the last committed offset,
 operator state is restored, and sinks are exactly-once (the file sink's
-own log, or ``foreachBatch`` writes that are keyed by batch id and skipped
-or replaced when a batch is replayed).
+own log, or ``foreachBatch`` merges into stored tables that skip a batch id
+they have already committed).
 
 Event time for watermarks is ``received_at``: the feed delivers in that
 order, so the watermark tracks how far the feed has been read. Calendar
@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -163,24 +162,17 @@ def counts_when_closed(rows: DataFrame) -> DataFrame:
     )
 
 
-def _append_batches(sink_dir: str):
-    """A ``foreachBatch`` writer that replaces its own batch folder on replay."""
-
-    def write(batch: DataFrame, batch_id: int, transform) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
-
-    return write
-
-
 _HOUR_US = 3_600_000_000
 _DAY_US = 86_400_000_000
 
 
 def start_hourly_song_charts(feed: DataFrame, sink_dir: str, checkpoint_dir: str, trigger_once: bool = True):
-    """Per posting hour, the ten most rated songs, written once per hour when it closes.
+    """Per posting hour and song, the ratings counted, written once per hour when it closes.
 
     Ratings come from distinct post ids. A rating counts for its posting
-    hour if it was received at most one hour after the hour ended.
+    hour if it was received at most one hour after the hour ended. The sink
+    is the exactly-once file sink; :func:`rank_hourly_charts` turns it into
+    the ten most rated songs per hour.
     """
     songs = X.extract_song_ratings(without_redeliveries(feed), keep=("posted_at", "received_at"))
     hour_us = F.floor(F.unix_micros("posted_at") / F.lit(_HOUR_US)) * F.lit(_HOUR_US)
@@ -191,22 +183,21 @@ def start_hourly_song_charts(feed: DataFrame, sink_dir: str, checkpoint_dir: str
         (close_us / 1000).cast("long").alias("close_ms"),
         "received_at",
     ).where(F.unix_micros("received_at") <= close_us)
-    closed = counts_when_closed(counted)
-    write = _append_batches(sink_dir)
-
-    def rank(batch: DataFrame) -> DataFrame:
-        ranked = top_k_per_group(
-            batch.select(
-                F.timestamp_micros("bucket").alias("hour_start"), "item", F.col("n").alias("ratings")
-            ),
-            ["hour_start"], [F.col("ratings").desc(), F.col("item").asc()], 10,
-        )
-        return ranked.select("hour_start", "rank", "item", "ratings")
-
-    return _run(closed.writeStream.outputMode("append").foreachBatch(lambda b, i: write(b, i, rank)),
+    closed = counts_when_closed(counted).select(
+        F.timestamp_micros("bucket").alias("hour_start"), "item", F.col("n").alias("ratings")
+    )
+    return _run(closed.writeStream.format("parquet").option("path", sink_dir).outputMode("append"),
                 checkpoint_dir, trigger_once)
 
 
+def rank_hourly_charts(closed: DataFrame, k: int = 10) -> DataFrame:
+    """``(hour_start, rank, item, ratings)``: the k most rated songs of each closed hour."""
+    ranked = top_k_per_group(
+        closed, ["hour_start"], [F.col("ratings").desc(), F.col("item").asc()], k
+    )
+    return ranked.select("hour_start", "rank", "item", "ratings")
+
+
 DAY_LATENESS = "3 days"
 
 
@@ -230,13 +221,8 @@ def start_daily_venue_visitors(
         day.alias("bucket"), "item", "user_id", (close_us / 1000).cast("long").alias("close_ms"), "received_at"
     ).where(F.unix_micros("received_at") < close_us)
     distinct = dated.dropDuplicatesWithinWatermark(["bucket", "item", "user_id"])
-    closed = counts_when_closed(distinct.drop("user_id"))
-    write = _append_batches(sink_dir)
-
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            F.date_from_unix_date(F.col("bucket").cast("int")).alias("day"), "item", F.col("n").alias("visitors")
-        )
-
-    return _run(closed.writeStream.outputMode("append").foreachBatch(lambda b, i: write(b, i, shape)),
+    closed = counts_when_closed(distinct.drop("user_id")).select(
+        F.date_from_unix_date(F.col("bucket").cast("int")).alias("day"), "item", F.col("n").alias("visitors")
+    )
+    return _run(closed.writeStream.format("parquet").option("path", sink_dir).outputMode("append"),
                 checkpoint_dir, trigger_once)

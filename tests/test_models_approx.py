@@ -77,3 +77,24 @@ def test_similar_sets_recall_and_precision(spark):
     want = {(f"a{k}", f"b{k}") for k in range(30)}
     assert len(want & got.keys()) >= 0.9 * len(want)
     assert all(v >= 0.3 for v in got.values())
+
+
+def test_sampled_cosine_is_exact_when_nothing_is_sampled_away(spark, sf001):
+    from pairwise.plans import sampling
+
+    ratings = movies.load_movie_ratings(spark, sf001)
+    from pairwise.operators.similarity import item_similarities
+
+    truth = item_similarities(ratings, None, None, None).select(
+        "item", "item2", "cosine_similarity", "num_raters", "num_raters2", "size"
+    )
+    est = sampling.sampled_movie_similarities(spark, sf001)
+    both = truth.join(est, ["item", "item2"])
+    kept_all = both.where(F.col("num_raters") * F.col("num_raters2") <= sampling.OVERSAMPLING ** 2)
+    assert kept_all.count() > 0
+    assert kept_all.where(F.abs(F.col("cosine_similarity") - F.col("cosine_estimate")) > 1e-9).count() == 0
+    sampled = both.where(
+        (F.col("num_raters") * F.col("num_raters2") > sampling.OVERSAMPLING ** 2) & (F.col("size") >= 50)
+    )
+    err = sampled.select(F.percentile_approx(F.abs(F.col("cosine_similarity") - F.col("cosine_estimate")), 0.5)).first()[0]
+    assert err is not None and err < 0.05

@@ -125,7 +125,8 @@ def test_review_similarities_equal_batch_job(spark, tmp_path, posts):
 
 def test_hourly_charts_close_each_hour_once(spark, tmp_path, posts):
     out = run_in_two_parts(spark, tmp_path, S.start_hourly_song_charts, posts, heartbeat(posts))
-    rows = spark.read.parquet(out).select(F.unix_micros("hour_start").alias("h"), "rank", "item", "ratings").collect()
+    charts = S.rank_hourly_charts(spark.read.parquet(out))
+    rows = charts.select(F.unix_micros("hour_start").alias("h"), "rank", "item", "ratings").collect()
     seen, counts = set(), defaultdict(int)
     for pid, user, text, lang, posted, received in posts:
         if pid in seen or text is None:

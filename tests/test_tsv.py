@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import types as T
 
 from pairwise.sources.tsv import (
@@ -14,6 +15,7 @@ from pairwise.sources.tsv import (
     write_similarities_tsv,
 )
 
+# Made-up lines, some deliberately malformed.
 LINES = [
     (1, 'u\t"Q"\t4', ("u", '"Q"', 4.0)),
     (2, 'u\t"open\t4', ("u", '"open', 4.0)),
@@ -58,7 +60,9 @@ def test_similarities_round_trip_keeps_odd_keys_and_nulls(spark, tmp_path):
     sims = spark.createDataFrame(rows, schema)
     out = str(tmp_path / "sims")
     write_similarities_tsv(sims, out)
-    write_similarities_tsv(sims, out)  # a rerun replaces the folder
+    with pytest.raises(Exception):
+        write_similarities_tsv(sims, out)  # an existing folder is never replaced by default
+    write_similarities_tsv(sims, out, mode="overwrite")  # unless the caller asks
     lines = sorted(r.value for r in spark.read.text(out).collect())
     assert lines[0].startswith("#1\t\"q\"\tNaN\tNaN\t")
     back = sorted(tuple(r) for r in read_similarities_tsv(spark, out).collect())

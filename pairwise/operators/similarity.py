@@ -140,3 +140,56 @@ def item_pair_statistics(
     totals = banded_totals(ratings, min_raters, max_raters, by)
     stats = pair_statistics_from_totals(totals, block_rows, by)
     return overlap_floor(stats, min_intersection)
+
+
+def target_pair_statistics(
+    ratings: DataFrame,
+    targets: DataFrame,
+    min_raters: int | None = None,
+    max_raters: int | None = None,
+    min_intersection: int | None = None,
+) -> DataFrame:
+    """Pair statistics of only the pairs that contain one of ``targets``.
+
+    ``targets`` is a small table of item keys (column ``item``); it is
+    broadcast, so the caller bounds its size. Only the target items' raters
+    are paired, each with their own other items, so the work grows with
+    those raters' activity instead of with all pairs. Results equal the
+    matching rows of :func:`item_pair_statistics`.
+    """
+    ratings = ratings.select("user_id", F.col("item").cast("string").alias("item"), "rating")
+    totals = banded_totals(ratings, min_raters, max_raters)
+    wanted = F.broadcast(targets.select("item").distinct().withColumn("_target", F.lit(True)))
+    marked = totals.join(wanted, "item", "left").withColumn("_target", F.coalesce("_target", F.lit(False)))
+    own = marked.where(F.col("_target"))
+    raters = own.select("user_id").distinct()
+    theirs = marked.join(raters, "user_id", "left_semi")
+    a = own.select("user_id", F.col("item").alias("t_item"), "n", "s", "ss", F.col("num_raters").alias("t_raters"))
+    b = theirs.select(
+        "user_id", F.col("item").alias("o_item"), F.col("n").alias("o_n"), F.col("s").alias("o_s"),
+        F.col("ss").alias("o_ss"), F.col("num_raters").alias("o_raters"), F.col("_target").alias("o_target"),
+    )
+    joined = a.join(b, "user_id").where(
+        (F.col("t_item") != F.col("o_item")) & (~F.col("o_target") | (F.col("t_item") < F.col("o_item")))
+    )
+    first = F.col("t_item") < F.col("o_item")
+
+    def side(target_value: str, other_value: str, target_first: bool):
+        return F.when(first if target_first else ~first, F.col(target_value)).otherwise(F.col(other_value))
+
+    x_n, y_n = side("n", "o_n", True), side("o_n", "n", True)
+    x_s, y_s = side("s", "o_s", True), side("o_s", "s", True)
+    x_ss, y_ss = side("ss", "o_ss", True), side("o_ss", "ss", True)
+    stats = joined.groupBy(
+        F.least("t_item", "o_item").alias("item"), F.greatest("t_item", "o_item").alias("item2")
+    ).agg(
+        F.sum(F.col("n") * F.col("o_n")).alias("size"),
+        F.sum(F.col("s") * F.col("o_s")).alias("dot_product"),
+        F.sum(x_s * y_n).alias("rating_sum"),
+        F.sum(y_s * x_n).alias("rating2_sum"),
+        F.sum(x_ss * y_n).alias("rating_norm_sq"),
+        F.sum(y_ss * x_n).alias("rating2_norm_sq"),
+        F.max(side("t_raters", "o_raters", True)).alias("num_raters"),
+        F.max(side("o_raters", "t_raters", True)).alias("num_raters2"),
+    )
+    return overlap_floor(stats, min_intersection)

@@ -36,6 +36,7 @@ from pairwise.operators.similarity import (
     item_pair_statistics,
     item_similarities,
     score_pairs,
+    target_pair_statistics,
 )
 from pairwise.sources.tables import load_table
 from pairwise.sources.tsv import read_similarities_tsv, write_similarities_tsv
@@ -162,8 +163,9 @@ def _most_rated_movie(ratings: DataFrame) -> DataFrame:
 def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most rated movie's ten best neighbours by cosine (2 / no cap / 2)."""
     ratings = load_movie_ratings(spark, tables_dir)
-    sims = item_similarities(ratings, 2, None, 2)
-    return neighbors_of(sims, _most_rated_movie(ratings), "cosine_similarity", 10)
+    target = _most_rated_movie(ratings)
+    sims = score_pairs(target_pair_statistics(ratings, target, 2, None, 2))
+    return neighbors_of(sims, target, "cosine_similarity", 10)
 
 
 def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:

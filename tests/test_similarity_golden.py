@@ -193,3 +193,20 @@ def test_large_expansions_are_split_into_chunks(spark, monkeypatch):
     counted = with_rater_counts(ratings(spark, rows))
     got = sorted(tuple(r) for r in pairs_module.co_ratings(counted).collect())
     assert got == sorted([("A", 5.0, 4, "B", 4.0, 6)] * 15 + [("A", 1.0, 4, "B", 2.0, 6)])
+
+
+def test_target_pairs_equal_the_matching_rows_of_all_pairs(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from pairwise.operators.similarity import item_pair_statistics, target_pair_statistics
+    from pairwise.plans.movies import load_movie_ratings
+
+    ratings = load_movie_ratings(spark, sf001)
+    targets = ratings.groupBy("item").count().orderBy(F.desc("count"), "item").limit(3).select("item")
+    names = [r.item for r in targets.collect()]
+    every = item_pair_statistics(ratings, 2, None, 2).where(
+        F.col("item").isin(names) | F.col("item2").isin(names)
+    )
+    some = target_pair_statistics(ratings, targets, 2, None, 2)
+    assert some.count() == every.count() > 0
+    assert some.exceptAll(every.select(*some.columns)).count() == 0

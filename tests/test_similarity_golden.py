@@ -210,3 +210,18 @@ def test_target_pairs_equal_the_matching_rows_of_all_pairs(spark, sf001):
     some = target_pair_statistics(ratings, targets, 2, None, 2)
     assert some.count() == every.count() > 0
     assert some.exceptAll(every.select(*some.columns)).count() == 0
+
+
+def test_heavy_user_work_per_join_key_is_bounded(spark):
+    from pyspark.sql import functions as F
+
+    from pairwise.operators.pairs import _with_blocks
+
+    rows = [("heavy", f"i{i}", 1.0) for i in range(5000)] + [("light", f"i{i}", 2.0) for i in range(10)]
+    blocked = _with_blocks(ratings(spark, rows), 1024, F.col("item"), ["user_id"])
+    per_key = blocked.groupBy("user_id", "_lo", "_hi").count()
+    heavy = per_key.where("user_id = 'heavy'")
+    assert heavy.count() == 5 * 6 // 2  # five blocks, every block pair once
+    # Hash blocks are balanced in expectation; allow slack over two full blocks.
+    assert heavy.agg(F.max("count")).first()[0] <= 2 * 1024 * 1.25
+    assert per_key.where("user_id = 'light'").collect()[0]["count"] == 10

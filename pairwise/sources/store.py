@@ -1,29 +1,29 @@
 """A stored table that is updated by merges.
 
-Each merge writes a complete new version ``v000001``, ``v000002`` ... of
-the table's parts (Parquet folders) and then a small ``_meta.json`` marker.
-Readers take the highest version that has its marker, so a merge that
-fails halfway leaves the previous version in place, and a version is never
-read while it is being written. Nothing is ever deleted or overwritten. Paths go through the Hadoop file system
-API, so the store can live on any shared file system the cluster uses.
+Each merge writes a complete new version of the table's parts (Parquet
+folders) into a folder of its own and then a small marker, a one-line
+JSON text table naming the version's sequence number and folder. Readers
+take the committed version with the highest sequence number, so a merge
+that fails halfway leaves the previous version in place and a version is
+never read while it is being written. Nothing is ever deleted or
+overwritten: a folder left by a failed merge is ignored, and the next merge
+writes to a new folder. One writer per store is assumed.
+
+Everything goes through Spark's own readers and writers, so the store can
+live on any file system the cluster uses.
 """
 
 from __future__ import annotations
 
 import json
-import re
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v(\d{6})$")
-_MARKER = "_meta.json"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+_MARKER = "_committed"
 
 
 class VersionedStore:
@@ -32,43 +32,30 @@ class VersionedStore:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v{version:06d}"
-
-    def _versions(self, spark: SparkSession) -> list[tuple[int, bool]]:
-        """Every version folder with whether its marker exists."""
-        fs, root, jvm = _fs(spark, self.path)
-        if not fs.exists(root):
+    def _markers(self, spark: SparkSession) -> list[dict]:
+        try:
+            lines = spark.read.text(f"{self.path}/v*/{_MARKER}").select(F.col("value")).collect()
+        except AnalysisException:
             return []
-        found = []
-        for status in fs.listStatus(root):
-            m = _VERSION.match(status.getPath().getName())
-            if m:
-                committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER))
-                found.append((int(m.group(1)), committed))
-        return found
+        return [json.loads(r.value) for r in lines]
+
+    def _latest(self, spark: SparkSession) -> dict | None:
+        markers = self._markers(spark)
+        return max(markers, key=lambda m: m["version"]) if markers else None
 
     def latest_version(self, spark: SparkSession) -> int | None:
-        committed = [v for v, ok in self._versions(spark) if ok]
-        return max(committed) if committed else None
+        latest = self._latest(spark)
+        return None if latest is None else latest["version"]
 
     def meta(self, spark: SparkSession) -> dict:
-        version = self.latest_version(spark)
-        if version is None:
-            return {}
-        fs, p, jvm = _fs(spark, f"{self._version_path(version)}/{_MARKER}")
-        stream = fs.open(p)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return json.loads(reader.readLine())
-        finally:
-            stream.close()
+        latest = self._latest(spark)
+        return {} if latest is None else latest["meta"]
 
     def read(self, spark: SparkSession, part: str) -> DataFrame | None:
-        version = self.latest_version(spark)
-        if version is None:
+        latest = self._latest(spark)
+        if latest is None:
             return None
-        return spark.read.parquet(f"{self._version_path(version)}/{part}")
+        return spark.read.parquet(f"{latest['folder']}/{part}")
 
     def commit(
         self,
@@ -82,20 +69,16 @@ class VersionedStore:
         ``derived``, if given, receives a reader of the parts just written
         and returns more parts computed from them, written before the marker.
         """
-        # A folder left by a commit that died keeps its number; nothing is
-        # deleted, the next commit takes a number no folder has used.
-        version = max((v for v, _ in self._versions(spark)), default=0) + 1
-        base = self._version_path(version)
+        version = (self.latest_version(spark) or 0) + 1
+        folder = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         for name, df in parts.items():
-            df.write.mode("errorifexists").parquet(f"{base}/{name}")
+            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
         if derived is not None:
-            written = derived(lambda name: spark.read.parquet(f"{base}/{name}"))
+            written = derived(lambda name: spark.read.parquet(f"{folder}/{name}"))
             for name, df in written.items():
-                df.write.mode("errorifexists").parquet(f"{base}/{name}")
-        fs, p, _ = _fs(spark, f"{base}/{_MARKER}")
-        out = fs.create(p, False)
-        try:
-            out.write(bytearray(json.dumps({**meta, "version": version}).encode("utf-8")))
-        finally:
-            out.close()
+                df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        marker = json.dumps({"version": version, "folder": folder, "meta": meta})
+        spark.createDataFrame([(marker,)], "value string").coalesce(1).write.mode(
+            "errorifexists"
+        ).text(f"{folder}/{_MARKER}")
         return version

@@ -53,7 +53,9 @@ def test_store_reads_only_committed_versions(spark, tmp_path):
     store.commit(spark, {"p": spark.range(3)}, {"note": "first"})
     store.commit(spark, {"p": spark.range(5)}, {"note": "second"})
     # A version folder without its marker (a merge that died) is ignored.
-    spark.range(7).write.parquet(str(tmp_path / "t" / "v000003" / "p"))
+    spark.range(7).write.parquet(str(tmp_path / "t" / "v000003-dead" / "p"))
     assert store.latest_version(spark) == 2
     assert store.meta(spark)["note"] == "second"
     assert store.read(spark, "p").count() == 5
+    store.commit(spark, {"p": spark.range(2)}, {"note": "third"})
+    assert store.latest_version(spark) == 3 and store.read(spark, "p").count() == 2

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from pairwise.plans import books, movies, posts
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it (the final plan once run)."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 JOBS = [
@@ -38,7 +45,7 @@ def test_movie_scan_reads_three_columns_with_pushed_filters(spark, sf001):
 def test_pairing_join_is_partitioned_on_user_and_block(spark, sf001):
     df = movies.movie_pair_statistics(spark, sf001)
     df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString()
+    final = plan_text(df)
     assert "SortMergeJoin [user_id" in final
     assert "REPARTITION_BY_NUM" in final
     assert "ReusedExchange" in final

@@ -22,7 +22,7 @@ from pairwise.operators.similarity import item_pair_statistics
 from pairwise.plans.movies import load_movie_ratings
 from pairwise.sources.workspace import fresh_path
 
-BACKFILL_DAYS_PER_MERGE = 366
+BACKFILL_DAYS_PER_MERGE = 3660
 
 
 def merge_pending_days(
@@ -62,12 +62,26 @@ def dated_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.select("user_id", "item", "rating", utc_day("rated_at").alias("day"))
 
 
+# Days at the end of the history that are merged one at a time, as a daily
+# schedule would after the backfill.
+DAILY_TAIL_DAYS = 3
+
+
 def incremental_movie_pair_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill a new store from the whole history, then read the merged statistics."""
+    """Backfill a new store, merge the last days one by one, read the statistics.
+
+    The history up to ``DAILY_TAIL_DAYS`` before its last day is caught up in
+    merges of up to ``BACKFILL_DAYS_PER_MERGE`` days; the remaining days are
+    merged one day per merge, and merging the last day again is a no-op.
+    """
+    ratings = dated_movie_ratings(spark, tables_dir)
     store = PairStatsStore(fresh_path(spark, "incremental_movie_pair_statistics"))
-    merge_pending_days(
-        spark, store, dated_movie_ratings(spark, tables_dir), days_per_merge=BACKFILL_DAYS_PER_MERGE
-    )
+    last = ratings.agg(F.max("day")).first()[0]
+    if last is not None:
+        backfill_to = last - dt.timedelta(days=DAILY_TAIL_DAYS)
+        merge_pending_days(spark, store, ratings, backfill_to, BACKFILL_DAYS_PER_MERGE)
+        merge_pending_days(spark, store, ratings, last, days_per_merge=1)
+        merge_pending_days(spark, store, ratings, last, days_per_merge=1)
     stats = store.statistics(spark)
     if stats is None:
         empty = load_movie_ratings(spark, tables_dir).limit(0)

@@ -86,3 +86,38 @@ def test_command_line_job_on_tsv(spark, tmp_path):
     main(["--input", str(src), "--output", out, "--preset", "movies"])
     lines = sorted(r.value.split("\t")[:2] for r in spark.read.text(out).collect())
     assert lines == [["A", "B"], ["A", "C"], ["B", "C"]]
+
+
+def _python_parse(line: str):
+    """The line rules written out directly in Python."""
+    import re
+
+    if line.endswith("\r"):
+        line = line[:-1]
+    fields = line.split("\t")
+    if len(fields) < 3 or fields[0] == "" or fields[1] == "":
+        return None
+    rating = fields[2].strip(" \t\r\n\x0b\x0c")
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", rating):
+        return None
+    return fields[0], fields[1], float(rating)
+
+
+def test_parser_matches_plain_python_on_random_lines(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Made-up lines from an alphabet rich in separators, signs and quotes.
+    alphabet = st.sampled_from(list("ab12 09\t\r\".+-xN"))
+    lines = st.lists(st.text(alphabet, max_size=14), min_size=50, max_size=120)
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(lines)
+    def check(batch):
+        df = spark.createDataFrame(list(enumerate(batch)), LINE_SCHEMA)
+        got = {r.line_id: (r.user_id, r.item, r.rating) for r in parse_rating_lines(df, keep=("line_id",)).collect()}
+        want = {i: p for i, p in ((i, _python_parse(line)) for i, line in enumerate(batch)) if p is not None}
+        assert got == want
+        assert rejected_rating_lines(df).count() == len(batch) - len(want)
+
+    check()

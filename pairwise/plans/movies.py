@@ -325,14 +325,21 @@ def movie_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# log2 of the HLL sketch's buckets: relative standard error about 0.8%.
+HLL_LG_K = 14
+
+
 def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct raters per movie from a HyperLogLog++ sketch.
+    """Estimated distinct raters per movie from an HLL sketch per movie.
 
-    Each task keeps one small sketch per movie and the sketches merge after
-    the shuffle, so the cost does not grow with the number of raters.
+    Each task keeps one sketch per movie and the sketches merge after the
+    shuffle, so the cost does not grow with the number of raters. The
+    sketch starts as a small exact list and only grows to its full size for
+    movies with many raters, so a long tail of rarely rated movies stays
+    cheap; sketches can also be stored and merged with later ones.
     """
     return load_movie_ratings(spark, tables_dir).groupBy("item").agg(
-        F.approx_count_distinct("user_id", rsd=0.01).cast("long").alias("approx_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_K)).cast("long").alias("approx_users")
     )
 
 

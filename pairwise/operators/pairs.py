@@ -22,8 +22,9 @@ How the work is laid out on the cluster:
    user. Light users keep a single key and are not copied.
 
 3. **Partition the pairing by its join key, not by input size.** The
-   blocked rows are hash-partitioned once on ``(user, lo, hi)`` into at
-   least two tasks per core (or the shuffle partition count if larger), and both sides of the sort-merge
+   blocked rows are hash-partitioned once on ``(user, lo, hi)`` into as
+   many tasks as the exact pair count calls for (about ten million pair
+   rows each, at least two tasks per core), and both sides of the sort-merge
    self-join read that one exchange. The join's output is quadratic in its
    input, so adaptive coalescing by input bytes would put it on too few
    tasks, and broadcasting one side would recompute the whole input chain.
@@ -36,8 +37,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairwise.operators.joins import broadcast_if_small
-
 # Items of one user handled by one join key before the user is split.
 DEFAULT_BLOCK_ROWS = 1024
 # The table of heavy users is broadcast only below this many rows.
@@ -76,33 +75,49 @@ def user_item_totals(
 
 def _with_blocks(
     rows: DataFrame, block_rows: int, order_key: Column, user: list[str]
-) -> DataFrame:
+) -> tuple[DataFrame, int]:
     """Attach the join key ``(_lo, _hi)`` and the row's own block ``_blk``.
 
     Rows of users with at most ``block_rows`` rows get the single key (0, 0).
+    Also returns how many pairs the self-join will produce, sum d(d-1)/2
+    over users with d rows, from the same small job that counts the heavy
+    users (whose table is broadcast only up to a bounded size).
     """
     degree = rows.groupBy(*user).agg(F.count(F.lit(1)).alias("_deg"))
-    heavy = degree.where(F.col("_deg") > F.lit(block_rows)).select(
-        *user, F.ceil(F.col("_deg") / F.lit(block_rows)).cast("int").alias("_blocks")
+    d = F.col("_deg")
+    summary = degree.agg(
+        F.count(F.when(d > F.lit(block_rows), 1)).alias("heavy"),
+        F.sum(d * (d - 1) / 2).alias("pairs"),
+    ).first()
+    heavy = degree.where(d > F.lit(block_rows)).select(
+        *user, F.ceil(d / F.lit(block_rows)).cast("int").alias("_blocks")
     )
-    heavy = broadcast_if_small(heavy, HEAVY_USERS_BROADCAST_ROWS)
+    if summary["heavy"] <= HEAVY_USERS_BROADCAST_ROWS:
+        heavy = F.broadcast(heavy)
     blocks = F.coalesce(F.col("_blocks"), F.lit(1))
     with_blk = rows.join(heavy, user, "left").withColumn(
         "_blk", F.pmod(F.xxhash64(order_key), blocks).cast("int")
     )
     other = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other")
-    return (
+    blocked = (
         with_blk.select("*", other)
         .withColumn("_lo", F.least("_blk", "_other"))
         .withColumn("_hi", F.greatest("_blk", "_other"))
         .drop("_other", "_blocks")
     )
+    return blocked, int(summary["pairs"] or 0)
+
+
+# Pair rows one task of the self-join should produce and pre-aggregate.
+PAIRS_PER_TASK = 10_000_000
 
 
-def pairing_partitions(spark) -> int:
-    """Tasks for the self-join: the shuffle partition count, and at least two per core."""
+def pairing_partitions(spark, expected_pairs: int = 0) -> int:
+    """Tasks for the self-join: enough for ``PAIRS_PER_TASK`` pair rows each,
+    at least two per core, and at least the shuffle partition count."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, 2 * spark.sparkContext.defaultParallelism)
+    by_work = -(-expected_pairs // PAIRS_PER_TASK)
+    return max(configured, 2 * spark.sparkContext.defaultParallelism, by_work)
 
 
 def self_pairs(
@@ -121,9 +136,9 @@ def self_pairs(
     Rows pair only within equal values of the ``by`` columns, which are kept.
     """
     user = [*by, "user_id"]
-    partitions = pairing_partitions(rows.sparkSession)
-    blocked = _with_blocks(rows, block_rows, F.col("item"), user).repartition(
-        partitions, *user, "_lo", "_hi"
+    blocked, expected_pairs = _with_blocks(rows, block_rows, F.col("item"), user)
+    blocked = blocked.repartition(
+        pairing_partitions(rows.sparkSession, expected_pairs), *user, "_lo", "_hi"
     )
     cols = list(left_cols)
     a = blocked.select(*user, "_lo", "_hi", "_blk", "item", *cols)

@@ -20,6 +20,7 @@ from pairwise.functions.measures import (
     pearson_correlation,
     regularized_correlation,
 )
+from pairwise.operators.joins import broadcast_if_small
 from pairwise.operators.pairs import (
     DEFAULT_BLOCK_ROWS,
     banded_totals,
@@ -142,6 +143,9 @@ def item_pair_statistics(
     return overlap_floor(stats, min_intersection)
 
 
+TARGETS_BROADCAST_ROWS = 100_000
+
+
 def target_pair_statistics(
     ratings: DataFrame,
     targets: DataFrame,
@@ -151,15 +155,17 @@ def target_pair_statistics(
 ) -> DataFrame:
     """Pair statistics of only the pairs that contain one of ``targets``.
 
-    ``targets`` is a small table of item keys (column ``item``); it is
-    broadcast, so the caller bounds its size. Only the target items' raters
+    ``targets`` is a table of item keys (column ``item``); it is broadcast
+    when it has at most ``TARGETS_BROADCAST_ROWS`` rows. Only the target items' raters
     are paired, each with their own other items, so the work grows with
     those raters' activity instead of with all pairs. Results equal the
     matching rows of :func:`item_pair_statistics`.
     """
     ratings = ratings.select("user_id", F.col("item").cast("string").alias("item"), "rating")
     totals = banded_totals(ratings, min_raters, max_raters)
-    wanted = F.broadcast(targets.select("item").distinct().withColumn("_target", F.lit(True)))
+    wanted = broadcast_if_small(
+        targets.select("item").distinct().withColumn("_target", F.lit(True)), TARGETS_BROADCAST_ROWS
+    )
     marked = totals.join(wanted, "item", "left").withColumn("_target", F.coalesce("_target", F.lit(False)))
     own = marked.where(F.col("_target"))
     raters = own.select("user_id").distinct()

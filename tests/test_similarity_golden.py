@@ -218,7 +218,8 @@ def test_heavy_user_work_per_join_key_is_bounded(spark):
     from pairwise.operators.pairs import _with_blocks
 
     rows = [("heavy", f"i{i}", 1.0) for i in range(5000)] + [("light", f"i{i}", 2.0) for i in range(10)]
-    blocked = _with_blocks(ratings(spark, rows), 1024, F.col("item"), ["user_id"])
+    blocked, expected_pairs = _with_blocks(ratings(spark, rows), 1024, F.col("item"), ["user_id"])
+    assert expected_pairs == 5000 * 4999 // 2 + 10 * 9 // 2
     per_key = blocked.groupBy("user_id", "_lo", "_hi").count()
     heavy = per_key.where("user_id = 'heavy'")
     assert heavy.count() == 5 * 6 // 2  # five blocks, every block pair once

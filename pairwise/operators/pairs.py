@@ -208,12 +208,12 @@ def banded_totals(
 ) -> DataFrame:
     """Per-(user, item) totals with ``num_raters``, for items inside the support band.
 
-    The rater count of an item is the sum of its totals' row counts, so the
-    ratings are aggregated once and the join that attaches the counts sees
-    one row per (user, item) rather than every repeated rating.
+    The rater count of an item is its number of rating rows, one grouped
+    count with map-side partial counts; the join that attaches it sees one
+    row per (user, item) rather than every repeated rating.
     """
     totals = user_item_totals(ratings, payload=(), by=by)
-    counts = totals.groupBy(*by, "item").agg(F.sum("n").alias("num_raters"))
+    counts = ratings.groupBy(*by, "item").agg(F.count(F.lit(1)).alias("num_raters"))
     cond = F.lit(True)
     if min_raters is not None:
         cond = cond & (F.col("num_raters") >= F.lit(min_raters))

@@ -90,3 +90,29 @@ def item_neighbors(
         edges, ["item"], [rank_key("score").desc(), F.col("neighbor").asc()], k
     )
     return ranked.select("item", "rank", "neighbor", "score", *keep)
+
+
+def user_recommendations(
+    ratings: DataFrame, sims: DataFrame, score: str, k: int, item_name: str = "item"
+) -> DataFrame:
+    """``(user_id, rank, <item_name>, score)``: per user, the k best items the
+    user has not rated, each scored by the sum of its positive ``score``
+    similarities to the items the user did rate.
+
+    The scores are summed per (user, candidate) with a partial aggregate, so
+    a user's many rated items are combined map-side before the shuffle; the
+    rated items are removed with an anti-join on the same keys.
+    """
+    edges = both_directions(sims, score, keep=()).where(F.col("score") > 0)
+    rated = ratings.select("user_id", "item").distinct()
+    scores = (
+        rated.join(edges, "item")
+        .groupBy("user_id", F.col("neighbor").alias(item_name))
+        .agg(F.sum("score").alias("score"))
+        .join(rated.withColumnRenamed("item", item_name), ["user_id", item_name], "left_anti")
+        .where(F.col("score") > 0)
+    )
+    ranked = top_k_per_group(
+        scores, ["user_id"], [rank_key("score").desc(), F.col(item_name).asc()], k
+    )
+    return ranked.select("user_id", "rank", item_name, "score")

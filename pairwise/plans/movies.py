@@ -17,11 +17,10 @@ from pairwise.functions.time import utc_day, utc_instant, utc_quarter
 from pairwise.operators import pairs as P
 from pairwise.operators.current import CurrentRatingsStore
 from pairwise.operators.ranking import (
-    both_directions,
     item_neighbors,
     neighbors_of,
-    top_k_per_group,
     top_pairs,
+    user_recommendations,
 )
 from pairwise.operators.ratings import (
     as_ratings,
@@ -348,16 +347,4 @@ def user_movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFram
     the movies the user rated (2 / 1000 / 3, regularized correlation)."""
     ratings = load_movie_ratings(spark, tables_dir)
     sims = item_similarities(ratings, 2, 1000, 3)
-    edges = both_directions(sims, "regularized_correlation", keep=()).where(F.col("score") > 0)
-    rated = ratings.select("user_id", "item").distinct()
-    scores = (
-        rated.join(edges, "item")
-        .groupBy("user_id", F.col("neighbor").alias("movie"))
-        .agg(F.sum("score").alias("score"))
-        .join(rated.withColumnRenamed("item", "movie"), ["user_id", "movie"], "left_anti")
-        .where(F.col("score") > 0)
-    )
-    ranked = top_k_per_group(
-        scores, ["user_id"], [rank_key("score").desc(), F.col("movie").asc()], 10
-    )
-    return ranked.select("user_id", "rank", "movie", "score")
+    return user_recommendations(ratings, sims, "regularized_correlation", 10, "movie")

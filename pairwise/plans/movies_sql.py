@@ -280,32 +280,45 @@ MOVIE_RATING_SUMMARY = f"""
     FROM ({VALID_MOVIE_RATINGS}) GROUP BY item
 """
 
-USER_MOVIE_RECOMMENDATIONS = f"""
-    WITH r AS ({VALID_MOVIE_RATINGS}),
-    sims AS ({similarities_sql(VALID_MOVIE_RATINGS, 2, 1000, 3)}),
+def user_recommendations_sql(
+    ratings_sql: str, sims_sql: str, score: str, k: int, item_name: str
+) -> str:
+    """Per user, the k best unrated items by summed positive ``score``."""
+    return f"""
+    WITH r AS ({ratings_sql}),
+    sims AS ({sims_sql}),
     edges AS (
-        SELECT item AS j, item2 AS m, regularized_correlation AS s FROM sims
-        WHERE regularized_correlation IS NOT NULL AND regularized_correlation > 0
+        SELECT item AS j, item2 AS m, {score} AS s FROM sims
+        WHERE {score} IS NOT NULL AND {score} > 0
         UNION ALL
-        SELECT item2 AS j, item AS m, regularized_correlation AS s FROM sims
-        WHERE regularized_correlation IS NOT NULL AND regularized_correlation > 0
+        SELECT item2 AS j, item AS m, {score} AS s FROM sims
+        WHERE {score} IS NOT NULL AND {score} > 0
     ),
     rated AS (SELECT DISTINCT user_id, item FROM r),
     scores AS (
-        SELECT rated.user_id, edges.m AS movie, sum(edges.s) AS score
+        SELECT rated.user_id, edges.m AS {item_name}, sum(edges.s) AS score
         FROM rated JOIN edges ON rated.item = edges.j
         GROUP BY rated.user_id, edges.m
     ),
     unrated AS (
         SELECT s.* FROM scores s
-        WHERE NOT EXISTS (SELECT 1 FROM rated x WHERE x.user_id = s.user_id AND x.item = s.movie)
+        WHERE NOT EXISTS (SELECT 1 FROM rated x WHERE x.user_id = s.user_id AND x.item = s.{item_name})
           AND s.score > 0
     )
-    SELECT user_id, rank, movie, score FROM (
-        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 6) DESC, movie) AS rank
+    SELECT user_id, rank, {item_name}, score FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 6) DESC, {item_name}) AS rank
         FROM unrated
-    ) WHERE rank <= 10
-"""
+    ) WHERE rank <= {k}
+    """
+
+
+USER_MOVIE_RECOMMENDATIONS = user_recommendations_sql(
+    VALID_MOVIE_RATINGS,
+    similarities_sql(VALID_MOVIE_RATINGS, 2, 1000, 3),
+    "regularized_correlation",
+    10,
+    "movie",
+)
 
 _CURRENT = f"SELECT user_id, item, rating, rated_at FROM ({LATEST_MOVIE_RATINGS})"
 

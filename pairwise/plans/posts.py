@@ -17,7 +17,7 @@ from pairwise.functions.time import utc_day
 from pairwise.operators import posts as X
 from pairwise.operators.approx import heavy_hitters, similar_sets
 from pairwise.operators.pairs import user_pair_load
-from pairwise.operators.ranking import item_neighbors
+from pairwise.operators.ranking import item_neighbors, user_recommendations
 from pairwise.operators.ratings import distinct_ratings, rater_counts, support_band, with_rater_counts
 from pairwise.operators.similarity import item_similarities
 from pairwise.sources.tables import load_table
@@ -286,6 +286,14 @@ def song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_neighbors(song_similarity_scores(spark, tables_dir), "regularized_correlation", 5)
 
 
+def user_song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, ten songs the user has not posted, scored by summed positive
+    regularized correlation to the songs the user did post (2 / 1000 / 5)."""
+    ratings = song_ratings(spark, tables_dir)
+    sims = item_similarities(ratings, *SONG_THRESHOLDS)
+    return user_recommendations(ratings, sims, "regularized_correlation", 10, "song")
+
+
 def film_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every reviewed film, five films by Pearson correlation."""
     return item_neighbors(review_similarity_scores(spark, tables_dir), "correlation", 5)

@@ -9,7 +9,7 @@ lazy groups.
 from __future__ import annotations
 
 from pairwise.functions.text import REVIEW_PATTERN, SONG_PATTERN, checkin_pattern
-from pairwise.plans.movies_sql import neighbors_sql, similarities_sql
+from pairwise.plans.movies_sql import neighbors_sql, similarities_sql, user_recommendations_sql
 
 
 def _q(s: str) -> str:
@@ -206,3 +206,7 @@ DAILY_VENUE_VISITORS = f"""
 """
 
 REVIEW_SIMILARITIES_STREAM = REVIEW_SIMILARITIES
+
+USER_SONG_RECOMMENDATIONS = user_recommendations_sql(
+    SONG_RATINGS, SONG_SIMILARITIES, "regularized_correlation", 10, "song"
+)

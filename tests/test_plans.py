@@ -23,6 +23,7 @@ JOBS = [
     movies.top_regularized_movie_pairs,
     movies.movie_recommendations,
     movies.user_movie_recommendations,
+    posts.user_song_recommendations,
     posts.song_similarity_scores,
     posts.checkin_similarity_scores,
     books.book_similarity_scores,

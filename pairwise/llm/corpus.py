@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pairwise.llm import tokenfiles
+from pairwise.llm import passages, tokenfiles
 from pairwise.sources.tables import load_table
 from pairwise.sources.workspace import fresh_path
 
@@ -15,3 +16,11 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load_table(spark, tables_dir, "documents")
     tokenfiles.write_token_files(docs, path, tokenfiles.tokenizer_file("word_bpe_49k.json"), end_id=2)
     return tokenfiles.token_file_digest(spark, path)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each text without the 35-word windows that occur more than once."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return passages.remove_repeated_passages(docs, width=35).select(
+        "row.doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )

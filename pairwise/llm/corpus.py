@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwise.llm import passages, tokenfiles
+from pairwise.llm import bytespans, passages, tokenfiles
+from pairwise.llm.stored import small_batches
 from pairwise.sources.tables import load_table
 from pairwise.sources.workspace import fresh_path
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text as token ids in coded files, and each document's digest read back from them."""
+    small_batches(spark)
     path = fresh_path(spark, "token-files")
     docs = load_table(spark, tables_dir, "documents")
     tokenfiles.write_token_files(docs, path, tokenfiles.tokenizer_file("word_bpe_49k.json"), end_id=2)
@@ -20,7 +22,17 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each text without the 35-word windows that occur more than once."""
+    small_batches(spark)
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
     return passages.remove_repeated_passages(docs, width=35).select(
         "row.doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def earlier_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each text without the 50-byte strings that earlier documents hold."""
+    small_batches(spark)
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return bytespans.remove_earlier_strings(docs, width=50).select(
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -29,16 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pairwise.llm.sketch import maybe_repeated, repeat_sketch
-from pairwise.llm.textbatch import (
-    Texts,
-    hash_spans,
-    hash_windows,
-    slices,
-    sliding_min,
-    split_words,
-    texts_of,
-    whole_windows,
-)
+from pairwise.llm.spans import by_bucket, covered, ranges, spans_by_row, with_row_key
+from pairwise.llm.textbatch import Texts, hash_spans, hash_windows, slices, sliding_min, split_words, whole_windows
 
 #: Words of an anchor.
 GRAM = 8
@@ -47,18 +39,6 @@ _PLACE = np.uint64((1 << 23) - 1)
 _FLUSH = 2 << 20
 
 
-def with_row_key(docs: DataFrame, text_column: str) -> DataFrame:
-    """``row`` (all columns but the text), ``text`` and ``row_key``.
-
-    The key is a hash of id-like columns and text, so that rows which agree in
-    everything share their result, whatever the id column holds.
-    """
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text_column]
-    row = F.struct(*others) if others else F.struct(F.lit(None).cast("int").alias("none"))
-    plain = [F.col(f"`{f.name}`") for f in docs.schema.fields if not isinstance(f.dataType, T.MapType)]
-    return docs.select(row.alias("row"), F.col(text_column).alias("text"), F.xxhash64(*plain).alias("row_key"))
-
-
 def _anchored(texts: Texts, width: int):
     """Runs of windows with a common anchor: anchor, first window, windows; and the words' hashes."""
     words = split_words(texts)
@@ -86,12 +66,6 @@ def _anchored(texts: Texts, width: int):
     return words, hashes, grams[place[begins]], window[begins], sizes
 
 
-def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """All numbers of the ranges that begin at ``start``, one range after another."""
-    ends = np.cumsum(size)
-    return np.repeat(start - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)
-
-
 def _send(buckets: int, held: list) -> pa.RecordBatch:
     """One row per bucket of anchors: runs with their window hashes, or settled runs without."""
     anchor, row, place, size, keys = (np.concatenate(x) for x in zip(*held))
@@ -112,38 +86,12 @@ def _send(buckets: int, held: list) -> pa.RecordBatch:
         own = order[bounds[b] : bounds[b + 1]]
         sent = own[~settled[own]]
         values = (anchor[sent], row[own], place[own].astype(np.uint32), size[own].astype(np.uint32))
-        columns.append([int(b), *(v.tobytes() for v in values), keys[_ranges(first[sent], size[sent])].tobytes()])
+        columns.append([int(b), *(v.tobytes() for v in values), keys[ranges(first[sent], size[sent])].tobytes()])
     types = [pa.int32(), *[pa.binary()] * 5]
     names = ["bucket", "anchor", "row_key", "place", "size", "keys"]
     return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*columns), types)], names)
 
 
-def _spans_by_row(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    """One output row per text with its spans as pairs of 64-bit numbers."""
-    order = np.lexsort((start, row))
-    pairs = np.stack([start[order], end[order]], axis=1).astype(np.int64)
-    first = np.flatnonzero(np.diff(row[order], prepend=row[order][:1] + 1)) if len(row) else np.zeros(0, np.int64)
-    offsets = np.append(first, len(row)) * 16
-    spans = pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(first), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(pairs)]
-    )
-    return pa.record_batch([row[order][first], spans.cast(pa.binary())], ["row_key", "spans"])
-
-
-def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list[pa.Scalar]]]:
-    """Gather the rows of each bucket from batches that are ordered by ``bucket``."""
-    current, held = None, []
-    for batch in batches:
-        for k, bucket in enumerate(batch.column("bucket").to_pylist()):
-            if bucket != current and held:
-                yield {n: [h[n] for h in held] for n in held[0]}
-                held = []
-            current = bucket
-            held.append({n: batch.column(n)[k] for n in batch.schema.names})
-    if held:
-        yield {n: [h[n] for h in held] for n in held[0]}
-
-
 def _compare(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in by_bucket(batches):
@@ -166,7 +114,7 @@ def _compare(width: int):
             first = np.cumsum(size[sent]) - size[sent]
             of = run_of[begins]
             start = place[sent][of] + begins - first[of]
-            yield _spans_by_row(
+            yield spans_by_row(
                 np.concatenate([row[sent][of], row[~sent]]),
                 np.concatenate([start, place[~sent]]),
                 np.concatenate([start + stops - begins + width, place[~sent] + size[~sent] - 1 + width]),
@@ -175,21 +123,6 @@ def _compare(width: int):
     return run
 
 
-def covered(first: np.ndarray, counts: np.ndarray, spans: pa.Array, total: int) -> np.ndarray:
-    """Which of ``total`` positions lie in a span; ``spans`` lists those of each text, which begins at ``first``."""
-    change = np.zeros(total + 1, np.int64)
-    lists = spans.cast(pa.list_(pa.large_binary()))
-    per_text = np.diff(lists.offsets.to_numpy())
-    values = lists.flatten()
-    if len(values):
-        flat = texts_of(values)
-        pairs = np.frombuffer(flat.data.tobytes(), np.int64).reshape(-1, 2)
-        text = np.repeat(np.repeat(np.arange(len(first)), per_text), np.diff(flat.offsets) // 16)
-        change += np.bincount(first[text] + np.minimum(pairs[:, 0], counts[text]), minlength=total + 1)
-        change -= np.bincount(first[text] + np.minimum(pairs[:, 1], counts[text]), minlength=total + 1)
-    return np.cumsum(change[:-1]) > 0
-
-
 def remove_repeated_passages(docs: DataFrame, width: int = 35, text_column: str = "text") -> DataFrame:
     """Cut the words of every window of ``width`` words that occurs elsewhere too.
 
@@ -219,7 +152,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, text_column: str
                 if not len(anchor):
                     continue
                 text = np.searchsorted(words.first, window, side="right") - 1
-                keys = hash_windows(hashes, width)[_ranges(window, size)]
+                keys = hash_windows(hashes, width)[ranges(window, size)]
                 row = rows.column("row_key").to_numpy(zero_copy_only=False)[text]
                 held.append((anchor, row, window - words.first[text], size, keys))
                 n += len(keys)
@@ -246,7 +179,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, text_column: str
                 words = split_words(texts)
                 gone = covered(words.first[:-1], words.counts, rows.column("spans"), len(words))
                 start, size = words.start[~gone], (words.end - words.start)[~gone] + 1
-                kept = np.append(texts.data, np.uint8(32))[np.minimum(_ranges(start, size), len(texts.data))]
+                kept = np.append(texts.data, np.uint8(32))[np.minimum(ranges(start, size), len(texts.data))]
                 ends = np.cumsum(size)
                 kept[ends - 1] = 32
                 upto = np.concatenate([[0], np.cumsum(~gone)])[words.first]

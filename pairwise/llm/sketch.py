@@ -21,7 +21,7 @@ from pairwise.llm.textbatch import mix
 ROWS = 2
 #: Cells of a row as a power of two; the merged sketch has ROWS * 2**BITS bits (32 MB).
 BITS = 27
-_SEGMENT_BITS = 20
+_SEGMENT_BITS = 16
 _SALTS = (np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25))
 #: Keys that a task sketches before it hands on what it has.
 _FLUSH = 4 << 20
@@ -40,7 +40,7 @@ def _partial(keys: np.ndarray) -> Iterator[pa.RecordBatch]:
         extra[2:] = cells[2:] == cells[:-2]
         cells = cells[~extra]
         first = np.arange(1 << (BITS - _SEGMENT_BITS), dtype=np.int64) << _SEGMENT_BITS
-        parts = np.split((cells & ((1 << _SEGMENT_BITS) - 1)).astype(np.uint32), np.searchsorted(cells, first[1:]))
+        parts = np.split((cells & ((1 << _SEGMENT_BITS) - 1)).astype(np.uint16), np.searchsorted(cells, first[1:]))
         for k, part in enumerate(parts):
             if len(part):
                 segments.append((row << (BITS - _SEGMENT_BITS)) + k)
@@ -63,7 +63,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield close()
                 current = segment
                 counts[:] = 0
-            more = np.bincount(np.frombuffer(cells.as_buffer(), np.uint32), minlength=len(counts))
+            more = np.bincount(np.frombuffer(cells.as_buffer(), np.uint16), minlength=len(counts))
             counts = np.minimum(counts + more, 2).astype(np.uint8)
     if current is not None:
         yield close()
@@ -90,7 +90,7 @@ def repeat_sketch(df: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterable[np
     )
     size = 1 << (_SEGMENT_BITS - 3)
     bits = np.zeros((ROWS << (BITS - _SEGMENT_BITS), size), np.uint8)
-    for row in merged.toLocalIterator():
+    for row in merged.collect():
         bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
     return df.sparkSession.sparkContext.broadcast(bits.reshape(ROWS, -1))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pairwise.sources.workspace import fresh_path
 
@@ -16,3 +16,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_batches(spark: SparkSession, size: int = 16 << 20) -> None:
+    """Let this session hand Python tasks at most ``size`` bytes at a time.
+
+    Texts differ in length by orders of magnitude, so a limit on rows alone
+    does not bound a task's memory.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(key).rstrip("b")) > size:
+        spark.conf.set(key, str(size))

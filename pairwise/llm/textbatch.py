@@ -19,15 +19,15 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in slices of about so many bytes, which bounds memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 _MIX_A = np.uint64(0x9E3779B97F4A7C15)
 _MIX_B = np.uint64(0xBF58476D1CE4E5B9)
-_ROLL = 0xD6E8FEB86659FD93
-_ROLL_INVERSE = pow(_ROLL, -1, 1 << 64)
+ROLL = 0xD6E8FEB86659FD93
+ROLL_INVERSE = pow(ROLL, -1, 1 << 64)
 _MASKS = np.array([(1 << (8 * k)) - 1 for k in range(9)], dtype=np.uint64)
 
 
@@ -122,13 +122,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte strings ``data[start:end]``, eight bytes at a time."""
+def eight_bytes(data: np.ndarray, order: str = "<") -> np.ndarray:
+    """At each position, the next eight bytes as a 64-bit number; zeros follow the end."""
     padded = np.zeros(len(data) + 8, np.uint8)
     padded[: len(data)] = data
-    eight = np.ndarray((len(data) + 1,), np.dtype("<u8"), padded, strides=(1,))
+    return np.ndarray((len(data) + 1,), np.dtype(f"{order}u8"), padded, strides=(1,))
+
+
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
+    """64-bit hashes of the byte strings ``data[start:end]``, eight bytes at a time."""
+    eight = eight_bytes(data)
     size = end - start
-    h = size.astype(np.uint64) * _MIX_A
+    h = (size + seed).astype(np.uint64) * _MIX_A
     h = mix((h ^ (eight[start] & _MASKS[np.minimum(size, 8)])) * _MIX_A)
     rest = np.flatnonzero(size > 8)
     done = 8
@@ -141,7 +146,7 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return h
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     if n:
         out[0] = 1
@@ -157,8 +162,8 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     if n < width:
         return np.zeros(0, np.uint64)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(hashes * _powers(_ROLL, n), out=sums[1:])
-    return mix((sums[width:] - sums[:-width]) * _powers(_ROLL_INVERSE, n - width + 1))
+    np.cumsum(hashes * powers(ROLL, n), out=sums[1:])
+    return mix((sums[width:] - sums[:-width]) * powers(ROLL_INVERSE, n - width + 1))
 
 
 def whole_windows(words: Words, width: int) -> np.ndarray:

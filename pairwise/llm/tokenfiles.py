@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pairwise.llm.rans import SCALE, FrequencyTable, decode_block, encode_block
 from pairwise.llm.stored import stored
@@ -42,6 +43,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def id_type(tokenizer: str) -> str:
+    """The smallest little-endian integer type that holds every id of a tokenizer."""
+    return "<u2" if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
+
+
 def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Split an array into binary values of ``lengths`` elements each."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]) * data.itemsize
@@ -51,11 +57,12 @@ def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 
 def token_ids(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id`` and ``ids``: each text's token ids as little-endian uint32 values.
+    """``doc_id`` and ``ids``: each text's token ids as values of :func:`id_type`.
 
     ``tokenizer`` is the path of a word-splitting ``tokenizers`` file, read
     here and sent to the tasks. A null or empty text has no ids.
     """
+    kind = id_type(tokenizer)
     with open(tokenizer, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
@@ -64,21 +71,21 @@ def token_ids(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_c
         for batch in batches:
             for rows, texts in slices(batch, "text", 16 << 20):
                 ids, lengths = encoder.encode(texts)
-                yield pa.record_batch([rows.column("doc_id"), _binary(ids, lengths)], ["doc_id", "ids"])
+                yield pa.record_batch([rows.column("doc_id"), _binary(ids.astype(kind), lengths)], ["doc_id", "ids"])
 
     return docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
         run, "doc_id bigint, ids binary"
     )
 
 
-def _id_counts(tokens: DataFrame) -> dict[int, int]:
+def _id_counts(tokens: DataFrame, kind: str) -> dict[int, int]:
     """How often each id occurs; at most one entry per id of the vocabulary."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for _, ids in slices(batch, "ids", 16 << 20):
-                counts = np.bincount(ids.data.view("<u4"), minlength=len(total))
+                counts = np.bincount(ids.data.view(kind), minlength=len(total))
                 counts[: len(total)] += total
                 total = counts
         seen = np.flatnonzero(total)
@@ -102,8 +109,9 @@ def write_token_files(
     with a null id come first. An empty table gives files without blocks.
     """
     spark = docs.sparkSession
+    kind = id_type(tokenizer)
     tokens = stored(token_ids(docs, tokenizer, id_column, text_column), "token-ids")
-    counts = _id_counts(tokens)
+    counts = _id_counts(tokens, kind)
     counts[end_id] = counts.get(end_id, 0) + max(1, tokens.count())
     dense = np.zeros(max(counts) + 1, np.int64)
     dense[list(counts)] = list(counts.values())
@@ -127,7 +135,7 @@ def write_token_files(
         end = np.array([end_id], np.uint32)
         for batch in batches:
             for doc, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-                ids = np.frombuffer(ids.as_buffer(), "<u4")
+                ids = np.frombuffer(ids.as_buffer(), kind)
                 docs_held.append(doc)
                 lengths_held.append(len(ids) + 1)
                 ids_held += [ids, end]

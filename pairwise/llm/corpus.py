@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwise.llm import bytespans, passages, tokenfiles
+from pairwise.llm import bytespans, language, passages, quality, tokenfiles, toxicity
+from pairwise.llm.sampling import remainder
 from pairwise.llm.stored import small_batches
 from pairwise.sources.tables import load_table
 from pairwise.sources.workspace import fresh_path
@@ -36,3 +37,31 @@ def earlier_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bytespans.remove_earlier_strings(docs, width=50).select(
         "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule statistics of each text, and whether rules and isolation forest keep it."""
+    small_batches(spark)
+    judged = quality.judge_quality(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "path"
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each text, learned from the labels of two thirds of the ids."""
+    small_batches(spark)
+    docs, labels = load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels")
+    held_out = remainder(F.col("doc_id"), 3) == 1
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.filter(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each text, learned from the declared languages of three quarters of the ids."""
+    small_batches(spark)
+    docs = load_table(spark, tables_dir, "documents")
+    held_out = remainder(F.col("doc_id"), 4) == 2
+    model = language.fit_languages(docs.filter(~held_out))
+    found = language.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("row.doc_id", "lang_pred", "score").select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwise.llm import bytespans, language, passages, quality, tokenfiles, toxicity
+from pairwise.llm import bytespans, language, passages, pieces, quality, tokenfiles, toxicity
 from pairwise.llm.sampling import remainder
 from pairwise.llm.stored import small_batches
 from pairwise.sources.tables import load_table
@@ -65,3 +65,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit_languages(docs.filter(~held_out))
     found = language.identify_languages(docs.select("doc_id", "text"), model)
     return found.select("row.doc_id", "lang_pred", "score").select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of each text: their number and CRC-32, and whether they decode to the text."""
+    small_batches(spark)
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = pieces.encode_pieces(docs, tokenfiles.tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select(
+        "row.doc_id", (F.length("ids") / 4).cast("bigint").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), "round_trip"
+    )

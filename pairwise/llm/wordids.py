@@ -14,6 +14,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+from pairwise.llm.forms import FormMemory
 from pairwise.llm.textbatch import Texts, Words, hash_spans, lower_ascii, split_words
 
 _LETTER = np.zeros(256, bool)
@@ -33,14 +34,7 @@ class WordEncoder:
         for token, i in self.tokenizer.get_vocab().items():
             self.final[i] = token.endswith("</w>")
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.max_forms = max_forms
-        self._forget()
-
-    def _forget(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
-        self.at = np.zeros(0, np.int64)
-        self.length = np.zeros(0, np.int64)
-        self.pool = np.zeros(0, np.uint32)
+        self.memory = FormMemory(max_forms)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
@@ -55,35 +49,14 @@ class WordEncoder:
         hashes = hash_spans(texts_here.data, forms.start, forms.end)
         if texts_here is texts:
             hashes = ~hashes  # forms in their own case are remembered apart
-        distinct, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
-        found = self._lookup(distinct, texts_here, forms, sample)
-        at, length = self.at[found][which], self.length[found][which]
-        ends = np.cumsum(length)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.pool[np.repeat(at - (ends - length), length) + np.arange(total)]
-        upto = np.concatenate([[0], ends])[forms.first]
-        return ids, np.diff(upto)
-
-    def _lookup(self, distinct, texts: Texts, forms: Words, sample) -> np.ndarray:
-        if len(self.hashes) > self.max_forms:
-            self._forget()
-        found = np.searchsorted(self.hashes, distinct)
-        known = found < len(self.hashes)
-        known[known] = self.hashes[found[known]] == distinct[known]
-        new = np.flatnonzero(~known)
-        if len(new):
-            data = texts.data.tobytes()
-            spans = zip(forms.start[sample[new]].tolist(), forms.end[sample[new]].tolist())
-            ids, length = self._encode_forms([data[a:b].decode() for a, b in spans])
-            at = len(self.pool) + np.cumsum(length) - length
-            self.pool = np.concatenate([self.pool, ids])
-            hashes = np.concatenate([self.hashes, distinct[new]])
-            order = np.argsort(hashes, kind="stable")
-            self.hashes = hashes[order]
-            self.at = np.concatenate([self.at, at])[order]
-            self.length = np.concatenate([self.length, length])[order]
-            found = np.searchsorted(self.hashes, distinct)
-        return found
+
+        def encode_new(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            data = texts_here.data.tobytes()
+            spans = zip(forms.start[new].tolist(), forms.end[new].tolist())
+            return self._encode_forms([data[a:b].decode() for a, b in spans])
+
+        ids, length = self.memory.ids(hashes, encode_new)
+        return ids, np.diff(np.concatenate([[0], np.cumsum(length)])[forms.first])
 
     def _encode_forms(self, forms: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each form. Forms of letters only go through in one call: each ends in its one word-final id."""
@@ -100,7 +73,7 @@ class WordEncoder:
         rest = [i for i, x in enumerate(ids) if x is None]
         for i, e in zip(rest, self.tokenizer.encode_batch_fast([forms[i] for i in rest], add_special_tokens=False)):
             ids[i] = np.array(e.ids, np.uint32)
-        return np.concatenate(ids), np.array([len(x) for x in ids], np.int64)
+        return np.concatenate(ids) if ids else np.zeros(0, np.uint32), np.array([len(x) for x in ids], np.int64)
 
 
 def _split_marks(texts: Texts, words: Words) -> Words:

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from pairwise.sources.workspace import cut_lineage
 
-MAX_PASSES = 10_000
-
 
 def undirected(edges: DataFrame, cols: tuple[str, ...] = ()) -> DataFrame:
     """``(src, dst, *cols)`` with each ``(item, item2)`` edge in both directions."""
@@ -37,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.least(F.col("src"), F.min("dst")).alias("label")
         ).select("item", "label")
     )
-    for _ in range(MAX_PASSES):
+    while True:
         from_neighbors = (
             links.join(labels.withColumnRenamed("item", "dst"), "dst")
             .groupBy(F.col("src").alias("item"))
@@ -78,7 +76,7 @@ def shortest_distances(edges: DataFrame, source: DataFrame) -> DataFrame:
     links = cut_lineage(undirected(edges, ("weight",)))
     dist = cut_lineage(source.select("item", F.lit(0.0).alias("distance")))
     frontier = dist
-    for _ in range(MAX_PASSES):
+    while True:
         offers = (
             frontier.withColumnRenamed("item", "src")
             .join(links, "src")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwise.llm import bytespans, language, passages, pieces, quality, tokenfiles, toxicity
+from pairwise.llm import bytespans, language, nearcopies, passages, pieces, quality, tokenfiles, toxicity
 from pairwise.llm.sampling import remainder
 from pairwise.llm.stored import small_batches
 from pairwise.sources.tables import load_table
@@ -75,3 +75,10 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select(
         "row.doc_id", (F.length("ids") / 4).cast("bigint").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), "round_trip"
     )
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each text belongs to, on four-word shingles."""
+    small_batches(spark)
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return nearcopies.near_copy_groups(docs, width=4, threshold=80)

@@ -23,8 +23,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -255,8 +256,19 @@ def remove_earlier_strings(
                     ["row", "kept", "n_bytes", "n_removed", "n_spans"],
                 )
 
+    # The joins are on the row key alone, so both passes share one exchange of the texts.
     joined = marked.join(found, "row_key", "left").select(
         "row", "text", "settled", F.coalesce("spans", F.array().cast("array<binary>")).alias("spans")
     )
     schema = T.StructType().add("row", keyed.schema["row"].dataType).add("kept", "binary")
     return joined.mapInArrow(cut, schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long"))
+
+
+def whole_characters(kept: Column) -> Column:
+    """Remaining bytes as text, without the characters that a cut divided."""
+
+    @F.pandas_udf("string")
+    def decode(parts: pd.Series) -> pd.Series:
+        return parts.map(lambda b: b.decode("utf-8", "ignore"))
+
+    return decode(kept)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwise.llm import bytespans, language, nearcopies, passages, pieces, quality, tokenfiles, toxicity
+from pairwise.llm import bytespans, language, leaks, nearcopies, passages, pieces, quality, tokenfiles, toxicity
 from pairwise.llm.sampling import remainder
 from pairwise.llm.stored import small_batches
 from pairwise.sources.tables import load_table
@@ -82,3 +82,11 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     small_batches(spark)
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
     return nearcopies.near_copy_groups(docs, width=4, threshold=80)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in texts: one row per document and item."""
+    small_batches(spark)
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = leaks.find_leaks(docs, load_table(spark, tables_dir, "benchmark"))
+    return found.select("row.doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")

@@ -24,6 +24,11 @@ SLICE_BYTES = 1 << 20
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+#: Lower-case letters, digits and the bytes of other alphabets stay; all else is a space.
+_PLAIN = np.full(256, 32, np.uint8)
+for _to, _from, _many in ((48, 48, 10), (97, 65, 26), (97, 97, 26), (128, 128, 128)):
+    _PLAIN[_from : _from + _many] = np.arange(_to, _to + _many)
+
 _MIX_A = np.uint64(0x9E3779B97F4A7C15)
 _MIX_B = np.uint64(0xBF58476D1CE4E5B9)
 ROLL = 0xD6E8FEB86659FD93
@@ -102,6 +107,11 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return data + upper.view(np.uint8) * np.uint8(32)
 
 
+def only_words(data: np.ndarray) -> np.ndarray:
+    """A copy with A-Z in lower case and a space for every ASCII character but letters and digits."""
+    return _PLAIN[data]
+
+
 def split_words(texts: Texts) -> Words:
     """Find the words of every text."""
     inside = ~_SPACE[texts.data]

@@ -18,17 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairwise.llm.sampling import sample_by_class
-from pairwise.llm.textbatch import Texts, hash_spans, lower_ascii, mix, slices, split_words
+from pairwise.llm.textbatch import Texts, hash_spans, mix, only_words, slices, split_words
 
 BITS = 22
-_WORD = np.full(256, 32, np.uint8)
-for _low, _high in ((48, 58), (97, 123), (128, 256)):
-    _WORD[_low:_high] = np.arange(_low, _high)
 
 
 def hashed_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Text number and bin of every n-gram; words are lower case and without ASCII marks."""
-    plain = Texts(_WORD[lower_ascii(texts.data)], texts.offsets)
+    plain = Texts(only_words(texts.data), texts.offsets)
     words = split_words(plain)
     text = words.text_of()
     h = hash_spans(plain.data, words.start, words.end)

@@ -38,7 +38,8 @@ from pairwise.llm.textbatch import Texts, eight_bytes, hash_spans, mix, slices,
 GRAM = 16
 #: Chunks end where a gram's hash has this many zero bits: every 256 bytes on average.
 _CHUNK_BITS = 8
-_FLUSH = 2 << 20
+#: Bytes of text around anchors that a task collects before it sends them on.
+_FLUSH = 4 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -104,9 +105,10 @@ def _send(buckets: int, width: int, held: list) -> pa.RecordBatch:
         own = order[bounds[b] : bounds[b + 1]]
         sent = own[~settled[own]]
         values = (doc[sent], row[own], place[own].astype(np.uint32), size[own].astype(np.uint8))
-        columns.append([int(b), *(v.tobytes() for v in values), text[ranges(first[sent], span[sent])].tobytes()])
-    types = [pa.int32(), *[pa.binary()] * 5]
-    return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*columns), types)], ["bucket", "doc", "row_key", "place", "size", "stretch"])
+        columns.append([int(b), *(v.tobytes() for v in values), pa.compress(text[ranges(first[sent], span[sent])].tobytes(), "zstd", asbytes=True), int(span[sent].sum())])
+    types = [pa.int32(), *[pa.binary()] * 5, pa.int64()]
+    names = ["bucket", "doc", "row_key", "place", "size", "stretch", "n_bytes"]
+    return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*columns), types)], names)
 
 
 def _compare(width: int):
@@ -119,7 +121,9 @@ def _compare(width: int):
             place, size = np.concatenate(column("place", np.uint32)).astype(np.int64), np.concatenate(column("size", np.uint8)).astype(np.int64)
             span = size[sent] + width - 1
             first = np.cumsum(span) - span
-            suffixes = Suffixes(np.concatenate(column("stretch", np.uint8)), width)
+            packed = zip(rows["stretch"], rows["n_bytes"])
+            text = [np.frombuffer(pa.decompress(x.as_buffer(), n.as_py(), "zstd"), np.uint8) for x, n in packed]
+            suffixes = Suffixes(np.concatenate(text), width)
             starts = ranges(first, size[sent])
             order = suffixes.sort(starts)
             run_of = np.zeros(len(suffixes.data), np.int32)
@@ -186,7 +190,7 @@ def remove_earlier_strings(
             yield _anchored(texts, _grams(texts.data), width)[0]
 
     sketch = repeat_sketch(ordered.select("text"), anchors)
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def settled_bytes(rows: pa.RecordBatch, texts: Texts, reach: int) -> np.ndarray:
         """Bytes of settled chunks, less the last ``reach`` of each."""
@@ -216,7 +220,7 @@ def remove_earlier_strings(
                 stretch = texts.data[ranges(start, size + width - 1)]
                 held.append((anchor, content, doc, row, start - texts.offsets[text], size, stretch))
                 n += len(stretch)
-                if n >= 8 * _FLUSH:
+                if n >= _FLUSH:
                     yield _send(buckets, width, held)
                     held, n = [], 0
         if held:
@@ -228,7 +232,7 @@ def remove_earlier_strings(
     )
     sent = marked.select(
         "row_key", "text", "settled", F.coalesce(F.col(f"row.`{id_column}`").cast("bigint"), F.lit(-(1 << 63))).alias("doc")
-    ).mapInArrow(candidates, "bucket int, doc binary, row_key binary, place binary, size binary, stretch binary")
+    ).mapInArrow(candidates, "bucket int, doc binary, row_key binary, place binary, size binary, stretch binary, n_bytes bigint")
     found = (
         sent.repartition("bucket")
         .sortWithinPartitions("bucket")

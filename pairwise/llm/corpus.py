@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwise.llm import bytespans, language, leaks, nearcopies, passages, pieces, quality, tokenfiles, toxicity
+from pairwise.llm import bytespans, language, leaks, nearcopies, passages, pieces, quality, scoring, tokenfiles, toxicity
 from pairwise.llm.sampling import remainder
 from pairwise.llm.stored import small_batches
 from pairwise.sources.tables import load_table
@@ -90,3 +90,15 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = leaks.find_leaks(docs, load_table(spark, tables_dir, "benchmark"))
     return found.select("row.doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of each text, learned from six sevenths of the ids."""
+    small_batches(spark)
+    held_out = remainder(F.col("doc_id"), 7) == 2
+    scored = scoring.score_texts(
+        load_table(spark, tables_dir, "documents"), ~held_out, tokenfiles.tokenizer_file("word_bpe_49k.json"), end_id=49407
+    )
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -10,15 +10,16 @@
    similarity for every pair in a band group. The groups are split into blocks
    of bounded size, and a block hands on no more than a spanning forest of its
    likely links.
-4. Those links are confirmed on the full sets. Groups in which likely links
-   remain between texts not yet connected are gone through again, without the
-   links that failed, until there are none. So every link of the full graph is
-   accounted for, although few of them are ever written down.
+4. Those links are confirmed on the full sets, which settles nearly all groups.
+   Where likely links between unconnected texts remain, the full sets of the
+   group are gathered, and each text outside its largest component is compared
+   with all of them at once. So every link of the full graph is accounted for,
+   although few of them are ever written down.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,6 @@ BITS = 4
 BLOCK = 4096
 #: Estimates may be off by this much (five standard deviations) without losing a link.
 MARGIN = 0.2
-#: Links that one text hands on per pass after the first.
-_PARTNERS = 32
 _HASH_BITS = np.uint64(48)
 _LOW = np.uint64((1 << 48) - 1)
 _FACTORS = np.random.default_rng(11).integers(1 << 32, size=(2, HASHES), dtype=np.uint32) | np.uint32(1)
@@ -97,46 +96,71 @@ def estimate(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return (1 - differ / HASHES - chance) / (1 - chance)
 
 
-def _links(node, component, packed, failed, least: float, first: bool) -> list[tuple[int, int]]:
-    """Likely links between the components of one group.
-
-    At first a spanning forest of the best ones, grown node by node; later on
-    each node's best partners in other components, less those that failed.
-    """
-    out = []
-    m = len(node)
-    if not first:
-        for i in range(m):
-            likely = estimate(packed[i], packed)
-            likely[(component == component[i]) | np.isin(node, failed[i])] = 0
-            best = np.flatnonzero(likely >= least)
-            best = best[np.argsort(-likely[best], kind="stable")[:_PARTNERS]]
-            out += [(int(node[i]), int(node[j])) for j in best]
-        return out
+def _likely_links(rows: pa.Table, least: float) -> pa.RecordBatch:
+    """A spanning forest of the best likely links in a group, grown node by node."""
+    node, packed = _members(rows)
+    m, links = len(node), []
     best, source, waiting = np.full(m, -1.0), np.zeros(m, np.int64), np.ones(m, bool)
     for _ in range(m):
         i = int(np.where(waiting, best, -2).argmax())
         if best[i] >= least:
-            out.append((int(node[i]), int(node[source[i]])))
+            links.append((int(node[i]), int(node[source[i]])))
         waiting[i] = False
         likely = estimate(packed[i], packed)
         nearer = likely > best
         best[nearer], source[nearer] = likely[nearer], i
-    return out
+    return _pairs(links)
 
 
-def _candidates(least: float, first: bool):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def close(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-            rows = pa.Table.from_batches(parts).combine_chunks()
-            node, component = (rows.column(c).to_numpy() for c in ("node", "component"))
-            links = []
-            if len(node) > 1 and (component != component[0]).any():
-                packed = np.frombuffer(b"".join(rows.column("packed").to_pylist()), np.uint64).reshape(len(node), -1)
-                links = _links(node, component, packed, rows.column("failed").to_pylist(), least, first)
-            a, b = np.array(links, np.int64).reshape(-1, 2).T
-            return pa.record_batch([np.minimum(a, b), np.maximum(a, b)], ["item", "item2"])
+def _open_group(rows: pa.Table, least: float) -> pa.RecordBatch:
+    """The group's key, if likely links between its components remain."""
+    component = rows.column("component").to_numpy()
+    outside = _outside_largest(component)
+    if len(outside):
+        _, packed = _members(rows)
+        if any(((estimate(packed[i], packed) >= least) & (component != component[i])).any() for i in outside):
+            return pa.record_batch([rows.column(c).slice(0, 1).combine_chunks() for c in ("key", "part")], ["key", "part"])
+    return pa.record_batch([pa.array([], pa.int64()), pa.array([], pa.int64())], ["key", "part"])
+
+
+def _exact_links(rows: pa.Table, threshold: int) -> pa.RecordBatch:
+    """Links between the components of a group, from the full sets of its members."""
+    node, component = (rows.column(c).to_numpy() for c in ("node", "component"))
+    sets = [np.frombuffer(x, np.uint64) for x in rows.column("set").to_pylist()]
+    size = np.array([len(x) for x in sets])
+    heads = np.cumsum(size) - size
+    distinct, which = np.unique(np.concatenate(sets), return_inverse=True)
+    links = []
+    for i in _outside_largest(component):
+        mine = np.zeros(len(distinct), np.int64)
+        mine[which[heads[i] : heads[i] + size[i]]] = 1
+        shared = np.add.reduceat(mine[which], heads)
+        alike = (100 * shared >= threshold * (size + size[i] - shared)) & (component != component[i])
+        for j in np.flatnonzero(alike)[np.unique(component[alike], return_index=True)[1]]:
+            links.append((int(node[i]), int(node[j])))
+            component = np.where(component == component[j], component[i], component)
+    return _pairs(links)
+
+
+def _members(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    packed = np.frombuffer(b"".join(rows.column("packed").to_pylist()), np.uint64)
+    return rows.column("node").to_numpy(), packed.reshape(rows.num_rows, -1)
+
+
+def _outside_largest(component: np.ndarray) -> np.ndarray:
+    names, which, count = np.unique(component, return_inverse=True, return_counts=True)
+    return np.flatnonzero(which != count.argmax()) if len(names) > 1 else np.zeros(0, np.int64)
+
+
+def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.record_batch([np.minimum(a, b), np.maximum(a, b)], ["item", "item2"])
+
+
+def _by_group(members: DataFrame, look: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply ``look`` to the members of each block of each band group."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, current = [], None
         for batch in batches:
             keys = np.stack([batch.column(c).to_numpy() for c in ("key", "part")], axis=1)
@@ -145,14 +169,28 @@ def _candidates(least: float, first: bool):
                 if a == b:
                     continue
                 if held and tuple(keys[a]) != current:
-                    yield close(held)
+                    yield look(pa.Table.from_batches(held))
                     held = []
                 current = tuple(keys[a])
                 held.append(batch.slice(a, b - a))
         if held:
-            yield close(held)
+            yield look(pa.Table.from_batches(held))
 
-    return run
+    return members.repartition("key", "part").sortWithinPartitions("key", "part").mapInArrow(run, schema)
+
+
+def _full_sets(texts: DataFrame, width: int) -> DataFrame:
+    """``node`` and ``set``: the distinct shingle hashes of each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, part in slices(batch, "text"):
+                sets = shingles(part, width)
+                edges = np.searchsorted(sets, np.arange(len(part) + 1, dtype=np.uint64) << _HASH_BITS)
+                own = [(sets[a:b] & _LOW).tobytes() for a, b in zip(edges[:-1], edges[1:])]
+                yield pa.record_batch([rows.column("node"), pa.array(own, pa.binary())], ["node", "set"])
+
+    return texts.mapInArrow(run, "node bigint, set binary")
 
 
 def _confirm(width: int, threshold: int):
@@ -229,48 +267,40 @@ def near_copy_groups(
     members = (
         keys.join(groups, "key")
         .select("key", "node", own.alias("own"), blocks.alias("blocks"), other.alias("other"))
-        .select("key", "node", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("part"))
+        .select("key", "node", (F.least("own", "other").cast("bigint") * F.col("blocks") + F.greatest("own", "other")).alias("part"))
     )
     members = stored(members, "band-groups").join(nodes.select("node", "packed"), "node")
 
-    confirmed = failed = None
-    labels = nodes.select("node", F.col("node").alias("component")).limit(0)
     least = threshold / 100 - MARGIN
-    while True:
-        first = confirmed is None
-        none = F.array().cast("array<bigint>")
-        state = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        if failed is None:
-            state = state.withColumn("failed", none)
-        else:
-            both = failed.select("item", "item2").union(failed.select("item2", "item"))
-            lists = both.groupBy(F.col("item").alias("node")).agg(F.collect_set("item2").alias("failed"))
-            state = state.join(lists, "node", "left").withColumn("failed", F.coalesce("failed", none))
-        links = (
-            state.select("key", "part", "node", "component", "packed", "failed")
-            .repartition("key", "part")
-            .sortWithinPartitions("key", "part")
-            .mapInArrow(_candidates(least, first), "item bigint, item2 bigint")
-            .distinct()
-        )
-        links = stored(links, "likely-links")
-        if links.isEmpty():
-            break
-        ends = links.select("item").union(links.select("item2")).distinct().withColumnRenamed("item", "node")
-        ends = ends.join(nodes.select("node", "row_key"), "node")
-        rows = given.select("row_key", "text").join(broadcast_if_small(ends, 2_000_000), "row_key").dropDuplicates(["node"])
-        rows = stored(rows.select("node", "text"), "linked-texts")
-        tested = stored(
-            links.join(rows.select(F.col("node").alias("item"), "text"), "item")
-            .join(rows.select(F.col("node").alias("item2"), F.col("text").alias("text2")), "item2")
-            .select("item", "item2", "text", "text2")
-            .mapInArrow(_confirm(width, threshold), "item bigint, item2 bigint, alike boolean"),
-            "tested-links",
-        )
-        good, bad = tested.filter("alike").drop("alike"), tested.filter("not alike").drop("alike")
-        confirmed = good if confirmed is None else confirmed.union(good)
-        failed = bad if failed is None else failed.union(bad)
-        labels = stored(connected_components(confirmed).select(F.col("item").alias("node"), "component"), "components")
+
+    def texts_of_nodes(some: DataFrame) -> DataFrame:
+        rows = some.distinct().join(nodes.select("node", "row_key"), "node")
+        rows = given.select("row_key", "text").join(broadcast_if_small(rows, 2_000_000), "row_key")
+        return stored(rows.dropDuplicates(["node"]).select("node", "text"), "linked-texts")
+
+    def label(links: DataFrame) -> DataFrame:
+        found = connected_components(links).select(F.col("item").alias("node"), "component")
+        return stored(found, "components")
+
+    likely = stored(_by_group(members, lambda g: _likely_links(g, least), "item bigint, item2 bigint").distinct(), "likely-links")
+    texts = texts_of_nodes(likely.select(F.col("item").alias("node")).union(likely.select("item2")))
+    confirmed = stored(
+        likely.join(texts.select(F.col("node").alias("item"), "text"), "item")
+        .join(texts.select(F.col("node").alias("item2"), F.col("text").alias("text2")), "item2")
+        .select("item", "item2", "text", "text2")
+        .mapInArrow(_confirm(width, threshold), "item bigint, item2 bigint, alike boolean")
+        .filter("alike")
+        .drop("alike"),
+        "confirmed-links",
+    )
+    labels = label(confirmed)
+    state = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_groups = stored(_by_group(state, lambda g: _open_group(g, least), "key bigint, part bigint"), "open-groups")
+    if not open_groups.isEmpty():
+        rest = state.drop("packed").join(open_groups, ["key", "part"])
+        sets = _full_sets(texts_of_nodes(rest.select("node")), width)
+        more = _by_group(rest.join(sets, "node"), lambda g: _exact_links(g, threshold), "item bigint, item2 bigint")
+        labels = label(confirmed.union(stored(more, "exact-links")))
 
     found = signed.select("doc_id", "n_shingles", "node").join(labels, "node", "left")
     found = found.withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))

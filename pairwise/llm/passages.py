@@ -36,7 +36,7 @@ from pairwise.llm.textbatch import Texts, hash_spans, hash_windows, slices, slid
 GRAM = 8
 _PLACE = np.uint64((1 << 23) - 1)
 #: Windows that a task collects before it sends them on.
-_FLUSH = 2 << 20
+_FLUSH = 1 << 19
 
 
 def _anchored(texts: Texts, width: int):

@@ -27,7 +27,7 @@ def main(argv=None) -> None:
     ratings = args.input
     if args.posts:
         ratings = posts_to_ratings(spark.read.parquet(args.input), args.preset, args.ratings_output)
-    run_similarity_job(spark, ratings, args.output, args.preset).count()
+    run_similarity_job(spark, ratings, args.output, args.preset)
 
 
 if __name__ == "__main__":

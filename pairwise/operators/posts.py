@@ -114,7 +114,8 @@ def length_histogram(df: DataFrame, text: str = "text") -> DataFrame:
 def distinct_posts(posts: DataFrame) -> DataFrame:
     """One row per ``post_id``; repeated deliveries of a post are identical.
 
-    Planned as an aggregate with map-side partial results, so a post
-    delivered many times costs one row per task before the shuffle.
+    Whole rows are compared, which Spark plans as a hash aggregate with
+    map-side partial results: a post delivered many times costs one row per
+    task before the shuffle, and nothing is sorted.
     """
-    return posts.dropDuplicates(["post_id"])
+    return posts.distinct()

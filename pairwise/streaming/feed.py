@@ -1,6 +1,9 @@
 """Structured Streaming jobs over the post feed.
 
-The feed is a folder of Parquet files that arrive in ``received_at`` order.
+The feed is a folder of Parquet files. A delivery may write many files in no
+order among themselves; deliveries follow each other in ``received_at`` order.
+By default a micro-batch takes all files that have arrived, so it never splits a
+delivery and the watermark cannot pass rows that are still to be read.
 Every job keeps its progress in a checkpoint folder, so it can be stopped
 and restarted at any point: sources resume from the last committed offset,
 operator state is restored, and sinks are exactly-once (the file sink's
@@ -32,13 +35,17 @@ from pairwise.streaming.state import CLOSED_SCHEMA, COUNT_STATE, count_until_clo
 FEED_DELAY = "1 hour"
 
 
-def read_feed(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The post feed as a stream, a bounded number of files per micro-batch."""
-    return (
-        spark.readStream.schema(POSTS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+def read_feed(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The post feed as a stream.
+
+    ``files_per_trigger`` bounds a micro-batch. Set it only for a feed whose
+    single files are in ``received_at`` order: elsewhere, rows of files read
+    later would count as late.
+    """
+    reader = spark.readStream.schema(POSTS_SCHEMA)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def without_redeliveries(feed: DataFrame, delay: str = FEED_DELAY) -> DataFrame:
@@ -79,9 +86,19 @@ def start_song_ratings(feed: DataFrame, sink_dir: str, checkpoint_dir: str, trig
 # ---------------------------------------------------------------- maintained tables
 
 
-def _once_per_batch(store: VersionedStore, spark: SparkSession, batch_id: int) -> bool:
-    """True when this batch id has not been committed to the store yet."""
-    return store.meta(spark).get("batch_id", -1) < batch_id
+def _once_per_batch(store: VersionedStore, spark: SparkSession, batch_id: int, checkpoint_dir: str) -> bool:
+    """True when this batch id has not been committed to the store yet.
+
+    Batch ids count from zero in every checkpoint folder, so a store that was
+    filled from another one is refused: its ids say nothing about this stream.
+    """
+    meta = store.meta(spark)
+    if meta.get("checkpoint", checkpoint_dir) != checkpoint_dir:
+        raise ValueError(
+            f"{store.path} was filled from checkpoint {meta['checkpoint']}, not {checkpoint_dir}; "
+            "start with that checkpoint or an empty store"
+        )
+    return meta.get("batch_id", -1) < batch_id
 
 
 def start_song_rater_counts(feed: DataFrame, store_dir: str, checkpoint_dir: str, trigger_once: bool = True):
@@ -91,11 +108,11 @@ def start_song_rater_counts(feed: DataFrame, store_dir: str, checkpoint_dir: str
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if not _once_per_batch(store, spark, batch_id):
+        if not _once_per_batch(store, spark, batch_id, checkpoint_dir):
             return
         stored = store.read(spark, "counts")
         merged = batch if stored is None else stored.join(batch, "item", "left_anti").unionByName(batch)
-        store.commit(spark, {"counts": merged}, {"batch_id": batch_id})
+        store.commit(spark, {"counts": merged}, {"batch_id": batch_id, "checkpoint": checkpoint_dir})
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, trigger_once)
 
@@ -124,7 +141,7 @@ def start_review_similarities(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if not _once_per_batch(store.store, spark, batch_id):
+        if not _once_per_batch(store.store, spark, batch_id, checkpoint_dir):
             return
 
         def similarities(stats: DataFrame) -> dict[str, DataFrame]:
@@ -137,7 +154,7 @@ def start_review_similarities(
 
         triples = batch.select("user_id", "item", "rating").persist()
         try:
-            store.merge(spark, triples, {"batch_id": batch_id}, derived=similarities)
+            store.merge(spark, triples, {"batch_id": batch_id, "checkpoint": checkpoint_dir}, derived=similarities)
         finally:
             triples.unpersist()
 

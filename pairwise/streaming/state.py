@@ -30,7 +30,8 @@ def count_until_close(key, frames, state):
 
     The key is ``(bucket, item, close_ms)``; the timeout fires when the
     watermark passes ``close_ms`` (epoch milliseconds, UTC). Open buckets
-    yield nothing.
+    yield nothing. Rows that come after their bucket has closed join a total
+    that is still due in this batch; otherwise they are late and do not count.
     """
     names = CLOSED_SCHEMA.fieldNames()
     if state.hasTimedOut:
@@ -40,6 +41,11 @@ def count_until_close(key, frames, state):
         return
     rows = sum(len(f) for f in frames)
     total = (state.get[0] if state.exists else 0) + rows
+    if key[2] <= state.getCurrentWatermarkMs():
+        if state.exists:
+            state.remove()
+            yield pd.DataFrame([(*key, total)], columns=names)
+        return
     state.update((total,))
     state.setTimeoutTimestamp(int(key[2]))
 

@@ -5,10 +5,12 @@ All posts below are made up for the test.
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pairwise.operators.incremental import PairStatsStore
@@ -87,6 +89,28 @@ def test_dedup_resumes_without_duplicates(spark, tmp_path, posts):
     assert got == want
 
 
+@pytest.mark.parametrize("start", [S.start_post_dedup, S.start_hourly_song_charts, S.start_daily_venue_visitors])
+def test_order_of_files_in_a_delivery_does_not_matter(spark, tmp_path, posts, start):
+    """Each delivery comes as one file, or as twelve files whose rows are shuffled among them."""
+    half, results = len(posts) // 2, []
+    for files in (1, 12):
+        feed, out, ckpt = (str(tmp_path / f"{p}{files}") for p in ("feed", "out", "ckpt"))
+        for part in (posts[:half], posts[half:], heartbeat(posts)):
+            rows = random.Random(5).sample(part, len(part)) if files > 1 else part
+            write_files(spark, rows, feed, files)
+            start(S.read_feed(spark, feed), out, ckpt).awaitTermination()
+        results.append(sorted(map(str, spark.read.parquet(out).collect())))
+    assert results[0] == results[1] != []
+
+
+def test_a_store_refuses_another_checkpoint(spark, tmp_path, posts):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    write_files(spark, posts, feed, 1)
+    S.start_song_rater_counts(S.read_feed(spark, feed), out, str(tmp_path / "one")).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="was filled from checkpoint"):
+        S.start_song_rater_counts(S.read_feed(spark, feed), out, str(tmp_path / "two")).awaitTermination()
+
+
 def test_song_ratings_once_per_post_id(spark, tmp_path, posts):
     out = run_in_two_parts(spark, tmp_path, S.start_song_ratings, posts)
     got = spark.read.parquet(out)

@@ -37,6 +37,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairwise.sources.workspace import saved_table
+
 # Items of one user handled by one join key before the user is split.
 DEFAULT_BLOCK_ROWS = 1024
 # The table of heavy users is broadcast only below this many rows.
@@ -110,13 +112,16 @@ def _with_blocks(
 
 # Pair rows one task of the self-join should produce and pre-aggregate.
 PAIRS_PER_TASK = 10_000_000
+# Above this many tasks each one gets more work, so that scheduling stays cheap.
+MOST_PAIRING_TASKS = 20_000
 
 
 def pairing_partitions(spark, expected_pairs: int = 0) -> int:
     """Tasks for the self-join: enough for ``PAIRS_PER_TASK`` pair rows each,
-    at least two per core, and at least the shuffle partition count."""
+    at least two per core, and at least the shuffle partition count. The pair
+    count alone never asks for more than ``MOST_PAIRING_TASKS``."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_work = -(-expected_pairs // PAIRS_PER_TASK)
+    by_work = min(-(-expected_pairs // PAIRS_PER_TASK), MOST_PAIRING_TASKS)
     return max(configured, 2 * spark.sparkContext.defaultParallelism, by_work)
 
 
@@ -208,12 +213,12 @@ def banded_totals(
 ) -> DataFrame:
     """Per-(user, item) totals with ``num_raters``, for items inside the support band.
 
-    The rater count of an item is its number of rating rows, one grouped
-    count with map-side partial counts; the join that attaches it sees one
-    row per (user, item) rather than every repeated rating.
+    The totals are saved once, because the rater counts, the search for heavy
+    users and the pairing all read them; ``ratings`` itself is read once. The
+    rater count of an item is its number of rating rows, the sum of ``n``.
     """
-    totals = user_item_totals(ratings, payload=(), by=by)
-    counts = ratings.groupBy(*by, "item").agg(F.count(F.lit(1)).alias("num_raters"))
+    totals = saved_table(user_item_totals(ratings, payload=(), by=by), "totals")
+    counts = totals.groupBy(*by, "item").agg(F.sum("n").alias("num_raters"))
     cond = F.lit(True)
     if min_raters is not None:
         cond = cond & (F.col("num_raters") >= F.lit(min_raters))

@@ -43,6 +43,17 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return job_output_path(spark, *parts, uuid.uuid4().hex)
 
 
+def saved_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder of the workspace and read it back.
+
+    For intermediate results that several later steps read: each of them then
+    scans only the columns it needs instead of repeating the work.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the reliable checkpoint folder.
 

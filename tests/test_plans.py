@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from pairwise.operators.pairs import user_item_totals
 from pairwise.plans import books, movies, posts
 
 
@@ -38,11 +39,17 @@ def test_no_cross_products_or_python_rows(spark, sf001, job):
 
 
 def test_movie_scan_reads_three_columns_with_pushed_filters(spark, sf001):
-    text = plan_text(movies.movie_pair_statistics(spark, sf001))
+    text = plan_text(user_item_totals(movies.load_movie_ratings(spark, sf001)))
     assert "ReadSchema: struct<user_id:string,movie:string,rating:double>" in text
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(movie), IsNotNull(rating)]" in text
 
 
+def test_pairing_reads_the_saved_totals_not_the_ratings(spark, sf001):
+    text = plan_text(movies.movie_pair_statistics(spark, sf001))
+    assert "FileScan parquet [user_id" in text
+    assert "movie_ratings.parquet" not in text and "rating:double" not in text
+
+
 def test_pairing_join_is_partitioned_on_user_and_block(spark, sf001):
     df = movies.movie_pair_statistics(spark, sf001)
     df.collect()

@@ -20,7 +20,7 @@ from pairwise.sources.tsv import (
     rejected_rating_lines,
     write_similarities_tsv,
 )
-from pairwise.sources.workspace import fresh_path
+from pairwise.sources.workspace import fresh_path, saved_table
 
 BOOK_THRESHOLDS = (2, 1000, 2)
 
@@ -35,8 +35,9 @@ def parse_book_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_book_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine: the lines the book job cannot use, verbatim."""
-    return rejected_rating_lines(load_lines(spark, tables_dir), "line", keep=("line_id",))
+    """Quarantine: the lines the book job cannot use, verbatim, saved as a table."""
+    rejected = rejected_rating_lines(load_lines(spark, tables_dir), "line", keep=("line_id",))
+    return saved_table(rejected, "rejected_book_lines")
 
 
 def book_similarity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

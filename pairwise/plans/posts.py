@@ -27,7 +27,7 @@ from pairwise.sources.tsv import (
     write_ratings_tsv,
     write_similarities_tsv,
 )
-from pairwise.sources.workspace import fresh_path
+from pairwise.sources.workspace import fresh_path, saved_table
 
 # Thresholds (min_raters, max_raters, min_intersection) of the post jobs.
 SONG_THRESHOLDS = (2, 1000, 5)
@@ -107,16 +107,16 @@ def all_post_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unparsed_rating_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine: distinct posts that look like ratings but match no pattern."""
-    posts = X.distinct_posts(load_posts(spark, tables_dir).select("post_id", "user_id", "text"))
+    """Quarantine: distinct posts that look like ratings but match no pattern, saved as a table."""
     t = F.col("text")
-    return posts.where(
+    unparsed = load_posts(spark, tables_dir).select("post_id", "user_id", "text").where(
         t.isNotNull()
         & X.looks_like_rating(t)
         & ~X.is_song_rating(t)
         & ~X.is_review_rating(t)
         & ~X.is_checkin(t)
     )
+    return saved_table(X.distinct_posts(unparsed), "unparsed_rating_posts")
 
 
 # ---------------------------------------------------------------- feed reports
@@ -248,6 +248,16 @@ def song_similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, song_similarity_scores(spark, tables_dir), "song_similarities")
 
 
+def song_similarities_distinct_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The song job on distinct (user, song, stars) triples, written as text.
+
+    Repeated deliveries, re-posts and an account that rates the same song over
+    and over then add nothing to the co-ratings.
+    """
+    sims = item_similarities(distinct_song_ratings(spark, tables_dir), *SONG_THRESHOLDS)
+    return _written(spark, sims, "song_similarities_distinct_posts")
+
+
 def review_similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review job: film pairs scored from distinct review triples (2 / 1000 / 2), written as text."""
     return _written(spark, review_similarity_scores(spark, tables_dir), "review_similarities")

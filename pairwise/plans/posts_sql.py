@@ -130,6 +130,7 @@ SONG_USER_PAIR_LOAD = f"""
 """
 
 SONG_SIMILARITIES = similarities_sql(SONG_RATINGS, 2, 1000, 5)
+SONG_SIMILARITIES_DISTINCT_POSTS = similarities_sql(DISTINCT_SONG_RATINGS, 2, 1000, 5)
 REVIEW_SIMILARITIES = similarities_sql(REVIEW_RATINGS, 2, 1000, 2)
 CHECKIN_SIMILARITIES = similarities_sql(CHECKINS, 2, 1000, 2)
 EXPORT_CHECKINS_TSV = CHECKINS

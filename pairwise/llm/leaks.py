@@ -8,7 +8,10 @@
    multiplies its passages with a random matrix and back, and the small
    products are added up.
 3. In that space every passage is compared with every item by cosine, one
-   matrix product for a batch of passages.
+   matrix product for a batch of passages. An item that is copied often has
+   words of little weight, which the words around a copy can outweigh. So a
+   passage is a candidate too if it holds that share of the item's vector,
+   whatever else it holds.
 4. A candidate is confirmed if enough of the item's words follow in order in the
    passage (longest common subsequence) and enough of its answer words, the
    rarest ones, are there.
@@ -33,7 +36,7 @@ from pairwise.llm.textbatch import Texts, hash_spans, only_words, slices, split_
 
 #: Benchmark items that share a latent space.
 BLOCK = 1000
-#: Words in a larger share of passages than this carry no weight.
+#: Words in a larger share of passages than this are counted in a dense matrix.
 COMMON = 0.02
 ANSWER_WORDS = 5
 _TABLE_BITS = 20
@@ -95,17 +98,41 @@ class Passages:
         order = np.argsort(passage, kind="stable")
         return cls(passage[order], np.concatenate([term, term[twice]])[order], text, start)
 
-    def project(self, weight: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Passages with weight, and their unit TF-IDF vectors multiplied by ``basis``."""
-        some = weight[self.term] > 0
-        passage, term = self.passage[some], self.term[some]
-        if not len(passage):
-            return passage, np.zeros((0, basis.shape[1]), np.float32)
+    def project(self, space: Space, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passages with known words, their TF-IDF vectors multiplied by ``basis``, and the vectors' lengths."""
+        new = np.diff(self.passage, prepend=-1) > 0
+        row, scaled = np.cumsum(new) - 1, basis * space.weight[:, None]
+        dense, (rare, term) = space.split(row, self.term, int(new.sum()))
+        rows = dense @ scaled[space.frequent]
+        if len(rare):
+            heads = np.flatnonzero(np.diff(rare, prepend=-1))
+            rows[rare[heads]] += np.add.reduceat(scaled[term], heads, axis=0)
         # A repeated word counts with the root of its occurrences, as part of the norm.
-        heads = np.flatnonzero(np.diff(passage, prepend=-1))
-        rows = np.add.reduceat(basis[term] * weight[term, None], heads, axis=0)
-        size = np.sqrt(np.add.reduceat(weight[term] ** 2, heads))
-        return passage[heads], rows / size[:, None]
+        size = np.sqrt(np.bincount(row, space.weight[self.term] ** 2, len(rows))).astype(np.float32)
+        return self.passage[new], rows, size
+
+
+@dataclass
+class Space:
+    """Weights of the terms, and which of them are frequent."""
+
+    weight: np.ndarray
+    frequent: np.ndarray
+
+    @classmethod
+    def of(cls, frequency: np.ndarray, number: float) -> Space:
+        """Inverse document frequencies plus one: a word in every passage still has weight."""
+        weight = 1 + np.log((number + 1) / (frequency + 1))
+        return cls(weight.astype(np.float32), np.flatnonzero(frequency > max(10, COMMON * number)))
+
+    def split(self, row: np.ndarray, term: np.ndarray, rows: int) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+        """Occurrences of the frequent terms by row, and row and term of each other occurrence."""
+        column = np.full(len(self.weight), -1)
+        column[self.frequent] = np.arange(len(self.frequent))
+        place = column[term]
+        often, width = place >= 0, len(self.frequent)
+        dense = np.bincount(row[often] * width + place[often], minlength=rows * width)
+        return dense.reshape(rows, width).astype(np.float32), (row[~often], term[~often])
 
 
 def in_order(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -167,7 +194,8 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``; items without words are left
     out. ``in_order`` and ``answer`` are shares of the item's words and answer
-    words. Null and empty texts, and any text if the benchmark is empty, have
+    words. ``cosine`` is below ``least_cosine`` where other words of the passage
+    outweigh an item that it holds. Null and empty texts, and any text if the benchmark is empty, have
     no leaks.
     """
     texts = docs.select(F.lower(F.col(f"`{text_column}`")).alias("text"))
@@ -206,12 +234,13 @@ def find_leaks(
 
 @dataclass
 class LatentIndex:
-    """Benchmark items in the latent space, with their words for confirmation."""
+    """Benchmark items in the latent space (unit vectors and lengths), with their words for confirmation."""
 
     terms: Terms
-    weight: np.ndarray
+    space: Space
     basis: np.ndarray
     vectors: np.ndarray
+    lengths: np.ndarray
     ids: np.ndarray
     words: np.ndarray
     sizes: np.ndarray
@@ -221,12 +250,13 @@ class LatentIndex:
         """Confirmed leaks: text, item id, cosine, shares of words in order and of answer words."""
         stride = self.words.shape[1]
         passages = Passages.of(hashes, first, self.terms, stride)
-        which, rows = passages.project(self.weight, self.basis)
-        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+        which, rows, _ = passages.project(self.space, self.basis)
+        length = np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
         padded = np.concatenate([hashes, np.zeros(2 * stride, np.uint64)])
         for a in range(0, len(rows), 4096):
-            cosine = rows[a : a + 4096] @ self.vectors.T
-            near, item = np.nonzero(cosine >= least_cosine)
+            along, own_length = rows[a : a + 4096] @ self.vectors.T, length[a : a + 4096]
+            near, item = np.nonzero(along >= least_cosine * np.minimum(own_length, self.lengths))
+            cosine = along / own_length
             for b in range(0, len(near), 4096):
                 n, i = near[b : b + 4096], item[b : b + 4096]
                 start = passages.first[which[a + n]]
@@ -259,8 +289,8 @@ def _fit(texts: DataFrame, items: list, seed: int = 5) -> LatentIndex | None:
 
     frequency = _sum_over_corpus(texts, count, 2, n)
     number = max(1.0, float(frequency[:, 1].max(initial=0)))
-    weight = np.log((number + 1) / (frequency[:, 0] + 1)).astype(np.float32)
-    weight[frequency[:, 0] > max(10, COMMON * number)] = 0
+    space = Space.of(frequency[:, 0], number)
+    weight = space.weight
     rank = min(n, len(items) + 16)
     rng = np.random.default_rng(seed)
     start = rng.standard_normal((n, rank)).astype(np.float32)
@@ -268,14 +298,16 @@ def _fit(texts: DataFrame, items: list, seed: int = 5) -> LatentIndex | None:
     def multiply(part: Texts, total: np.ndarray) -> None:
         own, at = _words(part)
         passages = Passages.of(own, at, terms, stride)
-        which, rows = passages.project(weight, start)
-        some = weight[passages.term] > 0
-        passage, term = passages.passage[some], passages.term[some]
+        which, rows, size = passages.project(space, start)
+        if not len(which):
+            return
+        rows /= size[:, None]
+        dense, (rare, term) = space.split(np.searchsorted(which, passages.passage), passages.term, len(which))
+        total[space.frequent] += dense.T @ rows * weight[space.frequent, None]
         order = np.argsort(term, kind="stable")
         if len(order):
             heads = np.flatnonzero(np.diff(term[order], prepend=-1))
-            back = rows[np.searchsorted(which, passage[order])] * weight[term[order], None]
-            total[term[order][heads]] += np.add.reduceat(back, heads, axis=0)
+            total[term[order][heads]] += np.add.reduceat(rows[rare[order]], heads, axis=0) * weight[term[order][heads], None]
 
     product = _sum_over_corpus(texts, multiply, rank, n)
     # The items are passages too. They weigh as much as the corpus, so that no item is lost among the main directions.
@@ -285,9 +317,10 @@ def _fit(texts: DataFrame, items: list, seed: int = 5) -> LatentIndex | None:
     basis = np.linalg.qr(product.astype(np.float64))[0].astype(np.float32) if product.any() else start * 0
     text = np.repeat(np.arange(len(items)), sizes)
     own = Passages(text, terms.find(hashes)[1], np.arange(len(items)), first[:-1])
-    which, rows = own.project(weight, basis)
-    vectors = np.zeros((len(items), rank), np.float32)
-    vectors[which] = rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    which, rows, _ = own.project(space, basis)
+    vectors, lengths = np.zeros((len(items), rank), np.float32), np.zeros(len(items), np.float32)
+    lengths[which] = np.maximum(np.linalg.norm(rows, axis=1), 1e-9)
+    vectors[which] = rows / lengths[which, None]
     words = np.zeros((len(items), stride), np.uint64)
     words[text, ranges(np.zeros(len(items), np.int64), sizes)] = hashes
     answers = np.zeros((len(items), ANSWER_WORDS), np.uint64)
@@ -297,4 +330,4 @@ def _fit(texts: DataFrame, items: list, seed: int = 5) -> LatentIndex | None:
         answers[k, : len(rarest)] = terms.hashes[rarest]
     good = sizes > 0
     ids = np.array([r["item_id"] for r in items], np.int64)
-    return LatentIndex(terms, weight, basis, vectors[good], ids[good], words[good], sizes[good], answers[good])
+    return LatentIndex(terms, space, basis, vectors[good], lengths[good], ids[good], words[good], sizes[good], answers[good])

@@ -5,6 +5,10 @@ and by whether they end a word. One attention head looks back over a window and
 mixes the embeddings it attends to; from that and the current id the model
 weighs a number of id distributions, whose mixture predicts the next id.
 
+All that is kept by id comes from :meth:`Clusters.counts` and
+:meth:`AttentionModel.counts`, which can be added up over any number of texts.
+Only the head's weights, a few hundred numbers, are trained step by step.
+
 Texts are scored in overlapping windows: each window predicts only the ids of
 its second half, so every id is scored once and has at least half a window of
 context (fewer only at the start of a text).
@@ -44,6 +48,49 @@ def windows(ids: np.ndarray, lengths: np.ndarray, start_id: int) -> tuple[np.nda
     return np.maximum(own[:, _HALF - 1 : -1], 0), own[:, -_HALF:], text
 
 
+def distributions(counts: np.ndarray) -> np.ndarray:
+    """Each column of counts as probabilities, smoothed by all columns together."""
+    overall = counts.sum(axis=1, keepdims=True) + 0.1
+    counts = counts + overall / overall.sum() * 100
+    return (counts / counts.sum(axis=0)).astype(np.float32)
+
+
+@dataclass
+class Clusters:
+    """Probability of each id in each cluster of texts, and the clusters' shares of the texts."""
+
+    table: np.ndarray
+    share: np.ndarray
+
+    @classmethod
+    def find(cls, ids: np.ndarray, lengths: np.ndarray, size: int, seed: int = 2) -> Clusters:
+        """Cluster some texts by expectation maximisation."""
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        overall = np.bincount(ids, minlength=size) + 0.1
+        overall /= overall.sum()
+        belief = np.random.default_rng(seed).dirichlet(np.full(CLUSTERS, 0.3), len(lengths))
+        for _ in range(25):
+            table = np.stack([np.bincount(ids, belief[text, c], size) for c in range(CLUSTERS)], axis=1) + overall[:, None] * 50
+            found = cls(table / table.sum(axis=0), belief.mean(axis=0))
+            belief = found.belief(ids, lengths)
+        return found
+
+    def belief(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Probability of each cluster for each text; no text is without ids."""
+        logs = np.log(self.table)
+        begin = np.cumsum(lengths) - lengths
+        by_cluster = [np.add.reduceat(np.ascontiguousarray(logs[:, c])[ids], begin) for c in range(CLUSTERS)]
+        return _softmax(np.stack(by_cluster, axis=1) + np.log(self.share + 1e-3))
+
+    def counts(self, ids: np.ndarray, lengths: np.ndarray, ends_word: np.ndarray, start_id: int) -> np.ndarray:
+        """Occurrences of each id by cluster, within words and after a word's end."""
+        after = ends_word[np.concatenate([[start_id], ids[:-1]])] > 0
+        belief = self.belief(ids, lengths)
+        key, size = ids * 2 + after, len(ends_word)
+        by_cluster = [np.bincount(key, np.repeat(belief[:, c], lengths), 2 * size).reshape(size, 2) for c in range(CLUSTERS)]
+        return np.concatenate(by_cluster, axis=1)
+
+
 @dataclass
 class AttentionModel:
     """Embedding and mixture tables by id, and the head's weights."""
@@ -80,29 +127,28 @@ class AttentionModel:
 
     @classmethod
     def fit(
-        cls, ids: np.ndarray, lengths: np.ndarray, ends_word: np.ndarray, start_id: int, steps: int = 400, seed: int = 2
+        cls,
+        counts: np.ndarray,
+        ids: np.ndarray,
+        lengths: np.ndarray,
+        ends_word: np.ndarray,
+        start_id: int,
+        steps: int = 400,
+        seed: int = 2,
     ) -> AttentionModel:
-        """Cluster the texts, then train the head with Adam and the mixture by expectation maximisation."""
+        """Embed ids by the clusters' ``counts`` over all texts, and train the head on the given texts with Adam.
+
+        The mixture is only a start: :meth:`counts` over all texts gives the final one.
+        """
         rng = np.random.default_rng(seed)
-        size = len(ends_word)
-        text = np.repeat(np.arange(len(lengths)), lengths)
-        overall = np.bincount(ids, minlength=size) + 0.1
+        counts = counts.astype(np.float64)
+        overall = counts.sum(axis=1) + 0.1
         overall /= overall.sum()
-        share = rng.dirichlet(np.full(CLUSTERS, 0.3), len(lengths))
-        for _ in range(25):
-            table = np.stack([np.bincount(ids, share[text, c], size) for c in range(CLUSTERS)], axis=1) + overall[:, None] * 50
-            table /= table.sum(axis=0)
-            logs = np.log(table)
-            belief = np.stack([np.bincount(text, logs[ids, c], len(lengths)) for c in range(CLUSTERS)], axis=1)
-            share = _softmax(belief + np.log(share.mean(axis=0) + 1e-3))
-        odds = np.clip(np.log(table / overall[:, None]), -3, 3)
+        table = counts[:, ::2] + counts[:, 1::2] + overall[:, None] * 50
+        odds = np.clip(np.log(table / table.sum(axis=0) / overall[:, None]), -3, 3)
         embedding = np.concatenate([odds, ends_word[:, None]], axis=1).astype(np.float32)
-        # Each cluster has one distribution after a word's end and one within words.
+        # Each cluster has one distribution within words and one after a word's end.
         parts = 2 * CLUSTERS
-        after = np.concatenate([[True], ends_word[ids[:-1]] > 0])
-        counts = np.stack([np.bincount(ids, share[text, c] * (after == s), size) for c in range(CLUSTERS) for s in (0, 1)], axis=1)
-        smooth = overall[:, None] * 100
-        mixture = (counts + smooth) / (counts + smooth).sum(axis=0)
         weights = {
             "query": rng.normal(0, 0.1, (_WIDTH, _KEYS)),
             "key": rng.normal(0, 0.1, (_WIDTH, _KEYS)),
@@ -113,7 +159,7 @@ class AttentionModel:
         for c in range(CLUSTERS):
             weights["out"][_WIDTH + c, 2 * c : 2 * c + 2] = 2
         weights["out"][CLUSTERS, ::2], weights["out"][CLUSTERS, 1::2] = -2, 2
-        model = cls(embedding, mixture.astype(np.float32), {n: w.astype(np.float32) for n, w in weights.items()})
+        model = cls(embedding, distributions(counts), {n: w.astype(np.float32) for n, w in weights.items()})
         own, goal, _ = windows(ids, lengths, start_id)
         slope = {n: [np.zeros_like(w), np.zeros_like(w)] for n, w in model.weights.items()}
         gathered = counts * 0
@@ -125,16 +171,30 @@ class AttentionModel:
                 square += 0.01 * (g * g - square)
                 model.weights[n] += 0.02 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
             if step % 50 == 0:
-                model.mixture = ((gathered + smooth) / (gathered + smooth).sum(axis=0)).astype(np.float32)
+                model.mixture = distributions(gathered)
                 gathered *= 0.5
         return model
 
+    def counts(self, ids: np.ndarray, lengths: np.ndarray, start_id: int) -> np.ndarray:
+        """Occurrences of each id, dealt to the distributions that predict them."""
+        own, goal, _ = windows(ids, lengths, start_id)
+        total = np.zeros(self.mixture.shape)
+        for a in range(0, len(own), 4096):
+            target = goal[a : a + 4096]
+            owner, valid = self._owners(self._forward(own[a : a + 4096])[-1], target), target >= 0
+            for k in range(total.shape[1]):
+                total[:, k] += np.bincount(target[valid], owner[:, :, k][valid], len(total))
+        return total
+
+    def _owners(self, share: np.ndarray, goal: np.ndarray) -> np.ndarray:
+        joint = share * self.mixture[np.maximum(goal, 0)]
+        return joint / np.maximum(joint.sum(axis=2, keepdims=True), 1e-30)
+
     def _gradients(self, own: np.ndarray, goal: np.ndarray, gathered: np.ndarray) -> dict[str, np.ndarray]:
         """Slopes of the mean log probability; adds each distribution's share of the ids to ``gathered``."""
         e, q, k, attention, state, share = self._forward(own)
         valid = goal >= 0
-        joint = share * self.mixture[np.maximum(goal, 0)]
-        owner = joint / np.maximum(joint.sum(axis=2, keepdims=True), 1e-30)
+        owner = self._owners(share, goal)
         np.add.at(gathered, goal[valid], owner[valid])
         up = (owner - share) * valid[:, :, None] / valid.sum()
         w = self.weights

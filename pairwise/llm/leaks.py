@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pairwise.llm.spans import ranges
+from pairwise.llm.sums import sum_over_texts
 from pairwise.llm.textbatch import Texts, hash_spans, only_words, slices, split_words, texts_of
 
 #: Benchmark items that share a latent space.
@@ -145,43 +146,6 @@ def in_order(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
     return best[:, -1]
 
 
-def _added(parts: DataFrame, schema: str) -> DataFrame:
-    """Add up vectors by term, ordered by term within each task."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, total = None, None
-        for batch in batches:
-            for term, vector in zip(batch.column("term").to_pylist(), batch.column("vector")):
-                vector = np.frombuffer(vector.as_buffer(), np.float32)
-                if term != current:
-                    if current is not None:
-                        yield pa.record_batch([pa.array([current]), pa.array([total.tobytes()])], ["term", "vector"])
-                    current, total = term, np.zeros(len(vector), np.float32)
-                total += vector
-        if current is not None:
-            yield pa.record_batch([pa.array([current]), pa.array([total.tobytes()])], ["term", "vector"])
-
-    return parts.repartition("term").sortWithinPartitions("term").mapInArrow(run, schema)
-
-
-def _sum_over_corpus(docs: DataFrame, partial, width: int, terms: int) -> np.ndarray:
-    """Sum of what ``partial`` adds to a matrix of one row per term, over all texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((terms, width), np.float32)
-        for batch in batches:
-            for _, texts in slices(batch, "text"):
-                partial(texts, total)
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch([used, pa.array([total[i].tobytes() for i in used], pa.binary())], ["term", "vector"])
-
-    schema = "term bigint, vector binary"
-    out = np.zeros((terms, width), np.float32)
-    for row in _added(docs.mapInArrow(run, schema), schema).collect():
-        out[row["term"]] = np.frombuffer(row["vector"], np.float32)
-    return out
-
-
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -287,7 +251,7 @@ def _fit(texts: DataFrame, items: list, seed: int = 5) -> LatentIndex | None:
         total[:, 0] += np.bincount(np.unique(passages.passage * n + passages.term) % n, minlength=n)
         total[:, 1] += len(passages.first)
 
-    frequency = _sum_over_corpus(texts, count, 2, n)
+    frequency = sum_over_texts(texts, count, 2, n)
     number = max(1.0, float(frequency[:, 1].max(initial=0)))
     space = Space.of(frequency[:, 0], number)
     weight = space.weight
@@ -309,7 +273,7 @@ def _fit(texts: DataFrame, items: list, seed: int = 5) -> LatentIndex | None:
             heads = np.flatnonzero(np.diff(term[order], prepend=-1))
             total[term[order][heads]] += np.add.reduceat(rows[rare[order]], heads, axis=0) * weight[term[order][heads], None]
 
-    product = _sum_over_corpus(texts, multiply, rank, n)
+    product = sum_over_texts(texts, multiply, rank, n)
     # The items are passages too. They weigh as much as the corpus, so that no item is lost among the main directions.
     items_only = np.zeros_like(product)
     multiply(texts_of(pa.array([r["text"] for r in items], pa.string())), items_only)

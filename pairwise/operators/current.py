@@ -1,10 +1,10 @@
 """Current ratings kept in a stored table keyed by (user, item).
 
-Each merge folds a batch of rating rows into the stored state: per key the
-row with the latest time wins (ties: the larger rating) and ``n_rows``
-counts every row ever merged for the key. The state is one aggregate per
-key, so merging is one shuffle of the stored rows plus the batch's partial
-aggregates, and re-ratings or repeated deliveries need no special casing.
+Each merge adds the batch's own current ratings to the store and rewrites
+nothing. Reading folds the batches together: per key the row with the latest
+time wins (ties: the larger rating) and ``n_rows`` counts every row ever
+merged for the key. After ``most_changes`` merges the batches are compacted
+into one row per key.
 """
 
 from __future__ import annotations
@@ -16,12 +16,11 @@ from pairwise.operators.ratings import latest_ratings
 from pairwise.sources.store import VersionedStore
 
 
-def combine_current(a: DataFrame, b: DataFrame, time_col: str = "rated_at") -> DataFrame:
-    """Merge two current-rating tables with the same keys and columns."""
-    both = a.unionByName(b)
+def fold_current(batches: DataFrame, time_col: str = "rated_at") -> DataFrame:
+    """One row per (user, item) from the current ratings of several batches."""
     latest = F.max(F.struct(F.col(time_col).alias("t"), F.col("rating").alias("r")))
     return (
-        both.groupBy("user_id", "item")
+        batches.groupBy("user_id", "item")
         .agg(latest.alias("_latest"), F.sum("n_rows").alias("n_rows"))
         .select(
             "user_id",
@@ -38,15 +37,18 @@ class CurrentRatingsStore:
 
     PART = "current"
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, time_col: str = "rated_at", most_changes: int = 30):
         self.store = VersionedStore(path)
+        self.time_col = time_col
+        self.most_changes = most_changes
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        return self.store.read(spark, self.PART)
+        stored = self.store.read(spark, self.PART)
+        return None if stored is None else fold_current(stored, self.time_col)
 
-    def merge(self, spark: SparkSession, ratings: DataFrame, time_col: str = "rated_at") -> int:
+    def merge(self, spark: SparkSession, ratings: DataFrame) -> int:
         """Fold a batch of valid rating rows into the table; returns the new version."""
-        batch = latest_ratings(ratings, time_col)
-        stored = self.read(spark)
-        merged = batch if stored is None else combine_current(stored, batch, time_col)
-        return self.store.commit(spark, {self.PART: merged}, {"rows_merged": None})
+        version = self.store.commit(spark, add={self.PART: latest_ratings(ratings, self.time_col)})
+        if len(self.store.folders(spark, self.PART)) > self.most_changes:
+            version = self.store.commit(spark, replace={self.PART: self.read(spark)})
+        return version

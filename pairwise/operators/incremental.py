@@ -1,44 +1,57 @@
-"""Pair statistics maintained by merging batches of new ratings.
+"""Pair statistics maintained by adding the changes of each batch of new ratings.
 
-The stored state has three parts:
+The store keeps three tables of changes, one row per key and day of rating:
 
 * ``totals``  per (user, item): rows ``n``, ``s`` = sum, ``ss`` = sum of squares
 * ``counts``  per item: ``num_raters`` (rating rows)
 * ``pairs``   per (item, item2): size and the five sums, without rater counts
 
-Pair sums are bilinear in the per-(user, item) totals, so merging a batch
-only needs the co-ratings that involve at least one new row: the batch's
-own pairs plus its pairs with the same users' stored rows. Stored pairs of
-users absent from the batch are untouched; the pair table is updated by
-adding the batch's deltas key by key. Rater counts are kept apart and
-attached when the statistics are read, because every new rating of an
-item changes the count of all of its pairs.
+Pair sums are bilinear in the per-(user, item) totals, so a batch only needs
+the co-ratings that involve at least one new row: the batch's own pairs plus
+its pairs with the same users' stored rows. A co-rating belongs to the later
+of its two days, so many days can be merged by one job and still leave each
+day's own changes behind. A merge writes these changes and nothing else;
+reading adds them up key by key. After ``most_changes`` merges the changes are
+compacted into one row per key. Rater counts are kept apart and attached when
+the statistics are read, because every new rating of an item changes the count
+of all of its pairs.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairwise.operators.pairs import DEFAULT_BLOCK_ROWS, PAIR_STAT_COLUMNS, self_pairs, user_item_totals
 from pairwise.sources.store import VersionedStore
 
-_SUMS = ("size", "dot_product", "rating_sum", "rating2_sum", "rating_norm_sq", "rating2_norm_sq")
+#: The tables of changes: their keys and the columns that add up.
+PARTS = {
+    "totals": (("user_id", "item"), ("n", "s", "ss")),
+    "counts": (("item",), ("num_raters",)),
+    "pairs": (
+        ("item", "item2"),
+        ("size", "dot_product", "rating_sum", "rating2_sum", "rating_norm_sq", "rating2_norm_sq"),
+    ),
+}
 
 
 def delta_pair_sums(
     old_totals: DataFrame | None, new_totals: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:
-    """Pair sums of co-ratings with at least one row from ``new_totals``."""
+    """Pair sums per day of the co-ratings with at least one row from ``new_totals``."""
     new = new_totals.withColumn("is_new", F.lit(True))
     rows = new
     if old_totals is not None:
         active = old_totals.join(new_totals.select("user_id").distinct(), "user_id", "left_semi")
-        rows = new.unionByName(active.withColumn("is_new", F.lit(False)))
-    payload = {"n": "n2", "s": "s2", "ss": "ss2", "is_new": "is_new2"}
+        old = _added_up(active, "totals").withColumn("day", F.lit(None).cast("date"))
+        rows = new.unionByName(old.withColumn("is_new", F.lit(False)))
+    payload = {"n": "n2", "s": "s2", "ss": "ss2", "day": "day2", "is_new": "is_new2"}
     pairs = self_pairs(rows, payload, block_rows).where(F.col("is_new") | F.col("is_new2"))
     n, n2 = F.col("n"), F.col("n2")
-    return pairs.groupBy("item", "item2").agg(
+    return pairs.groupBy("item", "item2", F.greatest("day", "day2").alias("day")).agg(
         F.sum(n * n2).alias("size"),
         F.sum(F.col("s") * F.col("s2")).alias("dot_product"),
         F.sum(F.col("s") * n2).alias("rating_sum"),
@@ -48,63 +61,59 @@ def delta_pair_sums(
     )
 
 
-def _add(stored: DataFrame | None, delta: DataFrame, keys: list[str], cols: tuple[str, ...]) -> DataFrame:
-    if stored is None:
-        return delta
-    return stored.unionByName(delta).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
+def _added_up(changes: DataFrame, part: str, *more: str) -> DataFrame:
+    keys, sums = PARTS[part]
+    return changes.groupBy(*keys, *more).agg(*[F.sum(c).alias(c) for c in sums])
 
 
 class PairStatsStore:
     """Stored pair statistics that grow by merges."""
 
-    def __init__(self, path: str, block_rows: int = DEFAULT_BLOCK_ROWS):
+    def __init__(self, path: str, block_rows: int = DEFAULT_BLOCK_ROWS, most_changes: int = 30):
         self.store = VersionedStore(path)
         self.block_rows = block_rows
+        self.most_changes = most_changes
 
     def meta(self, spark: SparkSession) -> dict:
         return self.store.meta(spark)
 
-    def part(self, spark: SparkSession, name: str) -> DataFrame | None:
-        return self.store.read(spark, name)
-
-    def merge(
-        self,
-        spark: SparkSession,
-        ratings: DataFrame,
-        meta: dict,
-        extra_parts: dict[str, DataFrame] | None = None,
-        derived=None,
-    ) -> int:
-        """Merge valid ``(user_id, item, rating)`` rows; record ``meta`` with the new version.
-
-        ``derived`` maps the merged statistics to more parts to store with
-        the version (for example the current similarity table).
+    def merge(self, spark: SparkSession, ratings: DataFrame, meta: dict) -> int:
+        """Add the changes that valid ``(user_id, item, rating)`` rows make.
+
+        A ``day`` column, if there is one, tells to which day each change
+        belongs. ``meta`` is recorded with the new version.
         """
-        new_totals = user_item_totals(ratings, payload=())
-        old_totals = self.part(spark, "totals")
-        delta = delta_pair_sums(old_totals, new_totals, self.block_rows)
-        new_counts = new_totals.groupBy("item").agg(F.sum("n").alias("num_raters"))
-        parts = {
-            "totals": _add(old_totals, new_totals, ["user_id", "item"], ("n", "s", "ss")),
-            "counts": _add(self.part(spark, "counts"), new_counts, ["item"], ("num_raters",)),
-            "pairs": _add(self.part(spark, "pairs"), delta, ["item", "item2"], _SUMS),
-            **(extra_parts or {}),
+        if "day" not in ratings.columns:
+            ratings = ratings.withColumn("day", F.lit(None).cast("date"))
+        new_totals = user_item_totals(ratings, payload=(), by=("day",))
+        changes = {
+            "totals": new_totals,
+            "counts": new_totals.groupBy("item", "day").agg(F.sum("n").alias("num_raters")),
+            "pairs": delta_pair_sums(self.store.read(spark, "totals"), new_totals, self.block_rows),
         }
-        after = None
-        if derived is not None:
-            def after(read):
-                return derived(with_counts(read("pairs"), read("counts")))
-        return self.store.commit(spark, parts, meta, after)
+        version = self.store.commit(spark, add=changes, meta=meta)
+        if len(self.store.folders(spark, "pairs")) > self.most_changes:
+            version = self.compact(spark)
+        return version
+
+    def compact(self, spark: SparkSession) -> int:
+        """Replace all changes by one row per key, dated by its last change."""
+        compacted = {}
+        for part, (keys, sums) in PARTS.items():
+            changes = self.store.read(spark, part)
+            compacted[part] = changes.groupBy(*keys).agg(F.max("day").alias("day"), *[F.sum(c).alias(c) for c in sums])
+        return self.store.commit(spark, replace=compacted)
+
+    def changes(self, spark: SparkSession, day: dt.date) -> DataFrame | None:
+        """What the ratings of one day added to the pair sums, until they are compacted."""
+        pairs = self.store.read(spark, "pairs")
+        return None if pairs is None else _added_up(pairs.where(F.col("day") == F.lit(day)), "pairs")
 
     def statistics(self, spark: SparkSession) -> DataFrame | None:
-        """The stored pair statistics with both rater counts attached."""
-        pairs = self.part(spark, "pairs")
+        """The pair statistics after all merges, with both rater counts."""
+        pairs = self.store.read(spark, "pairs")
         if pairs is None:
             return None
-        return with_counts(pairs, self.part(spark, "counts"))
-
-
-def with_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Attach ``num_raters`` of both items to stored pair sums."""
-    c2 = counts.select(F.col("item").alias("item2"), F.col("num_raters").alias("num_raters2"))
-    return pairs.join(counts, "item").join(c2, "item2").select(*PAIR_STAT_COLUMNS)
+        counts = _added_up(self.store.read(spark, "counts"), "counts")
+        c2 = counts.select(F.col("item").alias("item2"), F.col("num_raters").alias("num_raters2"))
+        return _added_up(pairs, "pairs").join(counts, "item").join(c2, "item2").select(*PAIR_STAT_COLUMNS)

@@ -6,6 +6,9 @@ rating rows with ``item < item2`` (binary string order) are one co-rating
 
 How the work is laid out on the cluster:
 
+0. **Leave out what cannot pass.** An upper bound of each item's overlap,
+   from one grouped sum, keeps items below the overlap floor out of the join.
+
 1. **Pre-aggregate per (user, item).** The pair sums are additive, so the
    p*q co-ratings of two row groups reduce to products of per-group totals
    (count, sum, sum of squares). Repeated rows and re-ratings collapse
@@ -41,6 +44,8 @@ from pairwise.sources.workspace import saved_table
 
 # Items of one user handled by one join key before the user is split.
 DEFAULT_BLOCK_ROWS = 1024
+# What a field of tab-separated text cannot hold.
+BREAKS_TEXT = "[\t\r\n]"
 # The table of heavy users is broadcast only below this many rows.
 HEAVY_USERS_BROADCAST_ROWS = 1_000_000
 
@@ -210,21 +215,61 @@ def banded_totals(
     min_raters: int | None = None,
     max_raters: int | None = None,
     by: tuple[str, ...] = (),
+    min_intersection: int | None = None,
+    plain_text_items: bool = False,
 ) -> DataFrame:
     """Per-(user, item) totals with ``num_raters``, for items inside the support band.
 
     The totals are saved once, because the rater counts, the search for heavy
     users and the pairing all read them; ``ratings`` itself is read once. The
     rater count of an item is its number of rating rows, the sum of ``n``.
+
+    With ``min_intersection``, items that cannot share that many co-ratings
+    with any other item are left out, so they are never paired: see
+    :func:`most_co_ratings`. A floor no higher than ``min_raters`` is not worth
+    that search, because the support band has removed such items. With
+    ``plain_text_items``, an item of the band
+    that tab-separated text cannot hold stops the job here, before any pairing.
     """
     totals = saved_table(user_item_totals(ratings, payload=(), by=by), "totals")
-    counts = totals.groupBy(*by, "item").agg(F.sum("n").alias("num_raters"))
+    if min_intersection is None or min_intersection <= (min_raters or 1):
+        counts = totals.groupBy(*by, "item").agg(F.sum("n").alias("num_raters"))
+    else:
+        counts = most_co_ratings(totals, by)
     cond = F.lit(True)
     if min_raters is not None:
         cond = cond & (F.col("num_raters") >= F.lit(min_raters))
     if max_raters is not None:
         cond = cond & (F.col("num_raters") <= F.lit(max_raters))
-    return totals.join(counts.where(cond), [*by, "item"], "inner")
+    if plain_text_items:
+        _refuse_broken_items(counts.where(cond))
+    if "most_co_ratings" in counts.columns:
+        cond = cond & (F.col("most_co_ratings") >= F.lit(min_intersection))
+    return totals.join(counts.where(cond).drop("most_co_ratings"), [*by, "item"], "inner")
+
+
+def most_co_ratings(totals: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``(item, num_raters, most_co_ratings)``: an upper bound of the item's overlap with any other.
+
+    A user with n rows of the item and m rows of another adds n * m
+    co-ratings to their pair. m is neither above the user's largest row count
+    of any item nor above the rows that the user has of all other items, so
+    the smaller of the two bounds it, also where ratings are repeated. Users
+    who rated nothing else add nothing.
+    """
+    user = [*by, "user_id"]
+    largest = totals.groupBy(*user).agg(F.max("n").alias("_largest"), F.sum("n").alias("_rows"))
+    n = F.col("n")
+    return totals.select(*user, "item", "n").join(largest, user).groupBy(*by, "item").agg(
+        F.sum(n).alias("num_raters"),
+        F.sum(n * F.least(F.col("_largest"), F.col("_rows") - n)).alias("most_co_ratings"),
+    )
+
+
+def _refuse_broken_items(items: DataFrame) -> None:
+    broken = items.where(F.col("item").rlike(BREAKS_TEXT)).select("item").first()
+    if broken is not None:
+        raise ValueError(f"item {broken['item']!r} contains a tab or line break, so its pairs cannot be written as text")
 
 
 def overlap_floor(stats: DataFrame, min_intersection: int | None) -> DataFrame:

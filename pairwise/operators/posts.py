@@ -50,6 +50,20 @@ def is_checkin(text: Column, city: str = DEFAULT_CITY) -> Column:
     return text.contains(_CHECKIN_PREFIX) & text.contains(city) & text.rlike(checkin_pattern(city))
 
 
+def song_item(text: Column) -> Column:
+    """``song by artist`` of a song rating. A title that itself contains " by "
+    splits early but rejoins to the same text."""
+    return F.concat(F.regexp_extract(text, SONG_PATTERN, 1), F.lit(" by "), F.regexp_extract(text, SONG_PATTERN, 2))
+
+
+def review_film(text: Column) -> Column:
+    return F.regexp_extract(text, REVIEW_PATTERN, 1)
+
+
+def checkin_venue(text: Column, city: str = DEFAULT_CITY) -> Column:
+    return F.regexp_extract(text, checkin_pattern(city), 1)
+
+
 def looks_like_rating(text: Column) -> Column:
     cond = F.lit(False)
     for s in RATING_LIKE_SUBSTRINGS:
@@ -58,18 +72,12 @@ def looks_like_rating(text: Column) -> Column:
 
 
 def extract_song_ratings(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``(*keep, user_id, item, rating)`` from player posts; every match is kept.
-
-    The item is ``song + " by " + artist``; a title that itself contains
-    " by " splits early but rejoins to the same text.
-    """
+    """``(*keep, user_id, item, rating)`` from player posts; every match is kept."""
     t = F.col("text")
     return filter_posts(posts, SONG_TAG).where(t.rlike(SONG_PATTERN)).select(
         *keep,
         F.col("user_id").cast("long").alias("user_id"),
-        F.concat(
-            F.regexp_extract(t, SONG_PATTERN, 1), F.lit(" by "), F.regexp_extract(t, SONG_PATTERN, 2)
-        ).alias("item"),
+        song_item(t).alias("item"),
         F.regexp_extract(t, SONG_PATTERN, 3).cast("double").alias("rating"),
     )
 
@@ -80,7 +88,7 @@ def extract_review_ratings(posts: DataFrame, keep: tuple[str, ...] = ()) -> Data
     return posts.where(is_review_rating(t)).select(
         *keep,
         F.col("user_id").cast("long").alias("user_id"),
-        F.regexp_extract(t, REVIEW_PATTERN, 1).alias("item"),
+        review_film(t).alias("item"),
         F.regexp_extract(t, REVIEW_PATTERN, 2).cast("double").alias("rating"),
     )
 
@@ -93,11 +101,10 @@ def extract_checkins(
     The city is matched literally anywhere after the opening parenthesis.
     """
     t = F.col("text")
-    pattern = checkin_pattern(city)
     return posts.where(is_checkin(t, city)).select(
         *keep,
         F.col("user_id").cast("long").alias("user_id"),
-        F.regexp_extract(t, pattern, 1).alias("item"),
+        checkin_venue(t, city).alias("item"),
         F.lit(1.0).alias("rating"),
     )
 

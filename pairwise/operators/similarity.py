@@ -2,11 +2,11 @@
 
 The job, as one lazy plan:
 
-    ratings -> rater counts -> support band -> co-rating pairs
+    ratings -> rater counts -> support band, reachable overlap -> co-rating pairs
             -> pair statistics -> overlap floor -> four measures
 
-Items are counted on all valid rows and filtered before pairing; pairs are
-filtered after aggregation. Bounds are inclusive and ``None`` disables one.
+Items are counted on all valid rows and filtered before pairing, those that
+cannot reach the overlap floor included; pairs are filtered after aggregation. Bounds are inclusive and ``None`` disables one.
 """
 
 from __future__ import annotations
@@ -107,6 +107,7 @@ def item_similarities(
     prior_correlation: float = DEFAULT_PRIOR_CORRELATION,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     by: tuple[str, ...] = (),
+    plain_text_items: bool = False,
 ) -> DataFrame:
     """Score every pair of items sharing raters, under the given thresholds.
 
@@ -119,9 +120,13 @@ def item_similarities(
     With ``by`` columns the job runs independently within each of their
     values (for example per calendar quarter) in one distributed plan; the
     ``by`` columns lead the result.
+
+    Jobs that write their result as tab-separated text set
+    ``plain_text_items``: an item of the support band with a tab or line
+    break then raises an error before the pairing starts.
     """
     stats = item_pair_statistics(
-        ratings, min_raters, max_raters, min_intersection, block_rows, by
+        ratings, min_raters, max_raters, min_intersection, block_rows, by, plain_text_items
     )
     return score_pairs(stats, prior_count, prior_correlation, by)
 
@@ -133,12 +138,13 @@ def item_pair_statistics(
     min_intersection: int | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     by: tuple[str, ...] = (),
+    plain_text_items: bool = False,
 ) -> DataFrame:
     """Pair statistics of the items inside the support band, above the overlap floor."""
     ratings = ratings.select(
         *by, "user_id", F.col("item").cast("string").alias("item"), "rating"
     )
-    totals = banded_totals(ratings, min_raters, max_raters, by)
+    totals = banded_totals(ratings, min_raters, max_raters, by, min_intersection, plain_text_items)
     stats = pair_statistics_from_totals(totals, block_rows, by)
     return overlap_floor(stats, min_intersection)
 

@@ -13,14 +13,10 @@ from pyspark.sql import functions as F
 
 from pairwise.operators.ranking import item_neighbors
 from pairwise.operators.similarity import item_similarities
+from pairwise.sources.published import publish_similarities
 from pairwise.sources.tables import load_table
-from pairwise.sources.tsv import (
-    parse_rating_lines,
-    read_similarities_tsv,
-    rejected_rating_lines,
-    write_similarities_tsv,
-)
-from pairwise.sources.workspace import fresh_path, saved_table
+from pairwise.sources.tsv import parse_rating_lines, rejected_rating_lines
+from pairwise.sources.workspace import published_place, saved_table
 
 BOOK_THRESHOLDS = (2, 1000, 2)
 
@@ -40,23 +36,24 @@ def rejected_book_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved_table(rejected, "rejected_book_lines")
 
 
-def book_similarity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def book_similarity_scores(spark: SparkSession, tables_dir: str, plain_text_items: bool = False) -> DataFrame:
     ratings = parse_book_rating_lines(spark, tables_dir).select("user_id", "item", "rating")
-    return item_similarities(ratings, *BOOK_THRESHOLDS)
+    return item_similarities(ratings, *BOOK_THRESHOLDS, plain_text_items=plain_text_items)
 
 
-def book_similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Book job: parse the lines, score book pairs, write tab-separated text."""
-    path = fresh_path(spark, "book_similarities")
-    write_similarities_tsv(book_similarity_scores(spark, tables_dir), path)
-    return read_similarities_tsv(spark, path)
+def book_similarities(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """Book job: parse the lines, score book pairs and publish them as tab-separated text.
+
+    A rerun replaces the whole earlier result in ``place``.
+    """
+    sims = book_similarity_scores(spark, tables_dir, plain_text_items=True)
+    return publish_similarities(spark, place or published_place(spark), "book", sims)
 
 
-def export_similarities_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The book job's result written as text and read back by position."""
-    path = fresh_path(spark, "export_similarities_tsv")
-    write_similarities_tsv(book_similarity_scores(spark, tables_dir), path)
-    return read_similarities_tsv(spark, path)
+def export_similarities_tsv(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """The book job's result as an export of its own, read back by position."""
+    sims = book_similarity_scores(spark, tables_dir, plain_text_items=True)
+    return publish_similarities(spark, place or published_place(spark), "book-export", sims)
 
 
 def book_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Movie pair statistics kept up to date by merging days of new ratings.
 
 Valid ratings are grouped by the UTC day of ``rated_at``. A merge takes the
-days after the last merged day (up to a limit), folds them into the stored
-statistics and records the last day it merged, so rerunning a day that was
-already merged changes nothing and a failed merge leaves the previous
+days after the last merged day (up to a limit), adds each day's own changes to
+the stored ones and records the last day it merged, so rerunning a day that
+was already merged changes nothing and a failed merge leaves the previous
 version in place. A daily scheduler merges one day at a time; a backfill
-catches up on many days per merge.
+finds the changes of many days in one job.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def merge_pending_days(
 ) -> list[dt.date]:
     """Merge every day after the store's last merged day, ``days_per_merge`` at a time.
 
-    ``ratings`` holds valid ``(user_id, item, rating, day)`` rows. Returns
+    ``ratings`` holds exactly the columns of valid ``(user_id, item, rating, day)`` rows. Returns
     the last day of each merge that ran.
     """
     last = store.meta(spark).get("last_day")
@@ -51,7 +51,7 @@ def merge_pending_days(
     while start <= span["hi"]:
         end = min(start + dt.timedelta(days=days_per_merge - 1), span["hi"])
         batch = pending.where(F.col("day").between(F.lit(start), F.lit(end)))
-        store.merge(spark, batch.select("user_id", "item", "rating"), {"last_day": end.isoformat()})
+        store.merge(spark, batch, {"last_day": end.isoformat()})
         merged.append(end)
         start = end + dt.timedelta(days=1)
     return merged

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairwise.functions.measures import pearson_correlation, rank_key
-from pairwise.functions.time import utc_day, utc_instant, utc_quarter
+from pairwise.functions.time import utc_instant, utc_quarter
 from pairwise.operators import pairs as P
 from pairwise.operators.current import CurrentRatingsStore
 from pairwise.operators.ranking import (
@@ -31,15 +31,14 @@ from pairwise.operators.ratings import (
     with_rater_counts,
 )
 from pairwise.operators.similarity import (
-    SIMILARITY_COLUMNS,
     item_pair_statistics,
     item_similarities,
     score_pairs,
     target_pair_statistics,
 )
+from pairwise.sources.published import publish_similarities
 from pairwise.sources.tables import load_table
-from pairwise.sources.tsv import read_similarities_tsv, write_similarities_tsv
-from pairwise.sources.workspace import fresh_path
+from pairwise.sources.workspace import fresh_path, published_place
 
 
 def load_movie_ratings(
@@ -136,10 +135,12 @@ def movie_item_similarities(
     min_raters: int | None = 3,
     max_raters: int | None = 10000,
     min_intersection: int | None = 50,
+    plain_text_items: bool = False,
 ) -> DataFrame:
     """The generic similarity job on movie ratings (defaults 3 / 10000 / 50)."""
+    ratings = load_movie_ratings(spark, tables_dir)
     return item_similarities(
-        load_movie_ratings(spark, tables_dir), min_raters, max_raters, min_intersection
+        ratings, min_raters, max_raters, min_intersection, plain_text_items=plain_text_items
     )
 
 
@@ -173,27 +174,17 @@ def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_neighbors(sims, "cosine_similarity", 10)
 
 
-def _written_similarities(
-    spark: SparkSession, sims: DataFrame, job: str, names: tuple[str, ...] = SIMILARITY_COLUMNS
-) -> DataFrame:
-    """Write the job's result as tab-separated text and return it as read back."""
-    path = fresh_path(spark, job)
-    write_similarities_tsv(sims, path)
-    return read_similarities_tsv(spark, path, names)
-
-
-def item_similarities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The generic job with its default thresholds, written as tab-separated text."""
-    return _written_similarities(
-        spark, movie_item_similarities(spark, tables_dir), "item_similarities"
-    )
+def item_similarities_job(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """The generic job with its default thresholds, published as tab-separated text in ``place``."""
+    sims = movie_item_similarities(spark, tables_dir, plain_text_items=True)
+    return publish_similarities(spark, place or published_place(spark), "item", sims)
 
 
-def movie_similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every movie pair sharing a rater, scored four ways, no thresholds; written as text."""
-    sims = movie_item_similarities(spark, tables_dir, None, None, None)
-    names = ("movie", "movie2", *SIMILARITY_COLUMNS[2:])
-    return _written_similarities(spark, sims, "movie_similarities", names)
+def movie_similarities(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """Every movie pair sharing a rater, scored four ways, no thresholds; published as text in ``place``."""
+    sims = movie_item_similarities(spark, tables_dir, None, None, None, plain_text_items=True)
+    written = publish_similarities(spark, place or published_place(spark), "movie", sims)
+    return written.withColumnsRenamed({"item": "movie", "item2": "movie2"})
 
 
 def user_similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,19 +204,11 @@ def latest_movie_ratings_view(spark: SparkSession, tables_dir: str) -> DataFrame
 def latest_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current ratings, merged into a stored table keyed by user and movie.
 
-    The history is loaded as a backfill: one merge per calendar year of
-    rating time, in order, into a new store. Later batches would be merged
+    The history goes into a new store as one batch; later batches are merged
     the same way as they arrive.
     """
-    ratings = load_movie_ratings(spark, tables_dir, keep=("rated_at",))
     store = CurrentRatingsStore(fresh_path(spark, "latest_movie_ratings"))
-    year = F.year(utc_day("rated_at"))
-    bounds = ratings.agg(F.min(year).alias("lo"), F.max(year).alias("hi")).first()
-    if bounds["lo"] is None:
-        store.merge(spark, ratings)
-    else:
-        for y in range(bounds["lo"], bounds["hi"] + 1):
-            store.merge(spark, ratings.where(year == F.lit(y)))
+    store.merge(spark, load_movie_ratings(spark, tables_dir, keep=("rated_at",)))
     return store.read(spark)
 
 

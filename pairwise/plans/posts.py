@@ -20,14 +20,10 @@ from pairwise.operators.pairs import user_pair_load
 from pairwise.operators.ranking import item_neighbors, user_recommendations
 from pairwise.operators.ratings import distinct_ratings, rater_counts, support_band, with_rater_counts
 from pairwise.operators.similarity import item_similarities
+from pairwise.sources.published import publish_similarities
 from pairwise.sources.tables import load_table
-from pairwise.sources.tsv import (
-    read_ratings_back,
-    read_similarities_tsv,
-    write_ratings_tsv,
-    write_similarities_tsv,
-)
-from pairwise.sources.workspace import fresh_path, saved_table
+from pairwise.sources.tsv import read_ratings_back, write_ratings_tsv
+from pairwise.sources.workspace import fresh_path, published_place, saved_table
 
 # Thresholds (min_raters, max_raters, min_intersection) of the post jobs.
 SONG_THRESHOLDS = (2, 1000, 5)
@@ -225,55 +221,55 @@ def song_user_pair_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- similarity jobs
 
 
-def _written(spark: SparkSession, sims: DataFrame, job: str) -> DataFrame:
-    path = fresh_path(spark, job)
-    write_similarities_tsv(sims, path)
-    return read_similarities_tsv(spark, path)
-
-
-def song_similarity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return item_similarities(song_ratings(spark, tables_dir), *SONG_THRESHOLDS)
+def song_similarity_scores(spark: SparkSession, tables_dir: str, plain_text_items: bool = False) -> DataFrame:
+    return item_similarities(
+        song_ratings(spark, tables_dir), *SONG_THRESHOLDS, plain_text_items=plain_text_items
+    )
 
 
-def review_similarity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return item_similarities(review_ratings(spark, tables_dir), *REVIEW_THRESHOLDS)
+def review_similarity_scores(spark: SparkSession, tables_dir: str, plain_text_items: bool = False) -> DataFrame:
+    return item_similarities(
+        review_ratings(spark, tables_dir), *REVIEW_THRESHOLDS, plain_text_items=plain_text_items
+    )
 
 
-def checkin_similarity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return item_similarities(checkin_visits(spark, tables_dir), *CHECKIN_THRESHOLDS)
+def checkin_similarity_scores(spark: SparkSession, tables_dir: str, plain_text_items: bool = False) -> DataFrame:
+    return item_similarities(
+        checkin_visits(spark, tables_dir), *CHECKIN_THRESHOLDS, plain_text_items=plain_text_items
+    )
 
 
-def song_similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Song job: song pairs scored from player posts (2 / 1000 / 5), written as text."""
-    return _written(spark, song_similarity_scores(spark, tables_dir), "song_similarities")
+def song_similarities(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """Song job: song pairs scored from player posts (2 / 1000 / 5), published as text in ``place``."""
+    sims = song_similarity_scores(spark, tables_dir, plain_text_items=True)
+    return publish_similarities(spark, place or published_place(spark), "song", sims)
 
 
-def song_similarities_distinct_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The song job on distinct (user, song, stars) triples, written as text.
+def song_similarities_distinct_posts(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """The song job on distinct (user, song, stars) triples, published as text in ``place``.
 
     Repeated deliveries, re-posts and an account that rates the same song over
     and over then add nothing to the co-ratings.
     """
-    sims = item_similarities(distinct_song_ratings(spark, tables_dir), *SONG_THRESHOLDS)
-    return _written(spark, sims, "song_similarities_distinct_posts")
+    ratings = distinct_song_ratings(spark, tables_dir)
+    sims = item_similarities(ratings, *SONG_THRESHOLDS, plain_text_items=True)
+    return publish_similarities(spark, place or published_place(spark), "song-distinct", sims)
 
 
-def review_similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Review job: film pairs scored from distinct review triples (2 / 1000 / 2), written as text."""
-    return _written(spark, review_similarity_scores(spark, tables_dir), "review_similarities")
+def review_similarities(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """Review job: film pairs scored from distinct review triples (2 / 1000 / 2), published as text."""
+    sims = review_similarity_scores(spark, tables_dir, plain_text_items=True)
+    return publish_similarities(spark, place or published_place(spark), "review", sims)
 
 
-def checkin_similarities(spark: SparkSession, tables_dir: str) -> DataFrame:
+def checkin_similarities(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
     """Check-in job: saves the distinct visits as a side output, then scores
-    venue pairs (2 / 1000 / 2) and writes them as text."""
-    run = fresh_path(spark, "checkin_similarities")
-    visits_path = f"{run}/visits"
+    venue pairs (2 / 1000 / 2) and publishes them as text."""
+    visits_path = fresh_path(spark, "checkin_visits")
     write_ratings_tsv(checkin_visits(spark, tables_dir), visits_path)
     visits = read_ratings_back(spark, visits_path, "long")
-    sims = item_similarities(visits, *CHECKIN_THRESHOLDS)
-    path = f"{run}/similarities"
-    write_similarities_tsv(sims, path)
-    return read_similarities_tsv(spark, path)
+    sims = item_similarities(visits, *CHECKIN_THRESHOLDS, plain_text_items=True)
+    return publish_similarities(spark, place or published_place(spark), "checkin", sims)
 
 
 def export_checkins_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:

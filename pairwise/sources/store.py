@@ -1,13 +1,19 @@
-"""A stored table that is updated by merges.
+"""A stored table that is replaced or extended without ever being half written.
 
-Each merge writes a complete new version of the table's parts (Parquet
-folders) into a folder of its own and then a small marker, a one-line
-JSON text table naming the version's sequence number and folder. Readers
-take the committed version with the highest sequence number, so a merge
-that fails halfway leaves the previous version in place and a version is
-never read while it is being written. Nothing is ever deleted or
-overwritten: a folder left by a failed merge is ignored, and the next merge
-writes to a new folder. One writer per store is assumed.
+A store is a folder that its owner names once. Each commit writes its data
+into a new subfolder and then a small marker, a one-line JSON text table that
+lists, for every part of the store, the subfolders that now make it up:
+
+* **replace** a part: readers switch from the old rows to the new ones when the
+  marker appears, so the earlier result stays readable until the new one is
+  complete;
+* **add** to a part: only the new rows are written, and readers get them
+  together with all earlier ones. Tables that grow by merging batches keep
+  their changes this way and are compacted now and then.
+
+A commit that fails halfway leaves no marker, so nobody reads its data.
+Nothing is deleted: replaced subfolders remain until the owner of the folder
+clears them. One writer per store is assumed.
 
 Everything goes through Spark's own readers and writers, so the store can
 live on any file system the cluster uses.
@@ -26,21 +32,33 @@ from pyspark.sql import functions as F
 _MARKER = "_committed"
 
 
+def _write_parquet(df: DataFrame, path: str) -> None:
+    df.write.mode("errorifexists").parquet(path)
+
+
+def _read_parquet(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.parquet(*paths)
+
+
 class VersionedStore:
-    """Versions of a set of named Parquet parts under one folder."""
+    """Named parts under one folder; Parquet unless another writer and reader are given."""
 
-    def __init__(self, path: str):
+    def __init__(
+        self,
+        path: str,
+        write: Callable[[DataFrame, str], None] = _write_parquet,
+        read: Callable[[SparkSession, list[str]], DataFrame] = _read_parquet,
+    ):
         self.path = path.rstrip("/")
+        self._write = write
+        self._read = read
 
-    def _markers(self, spark: SparkSession) -> list[dict]:
+    def _latest(self, spark: SparkSession) -> dict | None:
         try:
             lines = spark.read.text(f"{self.path}/v*/{_MARKER}").select(F.col("value")).collect()
         except AnalysisException:
-            return []
-        return [json.loads(r.value) for r in lines]
-
-    def _latest(self, spark: SparkSession) -> dict | None:
-        markers = self._markers(spark)
+            return None
+        markers = [json.loads(r.value) for r in lines]
         return max(markers, key=lambda m: m["version"]) if markers else None
 
     def latest_version(self, spark: SparkSession) -> int | None:
@@ -51,34 +69,39 @@ class VersionedStore:
         latest = self._latest(spark)
         return {} if latest is None else latest["meta"]
 
-    def read(self, spark: SparkSession, part: str) -> DataFrame | None:
+    def folders(self, spark: SparkSession, part: str) -> list[str]:
+        """The subfolders that make up ``part`` now, oldest first."""
         latest = self._latest(spark)
-        if latest is None:
-            return None
-        return spark.read.parquet(f"{latest['folder']}/{part}")
+        return [] if latest is None else latest["parts"].get(part, [])
+
+    def read(self, spark: SparkSession, part: str) -> DataFrame | None:
+        folders = self.folders(spark, part)
+        return self._read(spark, folders) if folders else None
 
     def commit(
         self,
         spark: SparkSession,
-        parts: dict[str, DataFrame],
-        meta: dict,
-        derived: Callable[[Callable[[str], DataFrame]], dict[str, DataFrame]] | None = None,
+        replace: dict[str, DataFrame] | None = None,
+        add: dict[str, DataFrame] | None = None,
+        meta: dict | None = None,
     ) -> int:
-        """Write all parts as the next version, then its marker.
+        """Write the given parts, then the marker that makes them current.
 
-        ``derived``, if given, receives a reader of the parts just written
-        and returns more parts computed from them, written before the marker.
+        Parts that are not named stay as they are, and so does ``meta`` when
+        none is given. Returns the new version number.
         """
-        version = (self.latest_version(spark) or 0) + 1
+        latest = self._latest(spark) or {"version": 0, "parts": {}, "meta": {}}
+        version = latest["version"] + 1
         folder = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        for name, df in parts.items():
-            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-        if derived is not None:
-            written = derived(lambda name: spark.read.parquet(f"{folder}/{name}"))
-            for name, df in written.items():
-                df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-        marker = json.dumps({"version": version, "folder": folder, "meta": meta})
-        spark.createDataFrame([(marker,)], "value string").coalesce(1).write.mode(
+        parts = dict(latest["parts"])
+        for name, df in (replace or {}).items():
+            self._write(df, f"{folder}/{name}")
+            parts[name] = [f"{folder}/{name}"]
+        for name, df in (add or {}).items():
+            self._write(df, f"{folder}/{name}")
+            parts[name] = [*parts.get(name, []), f"{folder}/{name}"]
+        marker = {"version": version, "parts": parts, "meta": latest["meta"] if meta is None else meta}
+        spark.createDataFrame([(json.dumps(marker),)], "value string").coalesce(1).write.mode(
             "errorifexists"
         ).text(f"{folder}/{_MARKER}")
         return version

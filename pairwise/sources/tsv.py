@@ -120,7 +120,7 @@ def write_similarities_tsv(sims: DataFrame, path: str, mode: str = "errorifexist
 
 
 def read_similarities_tsv(
-    spark: SparkSession, path: str, names: tuple[str, ...] = SIMILARITY_COLUMNS
+    spark: SparkSession, path: str | list[str], names: tuple[str, ...] = SIMILARITY_COLUMNS
 ) -> DataFrame:
     """Read a folder written by :func:`write_similarities_tsv`."""
     fields = F.split(F.col("value"), "\t", -1)

@@ -43,6 +43,11 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return job_output_path(spark, *parts, uuid.uuid4().hex)
 
 
+def published_place(spark: SparkSession) -> str:
+    """Where jobs publish their results unless their caller names another place."""
+    return job_output_path(spark, "published")
+
+
 def saved_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder of the workspace and read it back.
 

@@ -7,7 +7,7 @@ delivery and the watermark cannot pass rows that are still to be read.
 Every job keeps its progress in a checkpoint folder, so it can be stopped
 and restarted at any point: sources resume from the last committed offset,
 operator state is restored, and sinks are exactly-once (the file sink's
-own log, or ``foreachBatch`` merges into stored tables that skip a batch id
+own log, or ``foreachBatch`` additions to stored tables that skip a batch id
 they have already committed).
 
 Event time for watermarks is ``received_at``: the feed delivers in that
@@ -18,10 +18,11 @@ and rows received later than that do not count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pairwise.operators import posts as X
 from pairwise.operators.incremental import PairStatsStore
@@ -29,10 +30,11 @@ from pairwise.operators.ranking import top_k_per_group
 from pairwise.operators.similarity import score_pairs
 from pairwise.sources.store import VersionedStore
 from pairwise.sources.tables import POSTS_SCHEMA
-from pairwise.streaming.state import CLOSED_SCHEMA, COUNT_STATE, count_until_close
 
 # How far out of order the feed may deliver before rows count as late.
 FEED_DELAY = "1 hour"
+# Micro-batches whose counts are kept apart before they are compacted.
+MOST_CHANGES = 30
 
 
 def read_feed(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -102,144 +104,192 @@ def _once_per_batch(store: VersionedStore, spark: SparkSession, batch_id: int, c
 
 
 def start_song_rater_counts(feed: DataFrame, store_dir: str, checkpoint_dir: str, trigger_once: bool = True):
-    """Running count of song ratings per song (every delivery counts), upserted into a table."""
-    counts = X.extract_song_ratings(feed).groupBy("item").agg(F.count(F.lit(1)).alias("num_raters"))
+    """Running count of song ratings per song (every delivery counts).
+
+    Each micro-batch adds its own counts to the store, whatever the number of
+    songs counted before; :func:`song_rater_counts` adds them up.
+    """
+    songs = X.extract_song_ratings(feed).select("item")
     store = VersionedStore(store_dir)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if not _once_per_batch(store, spark, batch_id, checkpoint_dir):
             return
-        stored = store.read(spark, "counts")
-        merged = batch if stored is None else stored.join(batch, "item", "left_anti").unionByName(batch)
-        store.commit(spark, {"counts": merged}, {"batch_id": batch_id, "checkpoint": checkpoint_dir})
+        meta = {"batch_id": batch_id, "checkpoint": checkpoint_dir}
+        store.commit(spark, add={"counts": _song_counts(batch, F.count(F.lit(1)))}, meta=meta)
+        if len(store.folders(spark, "counts")) > MOST_CHANGES:
+            store.commit(spark, replace={"counts": song_rater_counts(spark, store_dir)})
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, trigger_once)
+    return _run(songs.writeStream.foreachBatch(add), checkpoint_dir, trigger_once)
 
 
-def start_review_similarities(
-    feed: DataFrame,
-    store_dir: str,
-    checkpoint_dir: str,
-    thresholds: tuple[int, int, int] = (2, 1000, 2),
-    trigger_once: bool = True,
-):
-    """Keep film similarities current as review posts arrive.
-
-    Each micro-batch's new distinct (user, film, stars) triples are merged
-    into stored pair statistics; the similarity table is then rewritten
-    from them under the thresholds, so pairs whose films leave the support
-    band as counts grow drop out. Every merge writes a full new version of
-    the stored statistics, so the trigger interval trades freshness for
-    rewrite cost.
+def _song_counts(rows: DataFrame, count: Column) -> DataFrame:
+    return rows.groupBy("item").agg(count.alias("num_raters"))
+
+
+def song_rater_counts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """``(item, num_raters)`` as of the last micro-batch of :func:`start_song_rater_counts`."""
+    return _song_counts(VersionedStore(store_dir).read(spark, "counts"), F.sum("num_raters"))
+
+
+REVIEW_THRESHOLDS = (2, 1000, 2)
+
+
+def start_review_similarities(feed: DataFrame, store_dir: str, checkpoint_dir: str, trigger_once: bool = True):
+    """Keep film pair statistics current as review posts arrive.
+
+    Each micro-batch adds the changes that its new distinct (user, film, stars)
+    triples make; :func:`review_similarities` scores the pairs from them.
     """
     # Distinct triples are remembered in the stream's own state store, so
     # each micro-batch hands on only triples never seen before.
     reviews = X.extract_review_ratings(feed).dropDuplicates(["user_id", "item", "rating"])
     store = PairStatsStore(store_dir)
-    lo, hi, k = thresholds
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if not _once_per_batch(store.store, spark, batch_id, checkpoint_dir):
             return
-
-        def similarities(stats: DataFrame) -> dict[str, DataFrame]:
-            current = stats.where(
-                F.col("num_raters").between(lo, hi)
-                & F.col("num_raters2").between(lo, hi)
-                & (F.col("size") >= k)
-            )
-            return {"similarities": score_pairs(current)}
-
         triples = batch.select("user_id", "item", "rating").persist()
         try:
-            store.merge(spark, triples, {"batch_id": batch_id, "checkpoint": checkpoint_dir}, derived=similarities)
+            store.merge(spark, triples, {"batch_id": batch_id, "checkpoint": checkpoint_dir})
         finally:
             triples.unpersist()
 
     return _run(reviews.writeStream.foreachBatch(merge), checkpoint_dir, trigger_once)
 
 
-# ---------------------------------------------------------------- closing buckets
-
-def counts_when_closed(rows: DataFrame) -> DataFrame:
-    """``(bucket, item, close_ms, n)``: rows per key, emitted once after ``close_ms``.
+def review_similarities(
+    spark: SparkSession, store_dir: str, thresholds: tuple[int, int, int] = REVIEW_THRESHOLDS
+) -> DataFrame:
+    """Film similarities as of the last micro-batch of :func:`start_review_similarities`.
 
-    ``rows`` carries a watermark and the key columns ``bucket`` (a number
-    naming the calendar bucket), ``item`` and ``close_ms``. State is one
-    counter per key.
+    Films that leave the support band as their counts grow drop out here, so
+    the stored statistics never have to be rewritten for it.
     """
-    return rows.groupBy("bucket", "item", "close_ms").applyInPandasWithState(
-        count_until_close,
-        CLOSED_SCHEMA,
-        COUNT_STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    lo, hi, k = thresholds
+    stats = PairStatsStore(store_dir).statistics(spark)
+    in_band = F.col("num_raters").between(lo, hi) & F.col("num_raters2").between(lo, hi)
+    return score_pairs(stats.where(in_band & (F.col("size") >= k)))
 
 
+# ---------------------------------------------------------------- closing buckets
+
 _HOUR_US = 3_600_000_000
 _DAY_US = 86_400_000_000
 
 
-def start_hourly_song_charts(feed: DataFrame, sink_dir: str, checkpoint_dir: str, trigger_once: bool = True):
-    """Per posting hour and song, the ratings counted, written once per hour when it closes.
-
-    Ratings come from distinct post ids. A rating counts for its posting
-    hour if it was received at most one hour after the hour ended. The sink
-    is the exactly-once file sink; :func:`rank_hourly_charts` turns it into
-    the ten most rated songs per hour.
+def _start_closing(
+    posts: DataFrame,
+    keys: list[str],
+    summarize: Callable[[DataFrame], DataFrame],
+    store_dir: str,
+    checkpoint_dir: str,
+    delay_us: int,
+    trigger_once: bool,
+) -> StreamingQuery:
+    """Count posts per calendar bucket; summarize each bucket once, when it closes.
+
+    ``posts`` holds every post of the feed with ``received_at``, ``bucket``,
+    ``close_us`` and ``keys``; ``bucket`` is null for posts that only move time
+    forward. A post counts if it was received by ``close_us``. The bucket closes
+    once the feed has been read to ``delay_us`` beyond that time.
+
+    The store has two parts: ``open`` holds the counts of buckets that are still
+    open, ``closed`` what ``summarize`` made of the others. One commit writes
+    both, with the number of the micro-batch, so a restart repeats nothing.
     """
-    songs = X.extract_song_ratings(without_redeliveries(feed), keep=("posted_at", "received_at"))
-    hour_us = F.floor(F.unix_micros("posted_at") / F.lit(_HOUR_US)) * F.lit(_HOUR_US)
-    close_us = hour_us + F.lit(2 * _HOUR_US)
-    counted = songs.select(
-        hour_us.cast("long").alias("bucket"),
-        "item",
-        (close_us / 1000).cast("long").alias("close_ms"),
-        "received_at",
-    ).where(F.unix_micros("received_at") <= close_us)
-    closed = counts_when_closed(counted).select(
-        F.timestamp_micros("bucket").alias("hour_start"), "item", F.col("n").alias("ratings")
-    )
-    return _run(closed.writeStream.format("parquet").option("path", sink_dir).outputMode("append"),
-                checkpoint_dir, trigger_once)
+    store = VersionedStore(store_dir)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if not _once_per_batch(store, spark, batch_id, checkpoint_dir):
+            return
+        before = store.meta(spark)
+        rows = batch.persist()
+        try:
+            received = F.unix_micros("received_at")
+            latest = rows.agg(F.max(received)).first()[0]
+            read_to = max(before.get("read_to", 0), latest or 0)
+            closed_to = read_to - delay_us
+            counts = rows.where(
+                F.col("bucket").isNotNull()
+                & (received <= F.col("close_us"))
+                & (F.col("close_us") >= before.get("read_to", 0) - delay_us)
+            ).groupBy("bucket", "close_us", *keys).agg(F.count(F.lit(1)).alias("n"))
+            meta = {"batch_id": batch_id, "checkpoint": checkpoint_dir, "read_to": read_to}
+            stored = store.read(spark, "open")
+            still_open = counts if stored is None else stored.unionByName(counts)
+            closing = F.col("close_us") < closed_to
+            if still_open.where(closing).isEmpty():
+                store.commit(spark, add={"open": counts}, meta=meta)
+            else:
+                store.commit(
+                    spark,
+                    replace={"open": still_open.where(~closing)},
+                    add={"closed": summarize(still_open.where(closing))},
+                    meta=meta,
+                )
+        finally:
+            rows.unpersist()
 
+    return _run(posts.writeStream.foreachBatch(advance), checkpoint_dir, trigger_once)
 
-def rank_hourly_charts(closed: DataFrame, k: int = 10) -> DataFrame:
-    """``(hour_start, rank, item, ratings)``: the k most rated songs of each closed hour."""
-    ranked = top_k_per_group(
-        closed, ["hour_start"], [F.col("ratings").desc(), F.col("item").asc()], k
+
+def closed_buckets(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The rows of all buckets that have closed so far."""
+    return VersionedStore(store_dir).read(spark, "closed")
+
+
+def start_hourly_song_charts(
+    feed: DataFrame, store_dir: str, checkpoint_dir: str, trigger_once: bool = True, k: int = 10
+):
+    """``(hour_start, rank, item, ratings)``: the k most rated songs per posting hour.
+
+    Ratings come from distinct post ids. A rating counts for its posting hour if
+    it was received at most one hour after the hour ended. An hour's ranks are
+    written once, when it closes.
+    """
+    posts = without_redeliveries(feed)
+    hour_us = (F.floor(F.unix_micros("posted_at") / F.lit(_HOUR_US)) * F.lit(_HOUR_US)).cast("long")
+    is_song = F.coalesce(X.is_song_rating(F.col("text")), F.lit(False))
+    timed = posts.select(
+        "received_at",
+        F.when(is_song, hour_us).alias("bucket"),
+        (hour_us + F.lit(2 * _HOUR_US)).alias("close_us"),
+        F.when(is_song, X.song_item(F.col("text"))).alias("item"),
     )
-    return ranked.select("hour_start", "rank", "item", "ratings")
 
+    def rank(closed: DataFrame) -> DataFrame:
+        counts = closed.groupBy("bucket", "item").agg(F.sum("n").alias("ratings"))
+        ranked = top_k_per_group(counts, ["bucket"], [F.col("ratings").desc(), F.col("item").asc()], k)
+        return ranked.select(F.timestamp_micros("bucket").alias("hour_start"), "rank", "item", "ratings")
 
-DAY_LATENESS = "3 days"
+    return _start_closing(timed, ["item"], rank, store_dir, checkpoint_dir, _HOUR_US, trigger_once)
 
 
 def start_daily_venue_visitors(
-    feed: DataFrame, sink_dir: str, checkpoint_dir: str, city: str = "New York", trigger_once: bool = True
+    feed: DataFrame, store_dir: str, checkpoint_dir: str, city: str = "New York", trigger_once: bool = True
 ):
-    """Per posting day and venue, distinct visitors, written once per day when it closes.
+    """``(day, item, visitors)``: distinct visitors per posting day and venue, written when the day closes.
 
     A visit counts for its posting day if it was received before the end of
-    the second day after it. Visits are deduplicated on (day, venue, user)
-    while the day is open, then counted.
+    the second day after it. Repeated deliveries cannot change the number of
+    distinct visitors, so they are not looked for.
     """
-    # Repeated deliveries cannot change a distinct-visitor count, so they are
-    # dropped first. That stateful step also keeps the extraction's filters
-    # above the watermark, so rows that are not visits still move time forward.
-    timed = without_redeliveries(feed, DAY_LATENESS)
-    visits = X.extract_checkins(timed, city, keep=("posted_at", "received_at"))
     day = F.floor(F.unix_micros("posted_at") / F.lit(_DAY_US)).cast("long")
-    close_us = (day + F.lit(3)) * F.lit(_DAY_US)
-    dated = visits.select(
-        day.alias("bucket"), "item", "user_id", (close_us / 1000).cast("long").alias("close_ms"), "received_at"
-    ).where(F.unix_micros("received_at") < close_us)
-    distinct = dated.dropDuplicatesWithinWatermark(["bucket", "item", "user_id"])
-    closed = counts_when_closed(distinct.drop("user_id")).select(
-        F.date_from_unix_date(F.col("bucket").cast("int")).alias("day"), "item", F.col("n").alias("visitors")
+    is_visit = F.coalesce(X.is_checkin(F.col("text"), city), F.lit(False))
+    timed = feed.select(
+        "received_at",
+        F.when(is_visit, day).alias("bucket"),
+        ((day + F.lit(3)) * F.lit(_DAY_US) - F.lit(1)).alias("close_us"),
+        F.when(is_visit, X.checkin_venue(F.col("text"), city)).alias("item"),
+        F.when(is_visit, F.col("user_id")).alias("user_id"),
     )
-    return _run(closed.writeStream.format("parquet").option("path", sink_dir).outputMode("append"),
-                checkpoint_dir, trigger_once)
+
+    def count(closed: DataFrame) -> DataFrame:
+        visitors = closed.groupBy("bucket", "item").agg(F.countDistinct("user_id").alias("visitors"))
+        return visitors.select(F.date_from_unix_date(F.col("bucket").cast("int")).alias("day"), "item", "visitors")
+
+    return _start_closing(timed, ["item", "user_id"], count, store_dir, checkpoint_dir, _HOUR_US, trigger_once)

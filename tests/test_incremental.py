@@ -34,3 +34,25 @@ def test_current_ratings_merge_in_any_split(spark, sf001, tmp_path):
     store.merge(spark, ratings.where(F.col("rated_at") >= cut))
     store.merge(spark, ratings.where(F.col("rated_at") < cut))
     assert_same_rows(store.read(spark), duck(sf001), movies_sql.LATEST_MOVIE_RATINGS)
+
+
+def test_a_merge_keeps_each_days_changes_until_they_are_compacted(spark, tmp_path):
+    day = dt.date(2025, 1, 1)
+    rows = [("u", "a", 4.0, 0), ("u", "b", 2.0, 0), ("v", "a", 1.0, 1), ("u", "c", 5.0, 2), ("v", "b", 3.0, 2)]
+    ratings = spark.createDataFrame(
+        [(u, i, r, day + dt.timedelta(days=d)) for u, i, r, d in rows], "user_id string, item string, rating double, day date"
+    )
+    store = PairStatsStore(str(tmp_path / "store"), most_changes=2)
+    incremental.merge_pending_days(spark, store, ratings, day + dt.timedelta(days=1), days_per_merge=9)
+    incremental.merge_pending_days(spark, store, ratings)
+
+    def sizes(df):
+        return {(r["item"], r["item2"]): r["size"] for r in df.collect()}
+
+    assert sizes(store.changes(spark, day)) == {("a", "b"): 1}
+    assert sizes(store.changes(spark, day + dt.timedelta(days=1))) == {}
+    assert sizes(store.changes(spark, day + dt.timedelta(days=2))) == {("a", "b"): 1, ("a", "c"): 1, ("b", "c"): 1}
+    before = sizes(store.statistics(spark))
+    store.merge(spark, ratings.limit(0), {"last_day": "2025-01-04"})
+    assert len(store.store.folders(spark, "pairs")) == 1
+    assert sizes(store.statistics(spark)) == before == {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 1}

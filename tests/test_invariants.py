@@ -50,12 +50,22 @@ def test_partitioning_and_row_order_do_not_matter(spark, sf001):
 def test_store_reads_only_committed_versions(spark, tmp_path):
     store = VersionedStore(str(tmp_path / "t"))
     assert store.latest_version(spark) is None and store.meta(spark) == {}
-    store.commit(spark, {"p": spark.range(3)}, {"note": "first"})
-    store.commit(spark, {"p": spark.range(5)}, {"note": "second"})
+    store.commit(spark, {"p": spark.range(3)}, meta={"note": "first"})
+    store.commit(spark, {"p": spark.range(5)}, meta={"note": "second"})
     # A version folder without its marker (a merge that died) is ignored.
     spark.range(7).write.parquet(str(tmp_path / "t" / "v000003-dead" / "p"))
     assert store.latest_version(spark) == 2
     assert store.meta(spark)["note"] == "second"
     assert store.read(spark, "p").count() == 5
-    store.commit(spark, {"p": spark.range(2)}, {"note": "third"})
+    store.commit(spark, {"p": spark.range(2)}, meta={"note": "third"})
     assert store.latest_version(spark) == 3 and store.read(spark, "p").count() == 2
+
+
+def test_store_adds_to_one_part_and_replaces_another(spark, tmp_path):
+    store = VersionedStore(str(tmp_path / "t"))
+    store.commit(spark, replace={"a": spark.range(2)}, add={"b": spark.range(3)}, meta={"day": 1})
+    store.commit(spark, add={"b": spark.range(4)})
+    assert store.read(spark, "a").count() == 2 and store.read(spark, "b").count() == 7
+    assert store.meta(spark) == {"day": 1} and store.read(spark, "c") is None
+    store.commit(spark, replace={"b": spark.range(1)})
+    assert store.read(spark, "a").count() == 2 and store.read(spark, "b").count() == 1

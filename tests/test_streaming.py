@@ -13,11 +13,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from pairwise.operators.incremental import PairStatsStore
 from pairwise.operators.posts import extract_review_ratings, extract_song_ratings
 from pairwise.operators.ratings import distinct_ratings
 from pairwise.operators.similarity import item_similarities
-from pairwise.sources.store import VersionedStore
 from pairwise.sources.tables import POSTS_SCHEMA
 from pairwise.streaming import feed as S
 
@@ -99,7 +97,8 @@ def test_order_of_files_in_a_delivery_does_not_matter(spark, tmp_path, posts, st
             rows = random.Random(5).sample(part, len(part)) if files > 1 else part
             write_files(spark, rows, feed, files)
             start(S.read_feed(spark, feed), out, ckpt).awaitTermination()
-        results.append(sorted(map(str, spark.read.parquet(out).collect())))
+        found = spark.read.parquet(out) if start is S.start_post_dedup else S.closed_buckets(spark, out)
+        results.append(sorted(map(str, found.collect())))
     assert results[0] == results[1] != []
 
 
@@ -124,7 +123,7 @@ def test_song_ratings_once_per_post_id(spark, tmp_path, posts):
 
 def test_rater_counts_resume_unchanged(spark, tmp_path, posts):
     out = run_in_two_parts(spark, tmp_path, S.start_song_rater_counts, posts)
-    got = {r.item: r.num_raters for r in VersionedStore(out).read(spark, "counts").collect()}
+    got = {r.item: r.num_raters for r in S.song_rater_counts(spark, out).collect()}
     want = defaultdict(int)
     for r in extract_song_ratings(spark.createDataFrame(posts, POSTS_SCHEMA)).collect():
         want[r.item] += 1
@@ -132,11 +131,8 @@ def test_rater_counts_resume_unchanged(spark, tmp_path, posts):
 
 
 def test_review_similarities_equal_batch_job(spark, tmp_path, posts):
-    def start(feed, out, ckpt):
-        return S.start_review_similarities(feed, out, ckpt, thresholds=(2, 1000, 1))
-
-    out = run_in_two_parts(spark, tmp_path, start, posts)
-    got = PairStatsStore(out).part(spark, "similarities")
+    out = run_in_two_parts(spark, tmp_path, S.start_review_similarities, posts)
+    got = S.review_similarities(spark, out, thresholds=(2, 1000, 1))
     batch = item_similarities(
         distinct_ratings(extract_review_ratings(spark.createDataFrame(posts, POSTS_SCHEMA))), 2, 1000, 1
     )
@@ -149,7 +145,7 @@ def test_review_similarities_equal_batch_job(spark, tmp_path, posts):
 
 def test_hourly_charts_close_each_hour_once(spark, tmp_path, posts):
     out = run_in_two_parts(spark, tmp_path, S.start_hourly_song_charts, posts, heartbeat(posts))
-    charts = S.rank_hourly_charts(spark.read.parquet(out))
+    charts = S.closed_buckets(spark, out)
     rows = charts.select(F.unix_micros("hour_start").alias("h"), "rank", "item", "ratings").collect()
     seen, counts = set(), defaultdict(int)
     for pid, user, text, lang, posted, received in posts:
@@ -174,7 +170,7 @@ def test_hourly_charts_close_each_hour_once(spark, tmp_path, posts):
 
 def test_daily_visitors_count_distinct_users_in_time(spark, tmp_path, posts):
     out = run_in_two_parts(spark, tmp_path, S.start_daily_venue_visitors, posts, heartbeat(posts))
-    rows = spark.read.parquet(out).select(F.col("day").cast("string"), "item", "visitors").collect()
+    rows = S.closed_buckets(spark, out).select(F.col("day").cast("string"), "item", "visitors").collect()
     users = defaultdict(set)
     for pid, user, text, lang, posted, received in posts:
         if text and text.startswith("I'm at "):

@@ -1,8 +1,8 @@
 """Approximate operators: heavy hitters and similar-set search.
 
-Both find a small candidate set with a sketch and then settle the candidates
-exactly, so what they return is exact for what they find; only what they
-might miss is approximate.
+Heavy hitters are counted by one mergeable sketch, with a known error. The
+similar-set search finds candidates by hashing and settles them exactly, so
+what it returns is exact and only what it might miss is approximate.
 """
 
 from __future__ import annotations
@@ -11,26 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Counters of the frequent-items sketch; its counts are off by at most 3.5 / SKETCH_ITEMS of all rows.
+SKETCH_ITEMS = 8192
+
+
 def heavy_hitters(df: DataFrame, col: str, min_share: float) -> DataFrame:
-    """``(col, count)`` for values holding at least ``min_share`` of the rows.
+    """``(col, count)`` for values holding at least ``min_share`` of the rows, with approximate counts.
 
-    Candidates come from Spark's frequent-items sketch, which keeps at most
-    ``1 / support`` counters per task in one pass and never misses a value
-    above the support. With the support at half of ``min_share`` the
-    candidate list is bounded by ``2 / min_share`` values, so it is safe to
-    broadcast; the candidates are then counted exactly.
+    Rows are read once: every task keeps one sketch of at most
+    ``SKETCH_ITEMS`` counters, and the sketches are merged. Counts are off by
+    at most 0.05% of all rows, so values within that distance below
+    ``min_share`` may be returned too, but none above it is missed.
     """
-    support = min_share / 2.0
-    candidates = df.stat.freqItems([col], support).select(
-        F.explode(f"{col}_freqItems").alias(col)
-    )
-    total = df.select(F.count(F.lit(1))).scalar()
-    counts = (
-        df.join(F.broadcast(candidates), col, "left_semi")
-        .groupBy(col)
-        .agg(F.count(F.lit(1)).alias("count"))
+    error = 3.5 / SKETCH_ITEMS
+    most = int(1 / (min_share - error)) + 1
+    found = df.agg(
+        F.expr(f"approx_top_k(`{col}`, {most}, {SKETCH_ITEMS})").alias("top"), F.count(F.lit(1)).alias("total")
     )
-    return counts.where(F.col("count") >= F.lit(min_share) * total)
+    return found.select("total", F.inline("top")).where(
+        F.col("count") >= F.lit(min_share - error) * F.col("total")
+    ).select(F.col("item").alias(col), "count")
 
 
 # MinHash banding: BANDS bands of ROWS hashes. A pair with set Jaccard J

@@ -176,6 +176,36 @@ def self_pairs(
     )
 
 
+def pairs_between_kinds(rows: DataFrame, kinds: tuple[str, ...], payload: str) -> DataFrame:
+    """Join every two rows of one user whose ``kind`` differs; rows of one kind never meet.
+
+    ``rows`` has ``user_id``, ``kind``, ``item`` and the ``payload`` column.
+    The result has ``kind, item, <payload>`` of the row whose kind comes first
+    in text order and ``kind2, item2, <payload>2`` of the other. Both kinds are
+    part of the join key, so the join produces no pairs that a filter would have
+    to remove. Heavy users are split as described in the module docstring.
+    """
+    blocked, expected_pairs = _with_blocks(rows, DEFAULT_BLOCK_ROWS, F.xxhash64("kind", "item"), ["user_id"])
+    all_kinds = F.array(*[F.lit(k) for k in kinds])
+    a = blocked.select("*", F.explode(F.filter(all_kinds, lambda k: k > F.col("kind"))).alias("kind2"))
+    b = blocked.select(
+        "user_id",
+        "_lo",
+        "_hi",
+        F.col("_blk").alias("_blk2"),
+        F.explode(F.filter(all_kinds, lambda k: k < F.col("kind"))).alias("kind"),
+        F.col("kind").alias("kind2"),
+        F.col("item").alias("item2"),
+        F.col(payload).alias(f"{payload}2"),
+    )
+    key = ["user_id", "_lo", "_hi", "kind", "kind2"]
+    tasks = pairing_partitions(rows.sparkSession, expected_pairs)
+    joined = a.repartition(tasks, *key).join(b.repartition(tasks, *key).hint("merge"), key)
+    return joined.where((F.col("_blk") != F.col("_blk2")) | (F.col("_lo") == F.col("_hi"))).select(
+        "kind", "item", payload, "kind2", "item2", f"{payload}2"
+    )
+
+
 def pair_statistics(
     counted: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:

@@ -109,6 +109,26 @@ def extract_checkins(
     )
 
 
+KINDS = ("checkin", "review", "song")
+
+
+def rated_items(posts: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
+    """Distinct ``(kind, item, user_id)`` of all three post formats, from one pass over the posts."""
+    t = F.col("text")
+
+    def found(kind: str, is_one: Column, item: Column) -> Column:
+        return F.when(is_one, F.struct(F.lit(kind).alias("kind"), item.alias("item")))
+
+    items = F.array_compact(
+        F.array(
+            found("checkin", is_checkin(t, city), checkin_venue(t, city)),
+            found("review", is_review_rating(t), review_film(t)),
+            found("song", is_song_rating(t), song_item(t)),
+        )
+    )
+    return posts.select(F.inline(items), F.col("user_id").cast("long").alias("user_id")).distinct()
+
+
 def length_histogram(df: DataFrame, text: str = "text") -> DataFrame:
     """``(length, size)``: how many non-null texts have each length in UTF-16 units."""
     return (

@@ -92,6 +92,28 @@ def item_neighbors(
     return ranked.select("item", "rank", "neighbor", "score", *keep)
 
 
+def recommendation_reasons(
+    recommended: DataFrame, ratings: DataFrame, sims: DataFrame, score: str, k: int, item_name: str = "item"
+) -> DataFrame:
+    """``(user_id, rank, <item_name>, reason_rank, reason, similarity, share)``: why each item was recommended.
+
+    ``recommended`` comes from :func:`user_recommendations` with the same
+    ratings and similarities. Its score is a sum over the items that the user
+    rated; the k largest terms are the reasons, with their share of the sum.
+    """
+    edges = both_directions(sims, score, keep=()).where(F.col("score") > 0).select(
+        F.col("item").alias("reason"), F.col("neighbor").alias(item_name), F.col("score").alias("similarity")
+    )
+    rated = ratings.select("user_id", F.col("item").alias("reason")).distinct()
+    terms = recommended.join(edges, item_name).join(rated, ["user_id", "reason"])
+    order = [rank_key("similarity").desc(), F.col("reason").asc()]
+    ranked = top_k_per_group(terms, ["user_id", "rank", item_name], order, k, "reason_rank")
+    return ranked.select(
+        "user_id", "rank", item_name, "reason_rank", "reason", "similarity",
+        (F.col("similarity") / F.col("score")).alias("share"),
+    )
+
+
 def user_recommendations(
     ratings: DataFrame, sims: DataFrame, score: str, k: int, item_name: str = "item"
 ) -> DataFrame:

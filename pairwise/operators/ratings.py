@@ -76,6 +76,33 @@ def support_band(
     return counted.where(cond)
 
 
+def spelling_key(title: Column) -> Column:
+    """What all spellings of a title share: lower case, no white space at the ends.
+
+    Letters are mapped by Unicode's default rules. The JVM's own lower-casing
+    follows the machine's locale (in Turkish, "I" becomes a dotless i), so the
+    two letters that it treats differently are replaced beforehand.
+    """
+    plain = F.replace(F.replace(title, F.lit("I"), F.lit("i")), F.lit("\u0130"), F.lit("i\u0307"))
+    return F.lower(F.btrim(plain, F.lit(" \t\r\n")))
+
+
+def title_variants(ratings: DataFrame) -> DataFrame:
+    """``(item, title, ratings, title_ratings)``: every spelling and the title it stands for.
+
+    Spellings that agree in :func:`spelling_key` are one title, named after the
+    spelling with the most rating rows (ties: the smallest in binary order).
+    """
+    spellings = ratings.groupBy("item").agg(F.count(F.lit(1)).alias("ratings")).withColumn(
+        "_key", spelling_key(F.col("item"))
+    )
+    most_used = F.min(F.struct((-F.col("ratings")).alias("n"), "item"))
+    titles = spellings.groupBy("_key").agg(
+        most_used["item"].alias("title"), F.sum("ratings").alias("title_ratings")
+    )
+    return spellings.join(titles, "_key").select("item", "title", "ratings", "title_ratings")
+
+
 def distinct_ratings(ratings: DataFrame) -> DataFrame:
     """Distinct ``(user_id, item, rating)`` triples; other columns go.
 

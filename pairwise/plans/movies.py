@@ -19,6 +19,7 @@ from pairwise.operators.current import CurrentRatingsStore
 from pairwise.operators.ranking import (
     item_neighbors,
     neighbors_of,
+    recommendation_reasons,
     top_pairs,
     user_recommendations,
 )
@@ -27,6 +28,7 @@ from pairwise.operators.ratings import (
     latest_ratings,
     rater_counts,
     support_band,
+    title_variants,
     valid_rating,
     with_rater_counts,
 )
@@ -38,7 +40,7 @@ from pairwise.operators.similarity import (
 )
 from pairwise.sources.published import publish_similarities
 from pairwise.sources.tables import load_table
-from pairwise.sources.workspace import fresh_path, published_place
+from pairwise.sources.workspace import fresh_path, published_place, saved_table
 
 
 def load_movie_ratings(
@@ -331,3 +333,18 @@ def user_movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFram
     ratings = load_movie_ratings(spark, tables_dir)
     sims = item_similarities(ratings, 2, 1000, 3)
     return user_recommendations(ratings, sims, "regularized_correlation", 10, "movie")
+
+
+def user_recommendation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each of a user's ten recommendations, the three rated movies that speak most for it."""
+    ratings = load_movie_ratings(spark, tables_dir)
+    # Read for the recommendations and again for their reasons.
+    sims = saved_table(item_similarities(ratings, 2, 1000, 3), "similarities")
+    recommended = user_recommendations(ratings, sims, "regularized_correlation", 10, "movie")
+    return recommendation_reasons(recommended, ratings, sims, "regularized_correlation", 3, "movie")
+
+
+def movie_title_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of a movie title with the title it stands for, so that copies in
+    lower case or with stray spaces stop splitting a movie's ratings."""
+    return title_variants(load_movie_ratings(spark, tables_dir)).withColumnRenamed("item", "movie")

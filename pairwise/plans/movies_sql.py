@@ -367,3 +367,80 @@ MOVIE_SIMILARITY_COMPONENTS = f"""
     labels AS (SELECT item, min(other) AS component FROM reach GROUP BY item)
     SELECT item, component, count(*) OVER (PARTITION BY component) AS component_size FROM labels
 """
+
+MOVIE_TITLE_VARIANTS = f"""
+    WITH spellings AS (
+        SELECT item, lower(trim(item, E' \\t\\r\\n')) AS title_key, count(*) AS ratings
+        FROM ({VALID_MOVIE_RATINGS}) GROUP BY item
+    )
+    SELECT item AS movie,
+           first_value(item) OVER (PARTITION BY title_key ORDER BY ratings DESC, item) AS title,
+           ratings,
+           CAST(sum(ratings) OVER (PARTITION BY title_key) AS BIGINT) AS title_ratings
+    FROM spellings
+"""
+
+USER_RECOMMENDATION_REASONS = f"""
+    WITH recommended AS ({USER_MOVIE_RECOMMENDATIONS}),
+    pairs AS ({similarities_sql(VALID_MOVIE_RATINGS, 2, 1000, 3)}),
+    alike AS (
+        SELECT item AS reason, item2 AS movie, regularized_correlation AS similarity FROM pairs
+        UNION ALL
+        SELECT item2, item, regularized_correlation FROM pairs
+    ),
+    terms AS (
+        SELECT r.*, s.reason, s.similarity, s.similarity / r.score AS share
+        FROM recommended r JOIN alike s ON r.movie = s.movie AND s.similarity > 0
+        WHERE EXISTS (
+            SELECT 1 FROM ({VALID_MOVIE_RATINGS}) v WHERE v.user_id = r.user_id AND v.item = s.reason
+        )
+    )
+    SELECT user_id, rank, movie, reason_rank, reason, similarity, share FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY user_id, movie ORDER BY round(similarity, 6) DESC, reason
+        ) AS reason_rank FROM terms
+    ) WHERE reason_rank <= 3
+"""
+
+_TEST_AND_TRAIN = f"""
+    cur AS ({_CURRENT}),
+    test AS (
+        SELECT user_id, max(struct_pack(t := rated_at, i := item)).i AS item
+        FROM cur GROUP BY user_id HAVING count(*) >= 5
+    ),
+    train AS (
+        SELECT user_id, item, rating FROM cur c
+        WHERE NOT EXISTS (SELECT 1 FROM test t WHERE t.user_id = c.user_id AND t.item = c.item)
+    )
+"""
+
+
+def _first_ten(measure: str) -> str:
+    """The ten recommendations of each test user by ``measure``; needs the table ``train`` and ``test``."""
+    sims = similarities_sql("SELECT user_id, item, rating FROM train", 2, 1000, 3)
+    ten = user_recommendations_sql("SELECT user_id, item, rating FROM train", sims, measure, 10, "item")
+    return f"SELECT * FROM ({ten}) WHERE user_id IN (SELECT user_id FROM test)"
+
+
+MOVIE_RECOMMENDATION_EVAL = f"""
+    WITH {_TEST_AND_TRAIN}, ten AS ({_first_ten("regularized_correlation")})
+    SELECT t.user_id, t.item, ten.rank
+    FROM test t LEFT JOIN ten ON t.user_id = ten.user_id AND t.item = ten.item
+"""
+
+
+def _measure_row(measure: str) -> str:
+    return f"""
+        SELECT '{measure}' AS measure,
+               (SELECT count(*) FROM test) AS test_rows,
+               count(t.item) AS hits,
+               count(t.item) / nullif((SELECT count(*) FROM test), 0) AS hit_rate,
+               coalesce(sum(CASE WHEN t.item IS NOT NULL THEN 1 / ten.rank END), 0)
+                   / nullif((SELECT count(*) FROM test), 0) AS mean_reciprocal_rank,
+               count(DISTINCT ten.item) AS movies_recommended
+        FROM ({_first_ten(measure)}) ten LEFT JOIN test t ON t.user_id = ten.user_id AND t.item = ten.item
+    """
+
+
+_MEASURES = ("correlation", "regularized_correlation", "cosine_similarity", "jaccard_similarity")
+SIMILARITY_MEASURE_COMPARISON = f"WITH {_TEST_AND_TRAIN} " + " UNION ALL ".join(_measure_row(m) for m in _MEASURES)

@@ -9,16 +9,18 @@ function takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pairwise.functions.measures import rank_key
 from pairwise.functions.text import utf16_length
 from pairwise.functions.time import utc_day
 from pairwise.operators import posts as X
 from pairwise.operators.approx import heavy_hitters, similar_sets
-from pairwise.operators.pairs import user_pair_load
-from pairwise.operators.ranking import item_neighbors, user_recommendations
+from pairwise.operators.pairs import pairs_between_kinds, user_pair_load
+from pairwise.operators.ranking import item_neighbors, top_k_per_group, user_recommendations
 from pairwise.operators.ratings import distinct_ratings, rater_counts, support_band, with_rater_counts
+from pairwise.operators.sequences import moves
 from pairwise.operators.similarity import item_similarities
 from pairwise.sources.published import publish_similarities
 from pairwise.sources.tables import load_table
@@ -310,6 +312,45 @@ def venue_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_neighbors(checkin_similarity_scores(spark, tables_dir), "jaccard_similarity", 5)
 
 
+def next_venue_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every New York venue, the five venues that most of its visitors check into next."""
+    posts = load_posts(spark, tables_dir)
+    visits = X.distinct_posts(X.extract_checkins(posts, keep=("post_id", "posted_at")).drop("rating"))
+    # Read twice: within each day and between days.
+    went = moves(saved_table(visits, "visits"), "posted_at", "post_id").distinct()
+    users = went.groupBy("item", "next_item").agg(F.count(F.lit(1)).alias("users"))
+    ranked = top_k_per_group(users, ["item"], [F.col("users").desc(), F.col("next_item").asc()], 5)
+    return ranked.select("item", "rank", "next_item", "users")
+
+
+def cross_media_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every song, film and New York venue, the five items of each other kind
+    whose audience overlaps most with its own, by Jaccard similarity (2 / 1000 / 2)."""
+    rated = saved_table(X.rated_items(load_posts(spark, tables_dir)), "rated_items")
+    raters = rated.groupBy("kind", "item").agg(F.count(F.lit(1)).alias("raters"))
+    audience = rated.join(raters.where(F.col("raters").between(2, 1000)), ["kind", "item"])
+    pairs = (
+        pairs_between_kinds(audience, X.KINDS, "raters")
+        .groupBy("kind", "item", "raters", "kind2", "item2", "raters2")
+        .agg(F.count(F.lit(1)).alias("size"))
+        .where(F.col("size") >= 2)
+    )
+    score = F.col("size") / (F.col("raters") + F.col("raters2") - F.col("size"))
+
+    def seen_from(kind: str, item: str, other_kind: str, other: str) -> Column:
+        return F.struct(
+            F.col(kind).alias("source"), F.col(item).alias("item"), F.col(other_kind).alias("neighbor_source"),
+            F.col(other).alias("neighbor"), score.alias("score"), F.col("size").alias("size"),
+        )
+
+    both = pairs.select(
+        F.inline(F.array(seen_from("kind", "item", "kind2", "item2"), seen_from("kind2", "item2", "kind", "item")))
+    )
+    order = [rank_key("score").desc(), F.col("neighbor").asc()]
+    ranked = top_k_per_group(both, ["source", "item", "neighbor_source"], order, 5)
+    return ranked.select("source", "item", "neighbor_source", "rank", "neighbor", "score", "size")
+
+
 def similar_venues_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Venue pairs with high visitor overlap, found by MinHash banding."""
     visits = checkin_visits(spark, tables_dir)

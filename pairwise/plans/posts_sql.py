@@ -211,3 +211,46 @@ REVIEW_SIMILARITIES_STREAM = REVIEW_SIMILARITIES
 USER_SONG_RECOMMENDATIONS = user_recommendations_sql(
     SONG_RATINGS, SONG_SIMILARITIES, "regularized_correlation", 10, "song"
 )
+
+NEXT_VENUE_RECOMMENDATIONS = f"""
+    WITH visits AS (
+        SELECT DISTINCT post_id, user_id, posted_at, regexp_extract(text, {_NY}, 1) AS item
+        FROM posts WHERE text IS NOT NULL AND regexp_matches(text, {_NY})
+    ),
+    steps AS (
+        SELECT user_id, item, lead(item) OVER (PARTITION BY user_id ORDER BY posted_at, post_id) AS next_item
+        FROM visits
+    ),
+    users AS (
+        SELECT item, next_item, count(DISTINCT user_id) AS users
+        FROM steps WHERE item <> next_item GROUP BY item, next_item
+    )
+    SELECT item, rank, next_item, users FROM (
+        SELECT *, row_number() OVER (PARTITION BY item ORDER BY users DESC, next_item) AS rank FROM users
+    ) WHERE rank <= 5
+"""
+
+CROSS_MEDIA_RECOMMENDATIONS = f"""
+    WITH rated AS (
+        SELECT DISTINCT 'song' AS source, item, user_id FROM ({SONG_RATINGS})
+        UNION ALL SELECT DISTINCT 'review', item, user_id FROM ({REVIEW_RATINGS})
+        UNION ALL SELECT DISTINCT 'checkin', item, user_id FROM ({CHECKINS})
+    ),
+    raters AS (
+        SELECT source, item, count(*) AS raters FROM rated
+        GROUP BY source, item HAVING count(*) BETWEEN 2 AND 1000
+    ),
+    audience AS (SELECT r.*, c.raters FROM rated r JOIN raters c ON r.source = c.source AND r.item = c.item),
+    pairs AS (
+        SELECT a.source, a.item, b.source AS neighbor_source, b.item AS neighbor, count(*) AS size,
+               count(*) / (max(a.raters) + max(b.raters) - count(*)) AS score
+        FROM audience a JOIN audience b ON a.user_id = b.user_id AND a.source <> b.source
+        GROUP BY a.source, a.item, b.source, b.item
+        HAVING count(*) >= 2
+    )
+    SELECT source, item, neighbor_source, rank, neighbor, score, size FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY source, item, neighbor_source ORDER BY round(score, 6) DESC, neighbor
+        ) AS rank FROM pairs
+    ) WHERE rank <= 5
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 from pyspark.sql import functions as F
 
-from pairwise.operators.models import holdout_latest, item_mean_baseline, rmse
+from pairwise.operators.models import fair_scores, holdout_latest, item_mean_baseline, rmse
 from pairwise.plans import models, movies, posts, posts_sql
 from tests.compare import duck
 
@@ -27,10 +27,36 @@ def test_knn_predictions_are_weighted_neighbour_means(spark, sf001):
     assert any(r.prediction is not None for r in rows)
 
 
-def test_factors_cover_users_and_movies(spark, sf001):
-    factors = models.movie_rating_factors(spark, sf001)
-    kinds = {r.entity: r.n for r in factors.groupBy("entity").agg(F.count("*").alias("n")).collect()}
-    assert kinds["user"] > 0 and kinds["movie"] > 0
+def test_factors_reproduce_the_ratings_better_than_movie_means(spark, sf001):
+    factors = {(r.entity, r.key): r.factors for r in models.movie_rating_factors(spark, sf001).collect()}
+    current = movies.latest_movie_ratings_view(spark, sf001).collect()
+    by_movie = {}
+    for r in current:
+        by_movie.setdefault(r["item"], []).append(r.rating)
+    errors, mean_errors = [], []
+    for r in current:
+        u, m = factors["user", r.user_id], factors["movie", r["item"]]
+        errors.append((sum(a * b for a, b in zip(u, m)) - r.rating) ** 2)
+        mean_errors.append((sum(by_movie[r["item"]]) / len(by_movie[r["item"]]) - r.rating) ** 2)
+    assert sum(errors) < 0.7 * sum(mean_errors)
+
+
+def test_fair_scores_minimize_the_penalized_errors(spark, sf001):
+    import numpy as np
+
+    rows = movies.load_movie_ratings(spark, sf001).limit(1500).collect()
+    got = {r["item"]: r for r in fair_scores(spark.createDataFrame(rows)).collect()}
+    users, items = (sorted({r[c] for r in rows}) for c in ("user_id", "item"))
+    at = {("u", u): k for k, u in enumerate(users)} | {("i", i): len(users) + k for k, i in enumerate(items)}
+    design, rating = np.zeros((len(rows), len(at))), np.array([r.rating for r in rows])
+    for k, r in enumerate(rows):
+        design[k, at["u", r.user_id]] = design[k, at["i", r["item"]]] = 1
+    offsets = np.linalg.solve(design.T @ design + 10 * np.eye(len(at)), design.T @ (rating - rating.mean()))
+    assert got.keys() == set(items)
+    for i in items:
+        want = rating.mean() + offsets[at["i", i]]
+        assert abs(got[i].score - want) < 0.001 * want
+        assert got[i].ratings == sum(r["item"] == i for r in rows)
 
 
 def test_approx_distinct_raters_within_bound(spark, sf001):

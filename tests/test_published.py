@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from pairwise.operators.similarity import item_similarities
+from pairwise.plans.books_sql import BOOK_SIMILARITIES
+from pairwise.plans.published import publish_all_similarities
 from pairwise.sources.published import publish_similarities, published_folder, published_similarities
+from tests.compare import assert_same_rows, duck
 
 
 def ratings(spark, items, users=4):
@@ -46,3 +49,14 @@ def test_items_below_the_overlap_floor_are_left_out_with_equal_results(spark):
     pruned = item_similarities(df, 1, None, 7).collect()
     assert pruned == [r for r in item_similarities(df, None, None, None).collect() if r["size"] >= 7]
     assert [(r["item"], r["item2"], r["size"], r["num_raters"]) for r in pruned] == [("a", "b", 7, 4)]
+
+
+def test_all_jobs_publish_in_one_place_and_reruns_leave_each_row_once(spark, odd, tmp_path):
+    place = str(tmp_path / "scores")
+    first = sorted(map(str, publish_all_similarities(spark, odd, place).collect()))
+    again = publish_all_similarities(spark, odd, place)
+    assert sorted(map(str, again.collect())) == first
+    assert again.select("source", "item", "item2").distinct().count() == len(first)
+    assert {r.source for r in again.select("source").distinct().collect()} <= {"movie", "book", "song", "review", "checkin"}
+    books_only = again.where("source = 'book'").drop("source")
+    assert_same_rows(books_only, duck(odd), BOOK_SIMILARITIES)

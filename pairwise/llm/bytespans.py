@@ -40,6 +40,8 @@ GRAM = 16
 _CHUNK_BITS = 8
 #: Bytes of text around anchors that a task collects before it sends them on.
 _FLUSH = 4 << 20
+#: Bytes of text whose anchors share a bucket; a task compares one bucket at a time.
+_BUCKET_BYTES = 1 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -159,7 +161,6 @@ def remove_earlier_strings(
     """
     if not GRAM <= width <= 255:
         raise ValueError("width must lie between 16 and 255")
-    spark = docs.sparkSession
     keyed = with_row_key(docs, text_column)
     ordered = keyed.select(
         "row_key", "text", F.coalesce(F.col(f"row.`{id_column}`").cast("bigint"), F.lit(-(1 << 63))).alias("doc")
@@ -190,7 +191,8 @@ def remove_earlier_strings(
             yield _anchored(texts, _grams(texts.data), width)[0]
 
     sketch = repeat_sketch(ordered.select("text"), anchors)
-    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_bytes = chunks.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    buckets = 1 + n_bytes // _BUCKET_BYTES
 
     def settled_bytes(rows: pa.RecordBatch, texts: Texts, reach: int) -> np.ndarray:
         """Bytes of settled chunks, less the last ``reach`` of each."""

@@ -81,7 +81,7 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each text belongs to, on four-word shingles."""
     small_batches(spark)
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return nearcopies.near_copy_groups(docs, width=4, threshold=80)
+    return nearcopies.near_copy_groups(docs, width=4, threshold=80).drop("row_key", "first_row")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -216,13 +216,15 @@ def _confirm(width: int, threshold: int):
 def near_copy_groups(
     docs: DataFrame, width: int = 5, threshold: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every text.
+    """``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``row_key`` and ``first_row`` for every text.
 
     Two texts are linked if their shingle sets have at least ``threshold``
     percent of their union in common. ``component_id`` is the smallest id that
     links lead to, the text's own included; only that text is ``kept``. Null,
     empty and blank texts have no shingles and stand alone. Rows that repeat an
-    id share its result.
+    id share its result. ``row_key`` is the hash of id and text; ``first_row``
+    marks the one key of each group that stays where ids are not unique, and is
+    true for texts that stand alone. A null id comes after all others.
     """
     spark = docs.sparkSession
     given = docs.select(
@@ -302,12 +304,20 @@ def near_copy_groups(
         more = _by_group(rest.join(sets, "node"), lambda g: _exact_links(g, threshold), "item bigint, item2 bigint")
         labels = label(confirmed.union(stored(more, "exact-links")))
 
-    found = signed.select("doc_id", "n_shingles", "node").join(labels, "node", "left")
+    found = signed.select("doc_id", "row_key", "n_shingles", "node").join(labels, "node", "left")
     found = found.withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
-    smallest = found.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    smallest = (
+        found.filter("group is not null")
+        .groupBy("group")
+        .agg(first.alias("first"))
+        .select("group", F.col("first.doc_id").alias("smallest"), F.col("first.row_key").alias("first_key"))
+    )
     return found.join(smallest, "group", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("smallest", "doc_id").alias("component_id"),
         F.col("doc_id").eqNullSafe(F.coalesce("smallest", "doc_id")).alias("kept"),
+        "row_key",
+        (F.col("row_key") == F.coalesce("first_key", "row_key")).alias("first_row"),
     )

@@ -264,7 +264,7 @@ def encode_pieces(docs: DataFrame, model: str, text_column: str = "text") -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared)
         for batch in batches:
-            for rows, texts in slices(batch, "text", 4 << 20):
+            for rows, texts in slices(batch, "text"):
                 ids, lengths = codec.encode(texts)
                 back = codec.decode(ids, lengths)
                 ends = np.cumsum(lengths)
@@ -285,7 +285,7 @@ def decode_pieces(encoded: DataFrame, model: str, ids_column: str = "ids") -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared)
         for batch in batches:
-            for rows, ids in slices(batch, "ids", 4 << 20):
+            for rows, ids in slices(batch, "ids"):
                 texts = codec.decode(ids.data.view("<u4").astype(np.int64), np.diff(ids.offsets) // 4)
                 out = pa.array([texts.text(i) for i in range(len(texts))], pa.binary())
                 yield pa.record_batch([rows.column("row"), out.cast(pa.string())], ["row", "text"])

@@ -29,38 +29,54 @@ MOST_SENT_IDS = 2_000_000
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the corpus's declared languages; the others go."""
+    """Documents in one of the corpus's declared languages; the others go, null and empty texts among them."""
     small_batches(spark)
     found = identify_languages(docs, fit_languages(docs))
     return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies.
+
+    Null and empty texts stay. Of rows that agree in id and text one stays.
+    """
     small_batches(spark)
-    gone = stored(near_copy_groups(docs).filter("not kept").select("doc_id").distinct(), "near-copies")
-    return docs.join(broadcast_if_small(gone, MOST_SENT_IDS), "doc_id", "left_anti").select(docs.columns)
+    groups = stored(near_copy_groups(docs).select("row_key", "first_row"), "near-copies")
+    gone = broadcast_if_small(groups.filter("not first_row").distinct(), MOST_SENT_IDS)
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    left = keyed.join(gone, "row_key", "left_anti")
+    if not groups.groupBy("row_key").count().filter("count > 1").isEmpty():
+        left = left.dropDuplicates(["row_key"])
+    return left.select("row.*")
 
 
 def without_earlier_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without the 50-byte strings that earlier documents hold; emptied documents go."""
+    """Texts without the 50-byte strings that earlier documents hold; emptied documents go.
+
+    Documents that were empty before stay, with an empty text.
+    """
     small_batches(spark)
-    cut = remove_earlier_strings(docs).select("row.*", whole_characters(F.col("kept")).alias("text"), "n_removed")
-    left = cut.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    return left.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    cut = remove_earlier_strings(docs).select("row", whole_characters(F.col("kept")).alias("left"), "n_removed")
+    left = cut.filter((F.col("n_removed") == 0) | F.col("left").rlike(r"\S"))
+    changed = {"text": F.col("left"), "n_chars": F.length("left").cast("bigint")}
+    return left.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; null and empty texts hold none."""
     small_batches(spark)
     return find_leaks(docs, load_table(spark, sf_dir, "benchmark")).filter(F.size("leaks") == 0).select("row.*")
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """SentencePiece ids (little-endian uint32 values) of each document, next to its other columns."""
+    """SentencePiece ids (little-endian uint32 values) of each document, next to its other columns.
+
+    Columns named ``ids`` or ``n_pieces`` are replaced.
+    """
     small_batches(spark)
     encoded = encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
-    return encoded.select("row.*", "ids", (F.length("ids") / 4).cast("bigint").alias("n_pieces"))
+    given = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("text", "ids", "n_pieces")]
+    return encoded.select(*given, "ids", (F.length("ids") / 4).cast("bigint").alias("n_pieces"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

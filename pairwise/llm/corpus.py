@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwise.llm import bytespans, language, leaks, nearcopies, passages, pieces, quality, scoring, tokenfiles, toxicity
+from pairwise.llm import bytespans, filters, language, leaks, nearcopies, passages, pieces, quality, scoring, tokenfiles, toxicity
 from pairwise.llm.sampling import remainder
-from pairwise.llm.stored import small_batches
+from pairwise.llm.stored import small_batches, stored
 from pairwise.sources.tables import load_table
 from pairwise.sources.workspace import fresh_path
 
@@ -102,3 +102,9 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove in each of their 120 orders, per source."""
+    docs, labels = load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels")
+    return filters.audit_filters(stored(filters.failure_counts(docs, labels), "failure-counts"))

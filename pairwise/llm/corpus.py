@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwise.llm import bytespans, filters, language, leaks, nearcopies, passages, pieces, quality, scoring, tokenfiles, toxicity
+from pairwise.llm import bytespans, filters, language, leaks, nearcopies, passages, pieces, quality, scoring, tokenfiles, toxicity, whitening
 from pairwise.llm.sampling import remainder
 from pairwise.llm.stored import small_batches, stored
 from pairwise.sources.tables import load_table
@@ -108,3 +108,23 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five document filters remove in each of their 120 orders, per source."""
     docs, labels = load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels")
     return filters.audit_filters(stored(filters.failure_counts(docs, labels), "failure-counts"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading 32 whitened components of every embedding, one row each."""
+    given = load_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(given)
+    if model is None:
+        schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], schema)
+    explained = F.array(*[F.lit(float(e)) for e in model.explained])
+    found = whitening.whiten(given, model).select("row.vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return found.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(given, model)).alias("identity_error"),
+    )

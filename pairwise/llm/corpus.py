@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwise.llm import bytespans, filters, language, leaks, nearcopies, passages, pieces, quality, scoring, tokenfiles, toxicity, whitening
+from pairwise.llm import bytespans, filters, language, leaks, nearcopies, passages, personal, pieces
+from pairwise.llm import quality, scoring, tokenfiles, toxicity, whitening
 from pairwise.llm.sampling import remainder
 from pairwise.llm.stored import small_batches, stored
 from pairwise.sources.tables import load_table
@@ -128,3 +129,14 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.get(explained, F.col("at")).alias("explained"),
         F.lit(whitening.identity_error(given, model)).alias("identity_error"),
     )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in each text: those of known formats and those discovered by their context."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal.find_personal_data(docs)
+    counts = [F.size(personal.of_kind(F.col("base"), k)).cast("long").alias(f"n_{k}") for k in personal.FORMATS]
+    everything = personal.in_order(F.concat("base", "discovered"))
+    return found.select(
+        "row.doc_id", *counts, F.sha2(personal.as_text(F.col("base")), 256).alias("base_sha256"), personal.as_text(everything).alias("spans")
+    )

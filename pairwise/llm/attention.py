@@ -5,9 +5,10 @@ and by whether they end a word. One attention head looks back over a window and
 mixes the embeddings it attends to; from that and the current id the model
 weighs a number of id distributions, whose mixture predicts the next id.
 
-All that is kept by id comes from :meth:`Clusters.counts` and
-:meth:`AttentionModel.counts`, which can be added up over any number of texts.
-Only the head's weights, a few hundred numbers, are trained step by step.
+All that is kept by id comes from :meth:`Clusters.counts` and from
+:class:`Training`, which can be added up over any number of texts. The head's
+weights, a few hundred numbers, are trained on some texts first and then by
+every task on its own texts; the tasks' weights are averaged.
 
 Texts are scored in overlapping windows: each window predicts only the ids of
 its second half, so every id is scored once and has at least half a window of
@@ -25,6 +26,8 @@ _HALF = WINDOW // 2
 CLUSTERS = 8
 _WIDTH = CLUSTERS + 1
 _KEYS = 4
+#: Windows that go through the model together.
+_AT_ONCE = 1024
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -102,12 +105,22 @@ class AttentionModel:
     def _forward(self, own: np.ndarray):
         e = self.embedding[own]
         w = self.weights
-        q, k = e[:, -_HALF:] @ w["query"], e @ w["key"]
-        score = q @ k.transpose(0, 2, 1) + self._places()
-        attention = _softmax(score)
-        seen = attention @ e
-        state = np.concatenate([e[:, -_HALF:], seen], axis=2)
-        return e, q, k, attention, state, _softmax(state @ w["out"] + w["bias"])
+        late = e[:, -_HALF:].reshape(-1, _WIDTH)
+        q = (late @ w["query"]).reshape(len(own), _HALF, _KEYS)
+        k = (e.reshape(-1, _WIDTH) @ w["key"]).reshape(len(own), WINDOW, _KEYS)
+        # Scores are small numbers, so their exponentials need no shift.
+        attention = q @ k.transpose(0, 2, 1)
+        attention += self._places()
+        np.exp(attention, out=attention)
+        total = attention.sum(axis=2, keepdims=True)
+        seen = (attention @ e / total).reshape(-1, _WIDTH)
+        share = late @ w["out"][:_WIDTH]
+        share += seen @ w["out"][_WIDTH:]
+        share += w["bias"]
+        share -= share.max(axis=1, keepdims=True)
+        np.exp(share, out=share)
+        share /= share.sum(axis=1, keepdims=True)
+        return e, q, k, attention, total, seen, share.reshape(len(own), _HALF, -1)
 
     def _places(self) -> np.ndarray:
         """Bias by distance; later positions are masked."""
@@ -118,11 +131,10 @@ class AttentionModel:
         """Log10 probability of every id, given those before it in its run."""
         own, goal, _ = windows(ids, lengths, start_id)
         out = np.zeros(goal.shape)
-        for a in range(0, len(own), 4096):
-            share = self._forward(own[a : a + 4096])[-1]
-            target = goal[a : a + 4096]
-            p = np.einsum("ntk,ntk->nt", share, self.mixture[np.maximum(target, 0)])
-            out[a : a + 4096] = np.log10(np.maximum(p, 1e-30))
+        for a in range(0, len(own), _AT_ONCE):
+            p = self._forward(own[a : a + _AT_ONCE])[-1]
+            p *= self.mixture[np.maximum(goal[a : a + _AT_ONCE], 0)]
+            out[a : a + _AT_ONCE] = np.log10(np.maximum(p.sum(axis=2), 1e-30))
         return out[goal >= 0]
 
     @classmethod
@@ -136,9 +148,9 @@ class AttentionModel:
         steps: int = 400,
         seed: int = 2,
     ) -> AttentionModel:
-        """Embed ids by the clusters' ``counts`` over all texts, and train the head on the given texts with Adam.
+        """Embed ids by the clusters' ``counts`` over all texts, and train the head on the given texts.
 
-        The mixture is only a start: :meth:`counts` over all texts gives the final one.
+        Head and mixture are only a start for :class:`Training` over all texts.
         """
         rng = np.random.default_rng(seed)
         counts = counts.astype(np.float64)
@@ -161,52 +173,69 @@ class AttentionModel:
         weights["out"][CLUSTERS, ::2], weights["out"][CLUSTERS, 1::2] = -2, 2
         model = cls(embedding, distributions(counts), {n: w.astype(np.float32) for n, w in weights.items()})
         own, goal, _ = windows(ids, lengths, start_id)
-        slope = {n: [np.zeros_like(w), np.zeros_like(w)] for n, w in model.weights.items()}
-        gathered = counts * 0
+        training = Training(model)
         for step in range(1, steps + 1):
             pick = rng.integers(len(own), size=min(512, len(own)))
-            for n, g in model._gradients(own[pick], goal[pick], gathered).items():
-                mean, square = slope[n]
-                mean += 0.1 * (g - mean)
-                square += 0.01 * (g * g - square)
-                model.weights[n] += 0.02 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            training.step(own[pick], goal[pick], 0.02)
             if step % 50 == 0:
-                model.mixture = distributions(gathered)
-                gathered *= 0.5
+                model.mixture = distributions(training.gathered)
+                training.gathered *= 0.5
         return model
 
-    def counts(self, ids: np.ndarray, lengths: np.ndarray, start_id: int) -> np.ndarray:
-        """Occurrences of each id, dealt to the distributions that predict them."""
-        own, goal, _ = windows(ids, lengths, start_id)
-        total = np.zeros(self.mixture.shape)
-        for a in range(0, len(own), 4096):
-            target = goal[a : a + 4096]
-            owner, valid = self._owners(self._forward(own[a : a + 4096])[-1], target), target >= 0
-            for k in range(total.shape[1]):
-                total[:, k] += np.bincount(target[valid], owner[:, :, k][valid], len(total))
-        return total
-
     def _owners(self, share: np.ndarray, goal: np.ndarray) -> np.ndarray:
         joint = share * self.mixture[np.maximum(goal, 0)]
         return joint / np.maximum(joint.sum(axis=2, keepdims=True), 1e-30)
 
-    def _gradients(self, own: np.ndarray, goal: np.ndarray, gathered: np.ndarray) -> dict[str, np.ndarray]:
-        """Slopes of the mean log probability; adds each distribution's share of the ids to ``gathered``."""
-        e, q, k, attention, state, share = self._forward(own)
+    def gradients(self, own: np.ndarray, goal: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Slopes of the mean log probability, and each distribution's share of the ids to predict."""
+        e, q, k, attention, total, seen, share = self._forward(own)
         valid = goal >= 0
         owner = self._owners(share, goal)
-        np.add.at(gathered, goal[valid], owner[valid])
-        up = (owner - share) * valid[:, :, None] / valid.sum()
-        w = self.weights
-        seen = (up @ w["out"].T)[:, :, _WIDTH:]
-        look = seen @ e.transpose(0, 2, 1)
-        score = attention * (look - (attention * look).sum(axis=2, keepdims=True))
+        up = ((owner - share) * (valid[:, :, None] / np.float32(valid.sum()))).reshape(-1, share.shape[2])
+        late, every = e[:, -_HALF:].reshape(-1, _WIDTH), e.reshape(-1, _WIDTH)
+        back = up @ self.weights["out"][_WIDTH:].T
+        # A key matters by what attending to it adds to the part of the texts seen already.
+        score = back.reshape(len(own), _HALF, _WIDTH) @ e.transpose(0, 2, 1)
+        score -= (back * seen).sum(axis=1).reshape(len(own), _HALF, 1)
+        attention /= total
+        score *= attention
         distance = np.arange(_HALF, WINDOW)[:, None] - np.arange(WINDOW)[None, :]
-        by_distance = np.bincount(np.maximum(distance, 0).ravel(), score.sum(axis=0).ravel(), WINDOW)
-        return {
-            "out": np.einsum("nts,ntk->sk", state, up),
-            "bias": up.sum(axis=(0, 1)),
-            "query": np.einsum("nte,ntk->ek", e[:, -_HALF:], score @ k),
-            "key": np.einsum("nje,njk->ek", e, score.transpose(0, 2, 1) @ q),
-            "distance": by_distance.astype(np.float32),
+        slopes = {
+            "out": np.concatenate([late.T @ up, seen.T @ up]),
+            "bias": up.sum(axis=0),
+            "query": late.T @ (score @ k).reshape(-1, _KEYS),
+            "key": every.T @ (score.transpose(0, 2, 1) @ q).reshape(-1, _KEYS),
+            "distance": np.bincount(np.maximum(distance, 0).ravel(), score.sum(axis=0).ravel(), WINDOW).astype(np.float32),
         }
+        return slopes, owner
+
+
+class Training:
+    """Trains a model's head on windows of texts, and gathers how the mixture's distributions share the ids."""
+
+    def __init__(self, model: AttentionModel):
+        self.model = model
+        self.gathered = np.zeros(model.mixture.shape)
+        self.steps = self.windows = 0
+        self._slope = {n: [np.zeros_like(w), np.zeros_like(w)] for n, w in model.weights.items()}
+
+    def step(self, own: np.ndarray, goal: np.ndarray, rate: float) -> None:
+        """One step of Adam."""
+        slopes, owner = self.model.gradients(own, goal)
+        self.steps += 1
+        self.windows += len(own)
+        for n, g in slopes.items():
+            mean, square = self._slope[n]
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            self.model.weights[n] += rate * (mean / (1 - 0.9**self.steps)) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
+        valid = goal >= 0
+        target = goal[valid]
+        for k in range(owner.shape[2]):
+            self.gathered[:, k] += np.bincount(target, owner[:, :, k][valid], len(self.gathered))
+
+    def learn(self, ids: np.ndarray, lengths: np.ndarray, start_id: int, rate: float = 0.002) -> None:
+        """Go through whole texts once."""
+        own, goal, _ = windows(ids, lengths, start_id)
+        for a in range(0, len(own), _AT_ONCE):
+            self.step(own[a : a + _AT_ONCE], goal[a : a + _AT_ONCE], rate)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pairwise.llm.textbatch import slices
 
 
-def _added(parts: DataFrame, schema: str) -> DataFrame:
-    """Add up vectors by term, ordered by term within each task."""
+def add_by_term(parts: DataFrame) -> DataFrame:
+    """Add up ``(term, vector)`` rows by term; vectors are float32 numbers as bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, total = None, None
@@ -27,7 +27,7 @@ def _added(parts: DataFrame, schema: str) -> DataFrame:
         if current is not None:
             yield pa.record_batch([pa.array([current]), pa.array([total.tobytes()])], ["term", "vector"])
 
-    return parts.repartition("term").sortWithinPartitions("term").mapInArrow(run, schema)
+    return parts.repartition("term").sortWithinPartitions("term").mapInArrow(run, "term bigint, vector binary")
 
 
 def sum_over_texts(docs: DataFrame, partial, width: int, terms: int) -> np.ndarray:
@@ -43,6 +43,6 @@ def sum_over_texts(docs: DataFrame, partial, width: int, terms: int) -> np.ndarr
 
     schema = "term bigint, vector binary"
     out = np.zeros((terms, width), np.float32)
-    for row in _added(docs.mapInArrow(run, schema), schema).collect():
+    for row in add_by_term(docs.mapInArrow(run, schema)).collect():
         out[row["term"]] = np.frombuffer(row["vector"], np.float32)
     return out

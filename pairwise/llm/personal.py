@@ -71,10 +71,19 @@ def _context(before: Column) -> Column:
     return F.when(F.size(words) >= 2, F.array_join(F.slice(words, -2, 2), " "))
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """All matches as ``(start, end, value, context)``, in code points; ``end`` is exclusive."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+def _cut_up(text: Column, pattern: str, needs: str = "") -> Column:
+    """All matches, and the pieces of text between them; ``needs`` is in every text with a match."""
+    found = F.struct(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("between")
+    )
+    none = F.array().cast("array<string>")
+    return F.when(F.contains(text, F.lit(needs)), found).otherwise(F.struct(none.alias("found"), none.alias("between")))
+
+
+def _matches(parts: str) -> Column:
+    """Matches as ``(start, end, value, context)``, in code points; ``end`` is exclusive."""
+    found = F.col(f"{parts}.found")
+    between = F.slice(F.col(f"{parts}.between"), F.lit(1), F.size(found))
     ends = _running_total(F.zip_with(between, found, lambda a, b: (F.length(a) + F.length(b)).cast("bigint")))
     return F.transform(
         F.arrays_zip(found.alias("value"), between.alias("before"), ends.alias("end")),
@@ -112,14 +121,8 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-_SPAN = "struct<start:bigint,end:bigint,value:string,context:string>"
-
-
-def _of_kind(text: Column, kind: str) -> Column:
-    found = F.filter(_matches(text, FORMATS[kind]), lambda m: _is_valid(kind, m["value"]))
-    if kind not in _NEEDS:
-        return found
-    return F.when(F.contains(text, F.lit(_NEEDS[kind])), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
+def _valid_matches(kind: str) -> Column:
+    return F.filter(_matches(kind), lambda m: _is_valid(kind, m["value"]))
 
 
 def _identity(value: Column) -> Column:
@@ -172,11 +175,15 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_column]
     row = F.struct(*others) if others else F.struct(F.lit(None).cast("int").alias("none"))
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
-    spans = [_of_kind(F.col("text"), kind).alias(kind) for kind in FORMATS]
+    # Matches are cut out in a step of their own, so that each pattern runs twice and not once per use.
+    parts = docs.select(row.alias("row"), text.alias("text")).select(
+        "row",
+        F.monotonically_increasing_id().alias("row_id"),
+        *[_cut_up(F.col("text"), pattern, _NEEDS.get(kind, "")).alias(kind) for kind, pattern in FORMATS.items()],
+        _cut_up(F.col("text"), IDENTIFIER).alias("other"),
+    )
     found = stored(
-        docs.select(row.alias("row"), text.alias("text")).select(
-            "row", *spans, _matches(F.col("text"), IDENTIFIER).alias("other"), F.monotonically_increasing_id().alias("row_id")
-        ),
+        parts.select("row", "row_id", *[_valid_matches(k).alias(k) for k in FORMATS], _matches("other").alias("other")),
         "identifiers",
     )
 

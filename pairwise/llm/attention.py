@@ -26,6 +26,7 @@ _HALF = WINDOW // 2
 CLUSTERS = 8
 _WIDTH = CLUSTERS + 1
 _KEYS = 4
+_BOUND = 30
 #: Windows that go through the model together.
 _AT_ONCE = 1024
 
@@ -35,6 +36,11 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=-1, keepdims=True)
 
 
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the short last axis, which a matrix product adds up fastest."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones((x.shape[-1], 1), x.dtype)).reshape(*x.shape[:-1], 1)
+
+
 def windows(ids: np.ndarray, lengths: np.ndarray, start_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows of ids, the ids to predict from their second halves (-1: none), and each window's text.
 
@@ -103,29 +109,30 @@ class AttentionModel:
     weights: dict[str, np.ndarray]
 
     def _forward(self, own: np.ndarray):
-        e = self.embedding[own]
+        e = self.embedding.take(own.ravel(), axis=0).reshape(*own.shape, _WIDTH)
         w = self.weights
         late = e[:, -_HALF:].reshape(-1, _WIDTH)
         q = (late @ w["query"]).reshape(len(own), _HALF, _KEYS)
         k = (e.reshape(-1, _WIDTH) @ w["key"]).reshape(len(own), WINDOW, _KEYS)
-        # Scores are small numbers, so their exponentials need no shift.
+        # Scores within bounds have finite exponentials, so no row needs a shift of its own.
         attention = q @ k.transpose(0, 2, 1)
+        np.clip(attention, -_BOUND, _BOUND, out=attention)
         attention += self._places()
         np.exp(attention, out=attention)
-        total = attention.sum(axis=2, keepdims=True)
+        total = _row_sums(attention)
         seen = (attention @ e / total).reshape(-1, _WIDTH)
         share = late @ w["out"][:_WIDTH]
         share += seen @ w["out"][_WIDTH:]
         share += w["bias"]
-        share -= share.max(axis=1, keepdims=True)
+        np.clip(share, -_BOUND, _BOUND, out=share)
         np.exp(share, out=share)
-        share /= share.sum(axis=1, keepdims=True)
+        share /= _row_sums(share)
         return e, q, k, attention, total, seen, share.reshape(len(own), _HALF, -1)
 
     def _places(self) -> np.ndarray:
         """Bias by distance; later positions are masked."""
         distance = np.arange(_HALF, WINDOW)[:, None] - np.arange(WINDOW)[None, :]
-        return np.where(distance >= 0, self.weights["distance"][np.maximum(distance, 0)], -1e9).astype(np.float32)
+        return np.where(distance >= 0, np.clip(self.weights["distance"], -_BOUND, _BOUND)[np.maximum(distance, 0)], -1e9).astype(np.float32)
 
     def log10(self, ids: np.ndarray, lengths: np.ndarray, start_id: int) -> np.ndarray:
         """Log10 probability of every id, given those before it in its run."""
@@ -133,8 +140,8 @@ class AttentionModel:
         out = np.zeros(goal.shape)
         for a in range(0, len(own), _AT_ONCE):
             p = self._forward(own[a : a + _AT_ONCE])[-1]
-            p *= self.mixture[np.maximum(goal[a : a + _AT_ONCE], 0)]
-            out[a : a + _AT_ONCE] = np.log10(np.maximum(p.sum(axis=2), 1e-30))
+            p *= self._mixture_of(goal[a : a + _AT_ONCE])
+            out[a : a + _AT_ONCE] = np.log10(np.maximum(_row_sums(p)[:, :, 0], 1e-30))
         return out[goal >= 0]
 
     @classmethod
@@ -178,13 +185,18 @@ class AttentionModel:
             pick = rng.integers(len(own), size=min(512, len(own)))
             training.step(own[pick], goal[pick], 0.02)
             if step % 50 == 0:
-                model.mixture = distributions(training.gathered)
-                training.gathered *= 0.5
+                model.mixture = distributions(training.gathered())
+                training.gathered()[:] *= 0.5
         return model
 
     def _owners(self, share: np.ndarray, goal: np.ndarray) -> np.ndarray:
-        joint = share * self.mixture[np.maximum(goal, 0)]
-        return joint / np.maximum(joint.sum(axis=2, keepdims=True), 1e-30)
+        joint = self._mixture_of(goal)
+        joint *= share
+        joint /= np.maximum(_row_sums(joint), 1e-30)
+        return joint
+
+    def _mixture_of(self, goal: np.ndarray) -> np.ndarray:
+        return self.mixture.take(np.maximum(goal, 0).ravel(), axis=0).reshape(*goal.shape, -1)
 
     def gradients(self, own: np.ndarray, goal: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Slopes of the mean log probability, and each distribution's share of the ids to predict."""
@@ -215,7 +227,8 @@ class Training:
 
     def __init__(self, model: AttentionModel):
         self.model = model
-        self.gathered = np.zeros(model.mixture.shape)
+        self._gathered = np.zeros(model.mixture.shape)
+        self._held: list[tuple[np.ndarray, np.ndarray]] = []
         self.steps = self.windows = 0
         self._slope = {n: [np.zeros_like(w), np.zeros_like(w)] for n, w in model.weights.items()}
 
@@ -230,9 +243,18 @@ class Training:
             square += 0.01 * (g * g - square)
             self.model.weights[n] += rate * (mean / (1 - 0.9**self.steps)) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
         valid = goal >= 0
-        target = goal[valid]
-        for k in range(owner.shape[2]):
-            self.gathered[:, k] += np.bincount(target, owner[:, :, k][valid], len(self.gathered))
+        self._held.append((goal[valid], owner[valid]))
+        if len(self._held) >= 16:
+            self.gathered()
+
+    def gathered(self) -> np.ndarray:
+        """By id and distribution, the occurrences predicted so far."""
+        if self._held:
+            target, owner = (np.concatenate(x) for x in zip(*self._held))
+            for k in range(owner.shape[1]):
+                self._gathered[:, k] += np.bincount(target, owner[:, k], len(self._gathered))
+            self._held = []
+        return self._gathered
 
     def learn(self, ids: np.ndarray, lengths: np.ndarray, start_id: int, rate: float = 0.002) -> None:
         """Go through whole texts once."""

@@ -238,6 +238,8 @@ def _spaced(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(data, offsets[:-1][filled], 32), offsets + np.concatenate([[0], np.cumsum(filled)])
 
 
+#: Encoding takes about a hundred bytes of memory for each byte of text.
+_SLICE_BYTES = 1 << 19
 _codecs: dict[int, PieceCodec] = {}
 
 
@@ -264,7 +266,7 @@ def encode_pieces(docs: DataFrame, model: str, text_column: str = "text") -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared)
         for batch in batches:
-            for rows, texts in slices(batch, "text"):
+            for rows, texts in slices(batch, "text", _SLICE_BYTES):
                 ids, lengths = codec.encode(texts)
                 back = codec.decode(ids, lengths)
                 ends = np.cumsum(lengths)
@@ -285,7 +287,7 @@ def decode_pieces(encoded: DataFrame, model: str, ids_column: str = "ids") -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared)
         for batch in batches:
-            for rows, ids in slices(batch, "ids"):
+            for rows, ids in slices(batch, "ids", _SLICE_BYTES):
                 texts = codec.decode(ids.data.view("<u4").astype(np.int64), np.diff(ids.offsets) // 4)
                 out = pa.array([texts.text(i) for i in range(len(texts))], pa.binary())
                 yield pa.record_batch([rows.column("row"), out.cast(pa.string())], ["row", "text"])

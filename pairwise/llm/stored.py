@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pairwise.sources.workspace import fresh_path
@@ -25,5 +27,6 @@ def small_batches(spark: SparkSession, size: int = 16 << 20) -> None:
     does not bound a task's memory.
     """
     key = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if int(spark.conf.get(key).rstrip("b")) > size:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    if not 0 < int(number) << 10 * " kmgtp".index(unit or " ") <= size:
         spark.conf.set(key, str(size))

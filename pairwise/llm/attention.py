@@ -54,6 +54,7 @@ def windows(ids: np.ndarray, lengths: np.ndarray, start_id: int) -> tuple[np.nda
     inside = (place >= 0) & (place < lengths[text][:, None])
     at = np.where(inside, place + begin[text][:, None], 0)
     own = np.where(inside, ids[at] if len(ids) else 0, np.where(place < 0, start_id, -1))
+    own = own.astype(np.int32)
     return np.maximum(own[:, _HALF - 1 : -1], 0), own[:, -_HALF:], text
 
 

@@ -23,9 +23,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,13 +148,13 @@ def _compare(width: int):
 
 
 def remove_earlier_strings(
-    docs: DataFrame, width: int = 50, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, width: int = 50, id_column: str = "doc_id", text_column: str = "text", as_text: bool = False
 ) -> DataFrame:
     """Cut all bytes in strings of ``width`` UTF-8 bytes that an earlier document holds too.
 
     ``width`` is at least 16 and at most 255. Returns ``row`` (a struct of the
     other columns, unchanged), ``kept`` (the remaining bytes; a cut may divide
-    a character), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed
+    a character; with ``as_text`` they are a text without the divided ones), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed
     runs). A null or empty text is empty. A null id counts as smaller than any
     other; rows with equal ids do not affect each other.
     """
@@ -257,24 +256,17 @@ def remove_earlier_strings(
                 begins[edge] = gone[edge]
                 spans = np.diff(np.concatenate([[0], np.cumsum(begins)])[texts.offsets])
                 out = [kept[a:b].tobytes() for a, b in zip(before[:-1].tolist(), before[1:].tolist())]
+                if as_text:
+                    out = [x.decode("utf-8", "ignore").encode() if cuts else x for x, cuts in zip(out, spans.tolist())]
                 yield pa.record_batch(
-                    [rows.column("row"), pa.array(out, pa.binary()), sizes, sizes - np.diff(before), spans],
+                    [rows.column("row"), pa.array(out, pa.binary()).cast(kept_type), sizes, sizes - np.diff(before), spans],
                     ["row", "kept", "n_bytes", "n_removed", "n_spans"],
                 )
 
+    kept_type = pa.string() if as_text else pa.binary()
     # The joins are on the row key alone, so both passes share one exchange of the texts.
     joined = marked.join(found, "row_key", "left").select(
         "row", "text", "settled", F.coalesce("spans", F.array().cast("array<binary>")).alias("spans")
     )
-    schema = T.StructType().add("row", keyed.schema["row"].dataType).add("kept", "binary")
+    schema = T.StructType().add("row", keyed.schema["row"].dataType).add("kept", "string" if as_text else "binary")
     return joined.mapInArrow(cut, schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long"))
-
-
-def whole_characters(kept: Column) -> Column:
-    """Remaining bytes as text, without the characters that a cut divided."""
-
-    @F.pandas_udf("string")
-    def decode(parts: pd.Series) -> pd.Series:
-        return parts.map(lambda b: b.decode("utf-8", "ignore"))
-
-    return decode(kept)

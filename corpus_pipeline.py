@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwise.llm.bytespans import remove_earlier_strings, whole_characters
+from pairwise.llm.bytespans import remove_earlier_strings
 from pairwise.llm.language import UNKNOWN, fit_languages, identify_languages
 from pairwise.llm.leaks import find_leaks
 from pairwise.llm.nearcopies import near_copy_groups
@@ -56,7 +56,7 @@ def without_earlier_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Documents that were empty before stay, with an empty text.
     """
     small_batches(spark)
-    cut = remove_earlier_strings(docs).select("row", whole_characters(F.col("kept")).alias("left"), "n_removed")
+    cut = remove_earlier_strings(docs, as_text=True).select("row", F.col("kept").alias("left"), "n_removed")
     left = cut.filter((F.col("n_removed") == 0) | F.col("left").rlike(r"\S"))
     changed = {"text": F.col("left"), "n_chars": F.length("left").cast("bigint")}
     return left.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

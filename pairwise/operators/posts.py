@@ -56,6 +56,11 @@ def song_item(text: Column) -> Column:
     return F.concat(F.regexp_extract(text, SONG_PATTERN, 1), F.lit(" by "), F.regexp_extract(text, SONG_PATTERN, 2))
 
 
+def song_artist(item: Column) -> Column:
+    """The artist in a :func:`song_item`: what follows the first " by " with a title before it."""
+    return F.substr(item, F.locate(" by ", item, 2) + F.lit(4))
+
+
 def review_film(text: Column) -> Column:
     return F.regexp_extract(text, REVIEW_PATTERN, 1)
 

@@ -13,7 +13,9 @@ pairs into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairwise.functions.measures import rank_key
@@ -92,6 +94,19 @@ def item_neighbors(
     return ranked.select("item", "rank", "neighbor", "score", *keep)
 
 
+def group_neighbors(sims: DataFrame, group_of: Callable[[Column], Column], score: str, k: int) -> DataFrame:
+    """``(group, rank, item, score)``: for every group of items, the k best items of other groups.
+
+    ``group_of`` gives the group of an item key, for example a song's artist.
+    An item counts with its highest positive ``score`` to any item of the group.
+    """
+    edges = both_directions(sims, score, keep=()).where(F.col("score") > 0)
+    across = edges.withColumn("group", group_of(F.col("item"))).where(F.col("group") != group_of(F.col("neighbor")))
+    best = across.groupBy("group", F.col("neighbor").alias("item")).agg(F.max("score").alias("score"))
+    ranked = top_k_per_group(best, ["group"], [rank_key("score").desc(), F.col("item").asc()], k)
+    return ranked.select("group", "rank", "item", "score")
+
+
 def recommendation_reasons(
     recommended: DataFrame, ratings: DataFrame, sims: DataFrame, score: str, k: int, item_name: str = "item"
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from pairwise.functions.time import utc_day
 from pairwise.operators import posts as X
 from pairwise.operators.approx import heavy_hitters, similar_sets
 from pairwise.operators.pairs import pairs_between_kinds, user_pair_load
-from pairwise.operators.ranking import item_neighbors, top_k_per_group, user_recommendations
+from pairwise.operators.ranking import group_neighbors, item_neighbors, top_k_per_group, user_recommendations
 from pairwise.operators.ratings import distinct_ratings, rater_counts, support_band, with_rater_counts
 from pairwise.operators.sequences import moves
 from pairwise.operators.similarity import item_similarities
@@ -294,6 +294,12 @@ def song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_neighbors(song_similarity_scores(spark, tables_dir), "regularized_correlation", 5)
 
 
+def artist_song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every artist, the five songs by others most like any of the artist's own, by regularized correlation."""
+    ranked = group_neighbors(song_similarity_scores(spark, tables_dir), X.song_artist, "regularized_correlation", 5)
+    return ranked.select(F.col("group").alias("artist"), "rank", F.col("item").alias("song"), "score")
+
+
 def user_song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, ten songs the user has not posted, scored by summed positive
     regularized correlation to the songs the user did post (2 / 1000 / 5)."""

@@ -140,6 +140,21 @@ CHECKIN_USER_SIMILARITIES = similarities_sql(
 )
 
 SONG_RECOMMENDATIONS = neighbors_sql(SONG_SIMILARITIES, "regularized_correlation", 5)
+ARTIST_SONG_RECOMMENDATIONS = f"""
+    WITH edges AS (
+        SELECT item, item2 AS song, regularized_correlation AS score FROM ({SONG_SIMILARITIES})
+        UNION ALL SELECT item2, item, regularized_correlation FROM ({SONG_SIMILARITIES})
+    ),
+    named AS (
+        SELECT regexp_extract(item, '^.+? by (.*)$', 1) AS artist, song, score,
+               regexp_extract(song, '^.+? by (.*)$', 1) AS other
+        FROM edges WHERE score > 0
+    ),
+    best AS (SELECT artist, song, max(score) AS score FROM named WHERE artist <> other GROUP BY 1, 2)
+    SELECT artist, rank, song, score FROM (
+        SELECT *, row_number() OVER (PARTITION BY artist ORDER BY round(score, 6) DESC, song) AS rank FROM best
+    ) WHERE rank <= 5
+"""
 FILM_NEIGHBORS = neighbors_sql(REVIEW_SIMILARITIES, "correlation", 5)
 VENUE_RECOMMENDATIONS = neighbors_sql(CHECKIN_SIMILARITIES, "jaccard_similarity", 5)
 
@@ -254,3 +269,18 @@ CROSS_MEDIA_RECOMMENDATIONS = f"""
         ) AS rank FROM pairs
     ) WHERE rank <= 5
 """
+
+LIVE_SONG_SUGGESTIONS = f"""
+    WITH rated AS (
+        SELECT DISTINCT post_id, user_id, received_at,
+               regexp_extract(text, {_SONG}, 1) || ' by ' || regexp_extract(text, {_SONG}, 2) AS item
+        FROM posts WHERE text IS NOT NULL AND contains(text, '#iTunes') AND regexp_matches(text, {_SONG})
+    ),
+    similar_songs AS (SELECT item, rank, neighbor, score FROM ({SONG_RECOMMENDATIONS}) WHERE score > 0)
+    SELECT post_id, user_id, rated.item, rank, neighbor AS suggestion, score
+    FROM rated JOIN similar_songs ON rated.item = similar_songs.item
+    WHERE NOT EXISTS (
+        SELECT 1 FROM rated e WHERE e.user_id = rated.user_id AND e.item = similar_songs.neighbor
+          AND (e.received_at < rated.received_at OR (e.received_at = rated.received_at AND e.post_id < rated.post_id))
+    )
+"""

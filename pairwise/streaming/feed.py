@@ -133,6 +133,64 @@ def song_rater_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     return _song_counts(VersionedStore(store_dir).read(spark, "counts"), F.sum("num_raters"))
 
 
+# Parts that one author's posts about one song are dealt to.
+_AUTHOR_PARTS = 8
+
+
+def start_live_song_suggestions(
+    feed: DataFrame, similar: DataFrame, store_dir: str, checkpoint_dir: str, trigger_once: bool = True
+):
+    """Suggest songs for each song rating as it arrives: those like it that its author has not rated before.
+
+    ``similar`` is ``(item, rank, neighbor, score)``, fixed while the stream
+    runs. The store keeps when each author first rated each song; one commit adds
+    a micro-batch's first ratings and its suggestions, so a restart neither loses
+    nor repeats any. :func:`live_song_suggestions` reads them.
+    """
+    ratings = X.extract_song_ratings(without_redeliveries(feed), keep=("post_id", "received_at")).select(
+        "post_id", "user_id", "item", F.struct("received_at", "post_id").alias("at")
+    )
+    store = VersionedStore(store_dir)
+
+    def suggest(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if not _once_per_batch(store, spark, batch_id, checkpoint_dir):
+            return
+        rows = batch.persist()
+        try:
+            new = _first_rated(rows)
+            stored = store.read(spark, "rated")
+            if stored is None:
+                first = new
+            else:
+                first = _first_rated(stored.join(new.select("user_id").distinct(), "user_id", "left_semi").unionByName(new))
+            known = first.select("user_id", F.col("item").alias("neighbor"), F.col("at").alias("until"))
+            # An author may post about one song all day: look up its suggestions once, then deal them to several tasks.
+            parts = F.explode(F.sequence(F.lit(0), F.lit(_AUTHOR_PARTS - 1))).alias("part")
+            offers = new.drop("at").join(similar, "item").join(known, ["user_id", "neighbor"], "left").select("*", parts)
+            dealt = rows.withColumn("part", F.pmod(F.hash("post_id"), F.lit(_AUTHOR_PARTS)))
+            suggestions = dealt.join(offers, ["user_id", "item", "part"]).where(
+                F.col("until").isNull() | (F.col("at") <= F.col("until"))
+            ).select("post_id", "user_id", "item", "rank", F.col("neighbor").alias("suggestion"), "score")
+            meta = {"batch_id": batch_id, "checkpoint": checkpoint_dir}
+            store.commit(spark, add={"rated": new, "suggestions": suggestions}, meta=meta)
+            if len(store.folders(spark, "rated")) > MOST_CHANGES:
+                store.commit(spark, replace={"rated": _first_rated(store.read(spark, "rated"))})
+        finally:
+            rows.unpersist()
+
+    return _run(ratings.writeStream.foreachBatch(suggest), checkpoint_dir, trigger_once)
+
+
+def _first_rated(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy("user_id", "item").agg(F.min("at").alias("at"))
+
+
+def live_song_suggestions(spark: SparkSession, store_dir: str) -> DataFrame:
+    """``(post_id, user_id, item, rank, suggestion, score)`` made so far by :func:`start_live_song_suggestions`."""
+    return VersionedStore(store_dir).read(spark, "suggestions")
+
+
 REVIEW_THRESHOLDS = (2, 1000, 2)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("movie_ratings", "posts", "book_rating_lines")
+TABLES = ("movie_ratings", "posts", "book_rating_lines", "orders", "lineitem")
 
 
 def duck(tables_dir: str):

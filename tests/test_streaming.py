@@ -102,6 +102,36 @@ def test_order_of_files_in_a_delivery_does_not_matter(spark, tmp_path, posts, st
     assert results[0] == results[1] != []
 
 
+def test_live_suggestions_leave_out_songs_rated_before(spark, tmp_path):
+    def post(post_id, user, title, minute):
+        at = T0 + timedelta(minutes=minute)
+        return (post_id, user, f"rated {title} by Oak 4 stars http://x.test #iTunes", "en", at, at)
+
+    rows = [
+        post(1, 7, "Low Sun", 0),
+        post(1, 7, "Low Sun", 0),  # repeated delivery
+        post(2, 8, "Rain", 1),
+        post(3, 8, "Low Sun", 1),  # same time as the post before it
+        post(4, 7, "Rain", 5),
+        post(5, 7, "Low Sun", 6),
+        post(6, 9, "Low Sun", 7),
+        post(7, 9, "Unheard", 8),
+    ]
+    low, rain, blue = "Low Sun by Oak", "Rain by Oak", "Blue Hour by Oak"
+    similar = spark.createDataFrame(
+        [(low, 1, rain, 0.5), (low, 3, blue, 0.2), (rain, 1, low, 0.5)], "item string, rank long, neighbor string, score double"
+    )
+
+    def start(feed, out, ckpt):
+        return S.start_live_song_suggestions(feed, similar, out, ckpt)
+
+    out = run_in_two_parts(spark, tmp_path, start, rows)
+    got = S.live_song_suggestions(spark, out).orderBy("post_id", "rank").collect()
+    assert [(r["post_id"], r["user_id"], r["rank"], r["suggestion"]) for r in got] == [
+        (1, 7, 1, rain), (1, 7, 3, blue), (2, 8, 1, low), (3, 8, 3, blue), (5, 7, 3, blue), (6, 9, 1, rain), (6, 9, 3, blue),
+    ]
+
+
 def test_a_store_refuses_another_checkpoint(spark, tmp_path, posts):
     feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
     write_files(spark, posts, feed, 1)

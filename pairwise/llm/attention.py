@@ -113,10 +113,10 @@ class AttentionModel:
         e = self.embedding.take(own.ravel(), axis=0).reshape(*own.shape, _WIDTH)
         w = self.weights
         late = e[:, -_HALF:].reshape(-1, _WIDTH)
-        q = (late @ w["query"]).reshape(len(own), _HALF, _KEYS)
-        k = (e.reshape(-1, _WIDTH) @ w["key"]).reshape(len(own), WINDOW, _KEYS)
+        # Queries times keys, both products of embeddings, in one step.
+        q = (late @ (w["query"] @ w["key"].T)).reshape(len(own), _HALF, _WIDTH)
         # Scores within bounds have finite exponentials, so no row needs a shift of its own.
-        attention = q @ k.transpose(0, 2, 1)
+        attention = q @ e.transpose(0, 2, 1)
         np.clip(attention, -_BOUND, _BOUND, out=attention)
         attention += self._places()
         np.exp(attention, out=attention)
@@ -128,7 +128,7 @@ class AttentionModel:
         np.clip(share, -_BOUND, _BOUND, out=share)
         np.exp(share, out=share)
         share /= _row_sums(share)
-        return e, q, k, attention, total, seen, share.reshape(len(own), _HALF, -1)
+        return e, attention, total, seen, share.reshape(len(own), _HALF, -1)
 
     def _places(self) -> np.ndarray:
         """Bias by distance; later positions are masked."""
@@ -201,24 +201,29 @@ class AttentionModel:
 
     def gradients(self, own: np.ndarray, goal: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Slopes of the mean log probability, and each distribution's share of the ids to predict."""
-        e, q, k, attention, total, seen, share = self._forward(own)
+        e, attention, total, seen, share = self._forward(own)
         valid = goal >= 0
         owner = self._owners(share, goal)
-        up = ((owner - share) * (valid[:, :, None] / np.float32(valid.sum()))).reshape(-1, share.shape[2])
-        late, every = e[:, -_HALF:].reshape(-1, _WIDTH), e.reshape(-1, _WIDTH)
+        up = owner - share
+        up *= valid[:, :, None] / np.float32(valid.sum())
+        up = up.reshape(-1, share.shape[2])
+        late = e[:, -_HALF:].reshape(-1, _WIDTH)
         back = up @ self.weights["out"][_WIDTH:].T
+        back /= total.reshape(-1, 1)
         # A key matters by what attending to it adds to the part of the texts seen already.
         score = back.reshape(len(own), _HALF, _WIDTH) @ e.transpose(0, 2, 1)
-        score -= (back * seen).sum(axis=1).reshape(len(own), _HALF, 1)
-        attention /= total
+        score -= _row_sums(back * seen).reshape(len(own), _HALF, 1)
         score *= attention
+        # Queries and keys are products of embeddings, so one product of embeddings serves both slopes.
+        both = late.T @ (score @ e).reshape(-1, _WIDTH)
+        by_place = np.ones(len(own), np.float32) @ score.reshape(len(own), -1)
         distance = np.arange(_HALF, WINDOW)[:, None] - np.arange(WINDOW)[None, :]
         slopes = {
             "out": np.concatenate([late.T @ up, seen.T @ up]),
             "bias": up.sum(axis=0),
-            "query": late.T @ (score @ k).reshape(-1, _KEYS),
-            "key": every.T @ (score.transpose(0, 2, 1) @ q).reshape(-1, _KEYS),
-            "distance": np.bincount(np.maximum(distance, 0).ravel(), score.sum(axis=0).ravel(), WINDOW).astype(np.float32),
+            "query": both @ self.weights["key"],
+            "key": both.T @ self.weights["query"],
+            "distance": np.bincount(np.maximum(distance, 0).ravel(), by_place, WINDOW).astype(np.float32),
         }
         return slopes, owner
 

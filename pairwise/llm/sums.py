@@ -30,6 +30,20 @@ def add_by_term(parts: DataFrame) -> DataFrame:
     return parts.repartition("term").sortWithinPartitions("term").mapInArrow(run, "term bigint, vector binary")
 
 
+def term_rows(total: np.ndarray) -> list[pa.Array]:
+    """Terms and vectors of the lines of a matrix that are not empty."""
+    used = np.flatnonzero(total.any(axis=1))
+    return [pa.array(used), pa.array([total[i].astype(np.float32).tobytes() for i in used], pa.binary())]
+
+
+def collect_by_term(parts: DataFrame, width: int, terms: int) -> np.ndarray:
+    """``(term, vector)`` rows added up by term, as a matrix of one row per term."""
+    out = np.zeros((terms, width), np.float32)
+    for row in add_by_term(parts).collect():
+        out[row["term"]] = np.frombuffer(row["vector"], np.float32)
+    return out
+
+
 def sum_over_texts(docs: DataFrame, partial, width: int, terms: int) -> np.ndarray:
     """Sum of what ``partial`` adds to a matrix of one row per term, over all texts."""
 
@@ -38,11 +52,6 @@ def sum_over_texts(docs: DataFrame, partial, width: int, terms: int) -> np.ndarr
         for batch in batches:
             for _, texts in slices(batch, "text"):
                 partial(texts, total)
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch([used, pa.array([total[i].tobytes() for i in used], pa.binary())], ["term", "vector"])
+        yield pa.record_batch(term_rows(total), ["term", "vector"])
 
-    schema = "term bigint, vector binary"
-    out = np.zeros((terms, width), np.float32)
-    for row in add_by_term(docs.mapInArrow(run, schema)).collect():
-        out[row["term"]] = np.frombuffer(row["vector"], np.float32)
-    return out
+    return collect_by_term(docs.mapInArrow(run, "term bigint, vector binary"), width, terms)

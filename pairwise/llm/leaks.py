@@ -14,7 +14,8 @@
    whatever else it holds.
 4. A candidate is confirmed if enough of the item's words follow in order in the
    passage (longest common subsequence) and enough of its answer words, the
-   rarest ones, are there.
+   rarest ones, are there. Both are looked for in stretches that suit the
+   item's own length, so that words scattered over a long passage do not add up.
 
 All that is sent to tasks has the size of the benchmark, which is worked on in
 blocks of at most ``BLOCK`` items.
@@ -41,6 +42,8 @@ BLOCK = 1000
 COMMON = 0.02
 ANSWER_WORDS = 5
 _TABLE_BITS = 20
+#: Words of passages that are compared with items together, by half their length.
+_WORDS_AT_ONCE = 1 << 18
 LEAK = T.ArrayType(
     T.StructType().add("item_id", "long").add("cosine", "double").add("in_order", "double").add("answer", "double")
 )
@@ -221,19 +224,39 @@ class LatentIndex:
             along, own_length = rows[a : a + 4096] @ self.vectors.T, length[a : a + 4096]
             near, item = np.nonzero(along >= least_cosine * np.minimum(own_length, self.lengths))
             cosine = along / own_length
-            for b in range(0, len(near), 4096):
-                n, i = near[b : b + 4096], item[b : b + 4096]
+            at_once = max(1, _WORDS_AT_ONCE // stride)
+            for b in range(0, len(near), at_once):
+                n, i = near[b : b + at_once], item[b : b + at_once]
                 start = passages.first[which[a + n]]
                 text = passages.text[which[a + n]]
                 own = padded[start[:, None] + np.arange(2 * stride)]
                 own[np.arange(2 * stride) >= (first[text + 1] - start)[:, None]] = 0
-                answer = self.answers[i]
-                there = ((own[:, None, :] == answer[:, :, None]) & (answer != 0)[:, :, None]).any(axis=2).sum(axis=1)
-                there = there / np.maximum((answer != 0).sum(axis=1), 1)
-                some = np.flatnonzero(there >= least_answer)
-                order = in_order(own[some], self.words[i[some]]) / self.sizes[i[some]]
-                for k, share in zip(some[order >= least_in_order], order[order >= least_in_order]):
-                    yield int(text[k]), int(self.ids[i[k]]), float(cosine[n[k], i[k]]), float(share), float(there[k])
+                for pair, stretch, width in _stretches(own, self.sizes[i], stride):
+                    answer = self.answers[i[pair]]
+                    there = ((stretch[:, None, :] == answer[:, :, None]) & (answer != 0)[:, :, None]).any(axis=2).sum(axis=1)
+                    there = there / np.maximum((answer != 0).sum(axis=1), 1)
+                    some = np.flatnonzero(there >= least_answer)
+                    k = pair[some]
+                    order = in_order(stretch[some], self.words[i[k], :width]) / self.sizes[i[k]]
+                    for j in np.flatnonzero(order >= least_in_order):
+                        near_cosine = float(cosine[n[k[j]], i[k[j]]])
+                        yield int(text[k[j]]), int(self.ids[i[k[j]]]), near_cosine, float(order[j]), float(there[some[j]])
+
+
+def _stretches(passages: np.ndarray, sizes: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Cut passages of ``2 * most`` words into overlapping stretches for items of the given sizes.
+
+    Gives the passage of each stretch, the stretches, and half their length: a
+    power of two of at least one and a half times the item, or ``most``. Any
+    run of that half length lies in one stretch.
+    """
+    widths = np.minimum(1 << np.ceil(np.log2(1.5 * sizes)).astype(np.int64), most)
+    for width in np.unique(widths).tolist():
+        own = np.flatnonzero(widths == width)
+        starts = np.arange(0, max(1, 2 * most - width), width)
+        padded = np.pad(passages[own], ((0, 0), (0, starts[-1] + 2 * width - 2 * most)))
+        cut = padded[:, starts[:, None] + np.arange(2 * width)]
+        yield np.repeat(own, len(starts)), cut.reshape(-1, 2 * width), width
 
 
 def _fit(texts: DataFrame, items: list, seed: int = 5) -> LatentIndex | None:

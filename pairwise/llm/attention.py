@@ -48,14 +48,18 @@ def windows(ids: np.ndarray, lengths: np.ndarray, start_id: int) -> tuple[np.nda
     """
     per_text = -(-lengths // _HALF)
     text = np.repeat(np.arange(len(lengths)), per_text)
-    first = (np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)) * _HALF
+    # All texts in one line of half windows, each after two of ``start_id``; windows are views of it.
+    before = WINDOW // _HALF
+    block = np.cumsum(per_text + before) - per_text - before
+    line = np.full((int((per_text + before).sum()) + before + 1, _HALF), -1, np.int32)
+    for k in range(before):
+        line[block + k] = start_id
+    line = line.ravel()
     begin = np.cumsum(lengths) - lengths
-    place = first[:, None] + np.arange(-WINDOW, _HALF)[None, :]
-    inside = (place >= 0) & (place < lengths[text][:, None])
-    at = np.where(inside, place + begin[text][:, None], 0)
-    own = np.where(inside, ids[at] if len(ids) else 0, np.where(place < 0, start_id, -1))
-    own = own.astype(np.int32)
-    return np.maximum(own[:, _HALF - 1 : -1], 0), own[:, -_HALF:], text
+    line[np.arange(len(ids)) + np.repeat((block + before) * _HALF - begin, lengths)] = ids
+    views = np.lib.stride_tricks.sliding_window_view(line, WINDOW + _HALF)[::_HALF]
+    own = np.arange(len(text)) + before * text
+    return np.maximum(views[own, _HALF - 1 : -1], 0), views[own, -_HALF:], text
 
 
 def distributions(counts: np.ndarray) -> np.ndarray:
@@ -249,16 +253,16 @@ class Training:
             square += 0.01 * (g * g - square)
             self.model.weights[n] += rate * (mean / (1 - 0.9**self.steps)) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
         valid = goal >= 0
-        self._held.append((goal[valid], owner[valid]))
+        self._held.append((goal[valid], np.ascontiguousarray(owner[valid].T)))
         if len(self._held) >= 16:
             self.gathered()
 
     def gathered(self) -> np.ndarray:
         """By id and distribution, the occurrences predicted so far."""
         if self._held:
-            target, owner = (np.concatenate(x) for x in zip(*self._held))
-            for k in range(owner.shape[1]):
-                self._gathered[:, k] += np.bincount(target, owner[:, k], len(self._gathered))
+            target, owner = (np.concatenate(x, axis=-1) for x in zip(*self._held))
+            for k, share in enumerate(owner):
+                self._gathered[:, k] += np.bincount(target, share, len(self._gathered))
             self._held = []
         return self._gathered
 

@@ -30,7 +30,10 @@ class FormMemory:
         ``encode`` gets the positions of forms not yet known and returns their
         ids, one form after another, and the number of ids of each.
         """
-        distinct, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
+        distinct, which = np.unique(hashes, return_inverse=True)
+        # Any position of a form will do, and unlike the first one it needs no stable sort.
+        sample = np.empty(len(distinct), np.int64)
+        sample[which] = np.arange(len(hashes))
         if len(self.hashes) > self.most:
             self._forget()
         found = np.searchsorted(self.hashes, distinct)

@@ -178,6 +178,22 @@ def test_blocked_pairing_of_heavy_users_matches_brute_force(spark, seed):
             assert all(math.isclose(a, b, rel_tol=1e-12) for a, b in zip(got[k], v)), (k, got[k], v)
 
 
+def test_many_pairs_are_added_up_without_moving_them(spark, monkeypatch):
+    import pairwise.operators.pairs as pairs_module
+
+    monkeypatch.setattr(pairs_module, "MOST_JOINED_PAIRS", 0)
+    rnd = random.Random(4)
+    rows = [(f"u{rnd.randrange(30)}", f"i{rnd.randrange(40)}", float(rnd.randrange(1, 6))) for _ in range(900)]
+    stats = pair_statistics_from_totals(banded_totals(ratings(spark, rows)))
+    got = {(r.item, r.item2): (r.size, r.dot_product, r.rating_sum, r.rating2_sum,
+                               r.rating_norm_sq, r.rating2_norm_sq, r.num_raters, r.num_raters2)
+           for r in stats.collect()}
+    assert got == brute_force(rows)
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    moved_by = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved_by and not any("id2" in line or "item2" in line for line in moved_by)
+
+
 def test_co_ratings_expand_repeats(spark):
     rows = [("u1", "A", 5.0), ("u1", "A", 5.0), ("u1", "B", 4.0), ("u1", "B", 4.0), ("u1", "B", 2.0)]
     counted = with_rater_counts(ratings(spark, rows))

@@ -194,6 +194,14 @@ def test_many_pairs_are_added_up_without_moving_them(spark, monkeypatch):
     assert moved_by and not any("id2" in line or "item2" in line for line in moved_by)
 
 
+def test_co_ratings_are_expanded_where_they_are_joined(spark):
+    rows = [("u1", "A", 5.0)] * 700 + [("u1", "B", 4.0)] * 2 + [("u2", "A", 1.0), ("u2", "B", 2.0)]
+    pairs = co_ratings(with_rater_counts(ratings(spark, rows)))
+    assert pairs.groupBy("rating").count().orderBy("rating").collect() == [(1.0, 1), (5.0, 1400)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "item2" not in "".join(line for line in plan.splitlines() if "Exchange" in line)
+
+
 def test_co_ratings_expand_repeats(spark):
     rows = [("u1", "A", 5.0), ("u1", "A", 5.0), ("u1", "B", 4.0), ("u1", "B", 4.0), ("u1", "B", 2.0)]
     counted = with_rater_counts(ratings(spark, rows))

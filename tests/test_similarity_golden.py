@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import types as T
 
-from pairwise.operators.pairs import co_ratings, pair_statistics_from_totals, banded_totals
+from pairwise.operators.pairs import PAIR_STAT_COLUMNS, banded_totals, co_ratings, pair_statistics_from_totals
 from pairwise.operators.ranking import item_neighbors, neighbors_of, top_pairs
 from pairwise.operators.ratings import as_ratings, with_rater_counts
 from pairwise.operators.similarity import SIMILARITY_COLUMNS, item_similarities
@@ -194,6 +195,42 @@ def test_many_pairs_are_added_up_without_moving_them(spark, monkeypatch):
     assert moved_by and not any("id2" in line or "item2" in line for line in moved_by)
 
 
+def test_tiles_leave_out_pairs_below_the_floor(spark, monkeypatch):
+    import pairwise.operators.pairs as pairs_module
+
+    rnd = random.Random(5)
+    rows = [(f"u{rnd.randrange(30)}", f"i{rnd.randrange(40)}", float(rnd.randrange(1, 6))) for _ in range(700)]
+    totals = banded_totals(ratings(spark, rows))
+    few = {tuple(r) for r in pair_statistics_from_totals(totals, min_intersection=9).collect()}
+    monkeypatch.setattr(pairs_module, "MOST_JOINED_PAIRS", 0)
+    stats = pair_statistics_from_totals(totals, min_intersection=9)
+    # The task that adds a tile up drops them, so no filter follows it.
+    assert "Filter (size#" not in stats._jdf.queryExecution().optimizedPlan().toString()
+    assert few and {tuple(r) for r in stats.select(*PAIR_STAT_COLUMNS).collect()} == few
+
+
+def test_a_tile_is_added_up_in_small_rounds(monkeypatch):
+    import pairwise.operators.tiles as tiles
+
+    rng = np.random.default_rng(3)
+    sizes = rng.integers(0, 9, 50)
+    place = np.concatenate([np.sort(rng.choice(12, k, replace=False)) for k in sizes])
+    n = rng.integers(1, 3, len(place))
+    s = rng.integers(1, 9, len(place)).astype(float)
+    part = (sizes, place, n, s, s * s)
+
+    def sums(same):
+        found = [(*x[:2], *x[2]) for x in tiles._pair_sums(part, part, same)]
+        return len(found), [tuple(row) for x in found for row in zip(*x)]
+
+    for same in (True, False):
+        monkeypatch.setattr(tiles, "PAIRS_AT_ONCE", 1_000_000)
+        rounds, whole = sums(same)
+        monkeypatch.setattr(tiles, "PAIRS_AT_ONCE", 20)
+        more, pieces = sums(same)
+        assert rounds == 1 < more and pieces == whole == sorted(whole)
+
+
 def test_co_ratings_are_expanded_where_they_are_joined(spark):
     rows = [("u1", "A", 5.0)] * 700 + [("u1", "B", 4.0)] * 2 + [("u2", "A", 1.0), ("u2", "B", 2.0)]
     pairs = co_ratings(with_rater_counts(ratings(spark, rows)))

@@ -32,6 +32,22 @@ def components_by_hand(edges):
     return {n: (label[n], sizes[label[n]]) for n in nodes}
 
 
+@pytest.mark.parametrize("find", ["components", "distances"])
+def test_edges_are_saved_once_and_not_checkpointed(spark, monkeypatch, find):
+    from pairwise.operators import graph
+
+    kept = []
+    cut = graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: kept.append(df.columns) or cut(df))
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("a", "b", 1.0)], "item string, item2 string, weight double")
+    if find == "components":
+        assert {tuple(r) for r in connected_components(edges).collect()} == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3)}
+    else:
+        source = edges.limit(1).select("item")
+        assert {tuple(r) for r in shortest_distances(edges, source).collect()} == {("a", 0.0), ("b", 1.0), ("c", 2.0)}
+    assert kept and not any("dst" in columns for columns in kept)
+
+
 @pytest.mark.parametrize("seed", [0, 1])
 def test_components(spark, seed):
     rnd = random.Random(seed)

@@ -2,7 +2,8 @@
 
 The place is a folder named once by its owner. Every source of similarities
 (movies, books, ...) has its own result in it, as tab-separated text without a
-header or quoting. Publishing a result again replaces that source's earlier one
+header or quoting, in gzip files, as all pairs of a large catalog name each
+item many times over. Publishing a result again replaces that source's earlier one
 and touches no other: readers find the earlier result until the new one is
 complete. See :mod:`pairwise.sources.store` for the layout of the folder.
 """
@@ -19,8 +20,12 @@ from pairwise.sources.tsv import SIMILARITY_COLUMNS, read_similarities_tsv, writ
 _PART = "similarities"
 
 
+def _write(sims: DataFrame, path: str) -> None:
+    write_similarities_tsv(sims, path, compression="gzip")
+
+
 def _store(place: str, source: str) -> VersionedStore:
-    return VersionedStore(os.path.join(place, source), write_similarities_tsv, read_similarities_tsv)
+    return VersionedStore(os.path.join(place, source), _write, read_similarities_tsv)
 
 
 def publish_similarities(spark: SparkSession, place: str, source: str, sims: DataFrame) -> DataFrame:

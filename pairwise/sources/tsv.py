@@ -103,7 +103,9 @@ def _number_text(c: Column) -> Column:
     )
 
 
-def write_similarities_tsv(sims: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_similarities_tsv(
+    sims: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none"
+) -> None:
     """Write the nine similarity columns as tab-separated text, no header.
 
     The folder must not exist yet unless the caller asks for another save
@@ -116,7 +118,7 @@ def write_similarities_tsv(sims: DataFrame, path: str, mode: str = "errorifexist
         *[F.coalesce(F.col(c).cast("string"), F.lit("NaN")) for c in sims.columns[2:6]],
         *[F.col(c).cast("string") for c in sims.columns[6:9]],
     ]
-    sims.select(F.concat_ws("\t", *fields).alias("value")).write.mode(mode).text(path)
+    sims.select(F.concat_ws("\t", *fields).alias("value")).write.mode(mode).text(path, compression=compression)
 
 
 def read_similarities_tsv(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from pairwise.operators.similarity import item_similarities
@@ -24,6 +26,8 @@ def test_a_rerun_replaces_one_source_and_no_other(spark, tmp_path):
     assert published_similarities(spark, place, "film").count() == 3
     assert published_similarities(spark, place, "song") is None
     lines = spark.read.text(published_folder(spark, place, "book")).collect()
+    files = [f for f in os.listdir(published_folder(spark, place, "book")) if f.startswith("part-")]
+    assert files and all(f.endswith(".txt.gz") for f in files)
     assert len(lines) == 1 and lines[0].value.split("\t")[:2] == ["c", "d"]
 
 

@@ -59,6 +59,18 @@ def test_fair_scores_minimize_the_penalized_errors(spark, sf001):
         assert got[i].ratings == sum(r["item"] == i for r in rows)
 
 
+def test_fair_scores_move_offsets_and_no_ratings(spark, monkeypatch):
+    from pairwise.operators import models as M
+
+    plans = []
+    cut = M.cut_lineage
+    monkeypatch.setattr(M, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
+    rows = [("u", "a", 4.0), ("u", "b", 2.0), ("v", "a", 1.0), ("v", "a", 1.0)]
+    got = fair_scores(spark.createDataFrame(rows, "user_id string, item string, rating double"))
+    assert {r["item"]: r.ratings for r in got.collect()} == {"a": 3, "b": 1}
+    assert plans and not any("SortMergeJoin" in p for p in plans)
+
+
 def test_approx_distinct_raters_within_bound(spark, sf001):
     est = {r.item: r.approx_users for r in movies.approx_distinct_raters(spark, sf001).collect()}
     exact = {r.item: r.users for r in movies.movie_rating_summary(spark, sf001).collect()}

@@ -1,31 +1,44 @@
 """Pair statistics maintained by adding the changes of each batch of new ratings.
 
-The store keeps three tables of changes, one row per key and day of rating:
+The store keeps three tables of changes:
 
-* ``totals``  per (user, item): rows ``n``, ``s`` = sum, ``ss`` = sum of squares
-* ``counts``  per item: ``num_raters`` (rating rows)
+* ``totals``  per (user, item) and day of rating: rows ``n``, ``s`` = sum, ``ss`` = sum of squares
+* ``counts``  per item and day: ``num_raters`` (rating rows)
 * ``pairs``   per (item, item2): size and the five sums, without rater counts
 
 Pair sums are bilinear in the per-(user, item) totals, so a batch only needs
 the co-ratings that involve at least one new row: the batch's own pairs plus
-its pairs with the same users' stored rows. A co-rating belongs to the later
-of its two days, so many days can be merged by one job and still leave each
-day's own changes behind. A merge writes these changes and nothing else;
-reading adds them up key by key. After ``most_changes`` merges the changes are
-compacted into one row per key. Rater counts are kept apart and attached when
-the statistics are read, because every new rating of an item changes the count
-of all of its pairs.
+its pairs with the same users' stored rows. A merge writes these changes and
+nothing else. What one day changed follows from the dated totals, so many days
+can be merged by one job without a row per pair and day.
+
+Pairs outnumber ratings by far, and a daily merge touches few of them. The first
+merge and every compaction leave one row per pair, which is read where it lies;
+only pairs that a later merge may have changed are moved and added up. After
+``most_changes`` merges the changes are compacted. Rater counts are kept apart
+and attached when the statistics are read, because every new rating of an item
+changes the count of all of its pairs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairwise.operators.pairs import DEFAULT_BLOCK_ROWS, PAIR_STAT_COLUMNS, self_pairs, user_item_totals
+from pairwise.operators.joins import broadcast_if_small
+from pairwise.operators.pairs import (
+    DEFAULT_BLOCK_ROWS,
+    PAIR_STAT_COLUMNS,
+    pair_statistics_from_totals,
+    self_pairs,
+    user_item_totals,
+)
 from pairwise.sources.store import VersionedStore
+from pairwise.sources.workspace import saved_table
 
 #: The tables of changes: their keys and the columns that add up.
 PARTS = {
@@ -36,22 +49,30 @@ PARTS = {
         ("size", "dot_product", "rating_sum", "rating2_sum", "rating_norm_sq", "rating2_norm_sq"),
     ),
 }
+#: A table of rater counts is broadcast only up to this many rows.
+COUNTS_BROADCAST_ROWS = 2_000_000
+#: Bounds of the bits that mark changed pairs (128 MB at most), and bits per pair between them.
+_LEAST_BITS, _MOST_BITS, _BITS_PER_PAIR = 1 << 20, 1 << 30, 16
+#: Bits in one of Spark's bitmaps.
+_BITMAP = 1 << 15
 
 
 def delta_pair_sums(
     old_totals: DataFrame | None, new_totals: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:
-    """Pair sums per day of the co-ratings with at least one row from ``new_totals``."""
-    new = new_totals.withColumn("is_new", F.lit(True))
-    rows = new
-    if old_totals is not None:
-        active = old_totals.join(new_totals.select("user_id").distinct(), "user_id", "left_semi")
-        old = _added_up(active, "totals").withColumn("day", F.lit(None).cast("date"))
-        rows = new.unionByName(old.withColumn("is_new", F.lit(False)))
-    payload = {"n": "n2", "s": "s2", "ss": "ss2", "day": "day2", "is_new": "is_new2"}
+    """Pair sums of the co-ratings with at least one row from ``new_totals``, one row per pair."""
+    new = _added_up(new_totals, "totals")
+    if old_totals is None:
+        keys, sums = PARTS["pairs"]
+        counted = new.withColumn("num_raters", F.lit(0).cast("long"))
+        return pair_statistics_from_totals(counted, block_rows).select(*keys, *sums)
+    active = old_totals.join(new_totals.select("user_id").distinct(), "user_id", "left_semi")
+    old = _added_up(active, "totals").withColumn("is_new", F.lit(False))
+    rows = new.withColumn("is_new", F.lit(True)).unionByName(old)
+    payload = {"n": "n2", "s": "s2", "ss": "ss2", "is_new": "is_new2"}
     pairs = self_pairs(rows, payload, block_rows).where(F.col("is_new") | F.col("is_new2"))
     n, n2 = F.col("n"), F.col("n2")
-    return pairs.groupBy("item", "item2", F.greatest("day", "day2").alias("day")).agg(
+    return pairs.groupBy("item", "item2").agg(
         F.sum(n * n2).alias("size"),
         F.sum(F.col("s") * F.col("s2")).alias("dot_product"),
         F.sum(F.col("s") * n2).alias("rating_sum"),
@@ -61,6 +82,29 @@ def delta_pair_sums(
     )
 
 
+def may_be_among(pairs: DataFrame) -> Column:
+    """False for pairs that are certainly not in ``pairs``: a condition for any table of pairs.
+
+    Every pair marks one bit, by its hash, of a table of bits that all tasks get.
+    """
+    wanted = min(max(_BITS_PER_PAIR * pairs.count(), _LEAST_BITS), _MOST_BITS)
+    n_bits = 1 << (wanted - 1).bit_length()
+    place = F.pmod(F.xxhash64("item", "item2"), F.lit(n_bits)) + 1
+    marks = pairs.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+    bitmaps = marks.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bits = np.zeros((n_bits // _BITMAP, _BITMAP // 8), np.uint8)
+    for row in bitmaps.toLocalIterator():
+        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    shared = pairs.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+    @F.pandas_udf("boolean")
+    def marked(place: pd.Series) -> pd.Series:
+        bit = place.to_numpy() - 1
+        return pd.Series((shared.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1)
+
+    return marked(place)
+
+
 def _added_up(changes: DataFrame, part: str, *more: str) -> DataFrame:
     keys, sums = PARTS[part]
     return changes.groupBy(*keys, *more).agg(*[F.sum(c).alias(c) for c in sums])
@@ -85,7 +129,8 @@ class PairStatsStore:
         """
         if "day" not in ratings.columns:
             ratings = ratings.withColumn("day", F.lit(None).cast("date"))
-        new_totals = user_item_totals(ratings, payload=(), by=("day",))
+        # Read for all three tables, and by several steps of the pairing.
+        new_totals = saved_table(user_item_totals(ratings, payload=(), by=("day",)), "new_totals")
         changes = {
             "totals": new_totals,
             "counts": new_totals.groupBy("item", "day").agg(F.sum("n").alias("num_raters")),
@@ -97,23 +142,47 @@ class PairStatsStore:
         return version
 
     def compact(self, spark: SparkSession) -> int:
-        """Replace all changes by one row per key, dated by its last change."""
-        compacted = {}
-        for part, (keys, sums) in PARTS.items():
+        """Replace all changes by one row per key; totals and counts keep the day of their last change."""
+        compacted = {"pairs": self._pair_sums(spark)}
+        for part in ("totals", "counts"):
+            keys, sums = PARTS[part]
             changes = self.store.read(spark, part)
             compacted[part] = changes.groupBy(*keys).agg(F.max("day").alias("day"), *[F.sum(c).alias(c) for c in sums])
         return self.store.commit(spark, replace=compacted)
 
     def changes(self, spark: SparkSession, day: dt.date) -> DataFrame | None:
-        """What the ratings of one day added to the pair sums, until they are compacted."""
-        pairs = self.store.read(spark, "pairs")
-        return None if pairs is None else _added_up(pairs.where(F.col("day") == F.lit(day)), "pairs")
+        """What the ratings of one day added to the pair sums, until they are compacted.
+
+        A co-rating belongs to the later of its two days.
+        """
+        totals = self.store.read(spark, "totals")
+        if totals is None:
+            return None
+        earlier = totals.where(F.col("day").isNull() | (F.col("day") < F.lit(day)))
+        return delta_pair_sums(earlier, totals.where(F.col("day") == F.lit(day)), self.block_rows)
+
+    def _pair_sums(self, spark: SparkSession) -> DataFrame | None:
+        """One row of sums per pair, after all merges."""
+        folders = self.store.folders(spark, "pairs")
+        if not folders:
+            return None
+        keys, sums = PARTS["pairs"]
+        first = spark.read.parquet(folders[0])
+        if "day" in first.columns:  # an older store, with a row per pair and day
+            return _added_up(self.store.read(spark, "pairs"), "pairs")
+        first = first.select(*keys, *sums)
+        if len(folders) == 1:
+            return first
+        later = spark.read.parquet(*folders[1:]).select(*keys, *sums)
+        changed = may_be_among(later)
+        return first.where(~changed).unionByName(_added_up(first.where(changed).unionByName(later), "pairs"))
 
     def statistics(self, spark: SparkSession) -> DataFrame | None:
         """The pair statistics after all merges, with both rater counts."""
-        pairs = self.store.read(spark, "pairs")
+        pairs = self._pair_sums(spark)
         if pairs is None:
             return None
         counts = _added_up(self.store.read(spark, "counts"), "counts")
-        c2 = counts.select(F.col("item").alias("item2"), F.col("num_raters").alias("num_raters2"))
-        return _added_up(pairs, "pairs").join(counts, "item").join(c2, "item2").select(*PAIR_STAT_COLUMNS)
+        counts2 = counts.select(F.col("item").alias("item2"), F.col("num_raters").alias("num_raters2"))
+        counts, counts2 = (broadcast_if_small(c, COUNTS_BROADCAST_ROWS) for c in (counts, counts2))
+        return pairs.join(counts, "item").join(counts2, "item2").select(*PAIR_STAT_COLUMNS)

@@ -56,3 +56,20 @@ def test_a_merge_keeps_each_days_changes_until_they_are_compacted(spark, tmp_pat
     store.merge(spark, ratings.limit(0), {"last_day": "2025-01-04"})
     assert len(store.store.folders(spark, "pairs")) == 1
     assert sizes(store.statistics(spark)) == before == {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 1}
+
+
+def test_a_merge_of_many_days_keeps_one_row_per_pair(spark, tmp_path):
+    day = dt.date(2025, 1, 1)
+    rows = [(f"u{u}", item, 1.0 + u, day + dt.timedelta(days=u)) for u in range(4) for item in "abc"]
+    ratings = spark.createDataFrame(rows, "user_id string, item string, rating double, day date")
+    store = PairStatsStore(str(tmp_path / "store"))
+    incremental.merge_pending_days(spark, store, ratings, day + dt.timedelta(days=2), days_per_merge=9)
+    assert store.store.read(spark, "pairs").count() == 3
+    # The next day changes one of the pairs and adds another; the others are read as they are.
+    more = [("u0", "d", 2.0, day + dt.timedelta(days=3)), ("u9", "a", 1.0, day + dt.timedelta(days=3)), ("u9", "b", 5.0, day + dt.timedelta(days=3))]
+    store.merge(spark, spark.createDataFrame(more, ratings.schema), {"last_day": "2025-01-04"})
+    found = {(r["item"], r["item2"]): (r["size"], r["dot_product"], r["num_raters"]) for r in store.statistics(spark).collect()}
+    assert found == {
+        ("a", "b"): (4, 19.0, 4), ("a", "c"): (3, 14.0, 4), ("b", "c"): (3, 14.0, 4),
+        ("a", "d"): (1, 2.0, 4), ("b", "d"): (1, 2.0, 4), ("c", "d"): (1, 2.0, 3),
+    }
